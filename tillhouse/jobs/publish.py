@@ -15,6 +15,7 @@ from tillhouse.parallel import side_by_side
 from tillhouse.session import is_local
 
 _SETTINGS = "spark.tillhouse.serving."
+_LOAD_ATTEMPTS = 4
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Database:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=dict(self.properties))
 
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The table's rows, counted by the database."""
+        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
+
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, mode, dict(self.properties))
@@ -70,34 +75,43 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], database: Data
     """Replace the content of the database's tables of these names, and return the rows now in each.
 
     Executors load staging tables in parallel. One transaction then swaps the content of all tables, so
-    readers never see half a load, and grants and indexes stay. A task that is run again after its executor
-    was lost may have inserted its rows twice; such a load is noticed by its count and not published.
+    readers never see half a load, and grants and indexes stay.
     """
-    staging = {name: f"{name}_{uuid4().hex[:12]}" for name in tables}
-    created = []
-
-    def stage(name: str) -> int:
-        database.write(tables[name], staging[name], "append")
-        return tables[name].count()
-
+    staging = {}
     try:
         for name, rows in tables.items():
+            draft = f"{name}_{uuid4().hex[:12]}"
             database.write(rows.limit(0), name, "ignore")
-            database.write(rows.limit(0), staging[name], "error")
-            created.append(staging[name])
-        expected = dict(zip(tables, side_by_side(spark, *(partial(stage, name) for name in tables))))
+            database.write(rows.limit(0), draft, "error")
+            staging[name] = draft
+        loads = (partial(_load, database, rows, staging[name]) for name, rows in tables.items())
+        row_counts = dict(zip(tables, side_by_side(spark, *loads)))
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
         with database.transaction(spark) as statement:
             for name, rows in tables.items():
                 columns = ", ".join(dialect.quoteIdentifier(column) for column in rows.columns)
                 statement.execute(f"DELETE FROM {name}")
-                loaded = statement.executeLargeUpdate(
-                    f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}"
-                )
-                if loaded != expected[name]:
-                    raise RuntimeError(f"{name} was staged with {loaded} rows instead of {expected[name]}")
-        return expected
+                copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}"
+                if statement.executeLargeUpdate(copy) != row_counts[name]:
+                    raise RuntimeError(f"{staging[name]} changed after it was loaded")
+        return row_counts
     finally:
         with database.transaction(spark) as statement:
-            for table in created:
-                statement.execute(f"DROP TABLE {table}")
+            for draft in staging.values():
+                statement.execute(f"DROP TABLE {draft}")
+
+
+def _load(database: Database, rows: DataFrame, table: str) -> int:
+    """Fill an empty staging table with exactly these rows, and return their number.
+
+    A task whose executor is lost just after its commit runs again and inserts its rows twice. The count
+    gives that away, and the table is loaded anew.
+    """
+    spark, expected = rows.sparkSession, rows.count()
+    for _ in range(_LOAD_ATTEMPTS):
+        database.write(rows, table, "append")
+        if database.count(spark, table) == expected:
+            return expected
+        with database.transaction(spark) as statement:
+            statement.execute(f"DELETE FROM {table}")
+    raise RuntimeError(f"{table} did not get its {expected} rows in {_LOAD_ATTEMPTS} attempts")

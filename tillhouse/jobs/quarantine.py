@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.frames import cached, literal_frame, union_all
-from tillhouse.operators.rules import rejections
+from tillhouse.operators.rules import passes, rejections
 from tillhouse.parallel import for_each_entity
 from tillhouse.sources.folders import Location
 from tillhouse.sources.layers import quarantine_table
 from tillhouse.sources.tables import Step
 
 
-def quarantine(records: DataFrame, entity: Entity, quarantine_dir: Location, *steps: Step) -> None:
+def quarantine(records: DataFrame, entity: Entity, quarantine_dir: Location, step: Step | None = None) -> None:
     """Append the bad ones among the typed records. If there are none, nothing is written."""
-    today = F.lit(datetime.now(UTC).date())
-    with cached(rejections(records, entity.rules).withColumn("rejected_date", today)) as rows:
-        if rows.count():
-            quarantine_table(records.sparkSession, quarantine_dir, entity).append(rows, *steps)
+    with cached(records.where(~passes(entity.rules))) as bad:
+        if bad.count():
+            append_rejections(bad, entity, quarantine_dir, step)
+
+
+def append_rejections(records: DataFrame, entity: Entity, quarantine_dir: Location, step: Step | None = None) -> None:
+    """:func:`quarantine` for a caller who knows already that some records are bad."""
+    rows = rejections(records, entity.rules).withColumn("rejected_date", F.lit(datetime.now(UTC).date()))
+    quarantine_table(records.sparkSession, quarantine_dir, entity).append(rows, step)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: Location) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.times import from_micros
-from tillhouse.jobs.quarantine import quarantine
+from tillhouse.jobs.quarantine import append_rejections
 from tillhouse.operators.frames import cached, literal_frame
 from tillhouse.operators.records import ARRIVAL, LINEAGE, accepted, latest, unpack, with_date, with_tidy_lineage
 from tillhouse.operators.rules import broken_rules, passes
@@ -23,7 +23,7 @@ from tillhouse.parallel import for_each_entity, side_by_side
 from tillhouse.sources.bookmarks import Bookmark
 from tillhouse.sources.folders import Location
 from tillhouse.sources.layers import Store, bronze_table, silver_table
-from tillhouse.sources.tables import Step, Table
+from tillhouse.sources.tables import Table
 from tillhouse.sources.upsert import upsert
 
 
@@ -118,7 +118,7 @@ def write_outputs(
 ) -> QualityReport:
     """Write a run's table, quarantine and report from one pass over its records. Safe to repeat."""
     spark = records.sparkSession
-    step = Step("silver", bookmark.finished_runs + 1)
+    step = bookmark.current_run()
     now = datetime.now(UTC)
     cut_off = F.lit(bookmark.updated_at if skip_late else None)
     marked = records.withColumn("late", (F.col("updated_at") < cut_off).eqNullSafe(True))
@@ -135,7 +135,7 @@ def write_outputs(
             writes.append(lambda: upsert(table, good, [entity.key], step))
         if report.rejected_rows:
             numbered = with_original(taken).withColumn("run_no", F.lit(step.number))
-            writes.append(lambda: quarantine(numbered, entity, store.quarantine, step))
+            writes.append(lambda: append_rejections(numbered, entity, store.quarantine, step))
         side_by_side(spark, *writes)
     return report
 

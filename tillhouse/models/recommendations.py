@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import attach, look_up
 from tillhouse.operators.ordered import Groups
 from tillhouse.sources.scratch import materialize
 
 # The shop's overall taste counts as this many purchases of each buyer's own.
 _PRIOR_PURCHASES = 3
+_RANKS_PER_RUN = 4096
 
 
 def recommend(orders: DataFrame, products: DataFrame, cut_off: date, places: int = 10) -> DataFrame:
@@ -31,22 +33,33 @@ def recommend(orders: DataFrame, products: DataFrame, cut_off: date, places: int
     shelf = ["whole_shop", "shelf"]
     shelved = owned.selectExpr("*", "stack(2, false, category, true, NULL) AS (whole_shop, shelf)")
 
-    popularity = shelved.groupBy(*shelf, "product_id").agg(F.expr("count(*) AS buyers"))
-    ranked = Groups.of(popularity, *shelf).look_back(popularity, [F.desc("buyers"), "product_id"], sums={"rank": F.lit(1)})
-    ranked = attach(ranked, popularity.groupBy(*shelf).agg(F.expr("sum(buyers) AS shelf_buyers")), shelf)
+    popularity = materialize(shelved.groupBy(*shelf, "product_id").agg(F.expr("count(*) AS buyers")))
+    ranked = Groups.of(popularity, *shelf).look_back(
+        popularity, [F.desc("buyers"), "product_id"], sums={"rank": F.lit(1)}
+    )
+    shelf_totals = popularity.groupBy(*shelf).agg(F.expr("sum(buyers) AS shelf_buyers"))
+    ranked = materialize(attach(ranked, shelf_totals, shelf))
 
+    # Ranks are listed in runs, so that a reseller who owns the whole catalogue needs no array of its size.
     wanted = (
         shelved.groupBy("customer_id", *shelf)
-        .agg(F.expr("count(*) AS bought"))
-        .selectExpr("*", f"explode(sequence(0, bought + {places - 1})) AS rank")
+        .agg(F.expr("count(*) AS bought"), F.expr(f"count(*) + {places - 1} AS last_rank"))
+        .selectExpr("*", f"explode(sequence(0, last_rank, {_RANKS_PER_RUN})) AS run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_RANKS_PER_RUN - 1}, last_rank))) AS rank")
     )
+    score = f"buyers * (if(whole_shop, 0, bought / shelf_buyers) + {_PRIOR_PURCHASES} / shop_buyers) AS score"
     candidates = (
-        attach(wanted, ranked, [*shelf, "rank"])
+        attach(wanted, ranked, [*shelf, "rank"], "left")
         .withColumn("shop_buyers", owned.selectExpr("count(*)").scalar())
+        .selectExpr("customer_id", "product_id", score)
+    )
+    # What is owned, or lies past the end of its shelf, has a row without a score.
+    offers = (
+        union_all([candidates, owned])
         .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max(buyers * (if(whole_shop, 0, bought / shelf_buyers) + {_PRIOR_PURCHASES} / shop_buyers)) AS score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .agg(F.expr("max(score) AS score"), F.expr("count(score) = count(*) AS is_open"))
+        .where("is_open")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    placed = candidates.select("customer_id", F.row_number().over(best_first).alias("place"), "product_id")
+    placed = offers.select("customer_id", F.row_number().over(best_first).alias("place"), "product_id")
     return placed.where(f"place <= {places}")

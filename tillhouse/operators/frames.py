@@ -13,6 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as they must be written in a SQL expression."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,23 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.frames import quoted, union_all
 
 
 def merge(
-    existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str] = ("updated_at",)
+    existing: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("updated_at",),
+    *,
+    insert: bool = True,
 ) -> DataFrame:
-    """One row per key: the incoming one, whole, unless the existing row is greater in ``order``.
+    """Per key, the incoming row, whole, unless the existing one is greater in ``order``, null lowest.
 
-    Columns are matched by name and none is lost; a side that lacks one has null there. The added
-    column ``origin`` says whether the row was ``inserted``, ``replaced`` or ``kept``.
+    Each side has one row per key. Columns are matched by name and none is lost; a side that lacks one has
+    null there. The added column ``origin`` says whether the row was ``inserted``, ``replaced`` or ``kept``.
+
+    Without ``insert``, new keys are left out. Few incoming rows can then be broadcast, and the existing
+    ones are neither shuffled nor sorted.
     """
-    both = union_all(
-        [existing.withColumn("_incoming", F.lit(False)), incoming.withColumn("_incoming", F.lit(True))]
+    no_rows = union_all([existing, incoming]).limit(0)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return union_all([no_rows, rows]).selectExpr(
+            *quoted(keys), f"struct(*) AS {name}", f"struct({', '.join(quoted(order))}) AS {name}_rank"
+        )
+
+    origin = """CASE WHEN old IS NULL THEN 'inserted'
+                     WHEN new IS NULL OR old_rank > new_rank THEN 'kept'
+                     ELSE 'replaced' END AS origin"""
+    return (
+        packed(existing, "old")
+        .join(packed(incoming, "new"), list(keys), "full" if insert else "left")
+        .selectExpr("old", "new", origin)
+        .selectExpr("if(origin = 'kept', old, new) AS winner", "origin")
+        .selectExpr("winner.*", "origin")
     )
-    merged = latest_per_key(both, keys, [*order, "_incoming"], count_as="_sides")
-    origin = F.expr("CASE WHEN NOT _incoming THEN 'kept' WHEN _sides = 1 THEN 'inserted' ELSE 'replaced' END")
-    return merged.withColumn("origin", origin).drop("_incoming", "_sides")

@@ -6,35 +6,57 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or the caller has not chosen a value.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot key's partition even where that costs the next operator a shuffle.
+_EXECUTION_DEFAULTS = {
+    # Split a hot key's partition even where that costs the next operator a shuffle, or the result is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default, INT96, has no statistics, so filters on times could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A report of a few megabytes has a file for every day. One task would write them one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Streams remember every record for good, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LOCAL_SQL_DEFAULTS = {
-    # On a local disk, listing a year of partitions is faster than starting a job to list them.
+_LOCAL_DEFAULTS = {
+    # On a local disk, listing years of partitions is faster than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_FORMAT_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no statistics, so filters on times could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, it is whatever ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName("tillhouse")
+        .config("spark.ui.enabled", "false")
+        # Recording the Python line of every column expression costs more than building the plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.conf.getAll
-    defaults = _SQL_DEFAULTS | (_LOCAL_SQL_DEFAULTS if is_local(spark) else {})
-    for name, value in defaults.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, _FORMAT_DEFAULTS)
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Give an existing session the execution settings. None changes a result, or a value that was chosen."""
+    _set_where_unset(spark, _EXECUTION_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {}))
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.folders import Journal, Location
+from tillhouse.sources.tables import Step
 
 
 class Bookmark:
@@ -39,18 +41,29 @@ class Bookmark:
 
     def claim(self, ingested_through: datetime) -> None:
         """Fix the next run's input before it writes, so that a restart takes the very same rows."""
-        self._journal.commit(self._journal.state | {"claimed_through": _latest(ingested_through)})
+        self._update(claimed_through=_latest(ingested_through))
+
+    def current_run(self) -> Step:
+        """The step that the current run writes under. It stays the same until the bookmark advances.
+
+        The writer is named after this bookmark, so tables accept run 1 again from one that was begun afresh.
+        """
+        if not self._journal.state:
+            self._update()
+        return Step(f"bookmark {self._journal.state['id']}", self.finished_runs + 1)
 
     def advance(self, updated_at: datetime | None) -> None:
         """Finish the current run, given the greatest ``updated_at`` that it accepted."""
-        self._journal.commit(
-            {
-                "finished_runs": self.finished_runs + 1,
-                "updated_at": _latest(self.updated_at, updated_at),
-                "ingested_through": _latest(self.ingested_through, self.claimed_through),
-            }
+        self._update(
+            finished_runs=self.finished_runs + 1,
+            updated_at=_latest(self.updated_at, updated_at),
+            ingested_through=_latest(self.ingested_through, self.claimed_through),
+            claimed_through=None,
         )
 
+    def _update(self, **changes: object) -> None:
+        self._journal.commit({"id": uuid4().hex} | self._journal.state | changes)
+
     def _time(self, name: str) -> datetime | None:
         text = self._journal.state.get(name)
         return datetime.fromisoformat(text) if text else None

@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.records import typed
+from tillhouse.session import tune
 from tillhouse.sources.folders import Location
 from tillhouse.sources.layers import BRONZE_SCHEMA
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``NAME.parquet`` of a folder, each a file or a folder of files, with declared schemas."""
+    """The tables ``NAME.parquet`` of a folder, each a file or a folder of files, with declared schemas.
+
+    Every plan begins here, so this is also where a session made elsewhere gets its execution settings.
+    """
 
     spark: SparkSession
     data_dir: Location
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def raw(self, entity: Entity) -> DataFrame:
         """``raw_ENTITY``: the records of the daily exports as text, one per change, with ``batch_date``."""
         return self._read(f"raw_{entity.name}", f"{entity.text_schema}, batch_date date")

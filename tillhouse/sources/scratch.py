@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that no other run uses. What is written there is kept."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """The path of a new folder that no other run uses. It is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and continue from there.
 
     This cuts the lineage in a way that outlives any executor, and tells the optimizer the true size.
-    The files are removed when the application ends.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).temporary_child("stage")
+    path = workspace(spark, "stage")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

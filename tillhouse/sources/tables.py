@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import literal_frame, union_all
+from tillhouse.operators.frames import literal_frame, quoted, union_all
 from tillhouse.sources.folders import Folder, Journal, Location
 
 _COMMIT = "commit="
@@ -51,7 +51,7 @@ class Table:
     tools is taken over as it lies.
 
     A table has one writer at a time; a write fails if another has committed since it was opened. A write
-    whose steps the table has already taken does nothing.
+    whose step the table has already taken does nothing.
     """
 
     def __init__(
@@ -78,20 +78,28 @@ class Table:
             return state["folders"]
         return [name for name in self._root.children() if not name.startswith(_COMMIT)]
 
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows, for tools that read Parquet files directly."""
+        return [f"{self.path}/{folder}" for folder in self.folders()]
+
     def partitions(self) -> set[str | None]:
         """The partitions that hold rows, as text."""
         return {_partition_of(folder) for folder in self.folders()} if self.partition_by else set()
 
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that these rows belong in. They are dates or hash buckets, and so always few."""
+        return {row[0] for row in rows.selectExpr(f"string(`{self.partition_by[0]}`)").distinct().collect()}
+
     def changed_since(self, version: int) -> set[str | None]:
-        """The partitions that were written or dropped after ``version``."""
+        """The partitions written or dropped after ``version``. Without partitions, each write stands for one."""
         return {_partition_of(folder) for folder in set(self.folders()) ^ set(self.folders(version))}
 
-    def last_step(self, writer: str) -> int | None:
-        return self._manifest.state.get("steps", {}).get(writer)
+    def built_from(self, source: Table) -> int:
+        """The version of ``source`` that the rows were last computed from; 0 if none is known."""
+        return self._manifest.state.get("sources", {}).get(source.path, 0)
 
-    def has_taken(self, *steps: Step) -> bool:
-        taken = self._manifest.state.get("steps", {})
-        return bool(steps) and all(taken.get(writer, -1) >= number for writer, number in steps)
+    def has_taken(self, step: Step | None) -> bool:
+        return step is not None and self._manifest.state.get("steps", {}).get(step.writer, -1) >= step.number
 
     def read(self, partitions: Collection[Any] | None = None, *, version: int | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; others are not even listed."""
@@ -113,19 +121,33 @@ class Table:
         files = self._scan(self.folders(), "binaryFile", StructType([*listing, *partition_columns]))
         return files.select("path", "length", *self.partition_by)
 
-    def append(self, rows: DataFrame, *steps: Step, arrange: bool = True) -> None:
-        """Add rows. They may bring new columns, which are null in the older rows."""
-        self._write(rows, self.folders(), steps, arrange)
+    def append(self, rows: DataFrame, step: Step | None = None, *, arrange: bool = True) -> None:
+        """Add rows. They may bring new columns, which are null in the older rows.
 
-    def overwrite(self, rows: DataFrame, *steps: Step, arrange: bool = True) -> None:
-        """Replace all rows. ``rows`` may be derived from this very table."""
-        self._write(rows, [], steps, arrange)
+        ``arrange=False`` skips the shuffle that sizes the files, for rows that are laid out already.
+        """
+        self.replace([], rows, step, arrange=arrange)
 
-    def replace(self, partitions: Collection[Any], rows: DataFrame, *steps: Step, arrange: bool = True) -> None:
+    def overwrite(
+        self, rows: DataFrame, step: Step | None = None, *, arrange: bool = True, sources: Sequence[Table] = ()
+    ) -> None:
+        """Replace all rows with ones computed from ``sources``, or even from this very table."""
+        self._write(rows, [], step, arrange, {source.path: source.version for source in sources})
+
+    def replace(
+        self,
+        partitions: Collection[Any],
+        rows: DataFrame,
+        step: Step | None = None,
+        *,
+        arrange: bool = True,
+        sources: Sequence[Table] = (),
+    ) -> None:
         """Drop the given partitions and add ``rows`` in one change. Other partitions keep their files."""
         dropped = _as_text(partitions)
         kept = [folder for folder in self.folders() if _partition_of(folder) not in dropped]
-        self._write(rows, kept, steps, arrange)
+        versions = self._manifest.state.get("sources", {}) | {source.path: source.version for source in sources}
+        self._write(rows, kept, step, arrange, versions)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """The paths that older versions used and the latest ``keep_versions`` do not."""
@@ -141,7 +163,7 @@ class Table:
         committed = [f"{self.path}/{name}" for name in folders if name.startswith(_COMMIT)]
         taken_over = [f"{self.path}/{name}" for name in folders if not name.startswith(_COMMIT)]
         reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
-        columns = [f"`{name}`" for name in schema.names]
+        columns = quoted(schema.names)
         return union_all(reader.load(paths).selectExpr(*columns) for paths in (committed, taken_over) if paths)
 
     def _stored_schema(self) -> StructType:
@@ -151,9 +173,10 @@ class Table:
             return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{taken_over[0]}").schema
         return StructType()
 
-    def _write(self, rows: DataFrame, kept: list[str], steps: Sequence[Step], arrange: bool) -> None:
-        """``arrange=False`` skips the shuffle that sizes the files, for rows that are laid out already."""
-        if self.has_taken(*steps):
+    def _write(
+        self, rows: DataFrame, kept: list[str], step: Step | None, arrange: bool, sources: dict[str, int]
+    ) -> None:
+        if self.has_taken(step):
             return
         schema = _widened(self._stored_schema(), rows.schema, self.path) if kept else rows.schema
         if arrange:
@@ -166,7 +189,8 @@ class Table:
             {
                 "schema": schema.jsonValue(),
                 "folders": kept + added,
-                "steps": self._manifest.state.get("steps", {}) | dict(steps),
+                "steps": self._manifest.state.get("steps", {}) | ({step.writer: step.number} if step else {}),
+                "sources": sources,
             }
         )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import cached, union_all
+from tillhouse.operators.frames import cached, quoted, union_all
 from tillhouse.operators.merge import merge
 from tillhouse.sources.tables import Step, Table
 
@@ -16,7 +16,7 @@ def upsert(
     table: Table,
     incoming: DataFrame,
     keys: Sequence[str],
-    *steps: Step,
+    step: Step | None = None,
     order: Sequence[str] = ("updated_at",),
 ) -> None:
     """Add each incoming row, or let it replace the row of its key unless that is greater in ``order``.
@@ -25,34 +25,31 @@ def upsert(
     which is dropped if that empties it. Of all other partitions only the key and the first ``order``
     column are read, and they are not shuffled while the incoming keys are small enough to broadcast.
     """
-    if table.has_taken(*steps):
+    if table.has_taken(step):
         return
     if not table.folders():
-        table.overwrite(incoming, *steps)
+        table.overwrite(incoming, step)
     elif not table.partition_by:
-        table.overwrite(merge(table.read(), incoming, keys, order).drop("origin"), *steps, arrange=False)
+        table.overwrite(merge(table.read(), incoming, keys, order).drop("origin"), step, arrange=False)
     else:
+        column = table.partition_by[0]
         with cached(_locate(table, incoming, keys, order[0])) as located:
-            ends = f"if(is_new, array({table.partition_by[0]}), array({table.partition_by[0]}, old_partition))"
-            touched = [row[0] for row in located.selectExpr(f"explode({ends})").distinct().collect()]
-            merged = merge(table.read(touched), located.select(incoming.columns), keys, order)
-            table.replace(touched, merged.drop("origin"), *steps)
+            ends = f"explode(array(`{column}`, if(_stored IS NULL, `{column}`, _stored.place))) AS `{column}`"
+            touched = table.partitions_of(located.selectExpr(ends))
+            updates = located.where("_stored IS NOT NULL").drop("_stored")
+            inserts = located.where("_stored IS NULL").drop("_stored")
+            updated = merge(table.read(touched), updates, keys, order, insert=False).drop("origin")
+            table.replace(touched, union_all([updated, inserts]), step)
 
 
-def _locate(table: Table, incoming: DataFrame, keys: Sequence[str], changed_at: str = "updated_at") -> DataFrame:
-    """The incoming rows that are not older than the table's, with ``is_new`` and their ``old_partition``."""
-    stored = table.read().select(
-        *keys,
-        F.col(changed_at).alias("_stored_at"),
-        F.col(table.partition_by[0]).alias("old_partition"),
-        F.lit(False).alias("is_new"),
+def _locate(table: Table, incoming: DataFrame, keys: Sequence[str], changed_at: str) -> DataFrame:
+    """The incoming rows that are not older than the table's, each with where its key is ``_stored``, if it is."""
+    stored = table.read().selectExpr(
+        *quoted(keys), f"struct(`{changed_at}` AS changed_at, `{table.partition_by[0]}` AS place) AS _stored"
     )
-    matches = stored.join(incoming.select(*keys), list(keys), "left_semi")
-    return (
-        incoming.join(matches, list(keys), "left")
-        .where(f"_stored_at IS NULL OR `{changed_at}` >= _stored_at")
-        .fillna({"is_new": True})
-        .drop("_stored_at")
+    matches = stored.join(incoming, list(keys), "left_semi")
+    return incoming.join(matches, list(keys), "left").where(
+        f"_stored.changed_at IS NULL OR `{changed_at}` >= _stored.changed_at"
     )
 
 

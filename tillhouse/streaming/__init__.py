@@ -1,9 +1,8 @@
 """Structured Streaming jobs.
 
-The feeds deliver records days late and none may be lost, which rules out watermarks; and without one,
-Spark's state store would hold every key for ever. So these jobs keep their state in date-partitioned
+The feeds deliver records days late and none may be lost, which rules out watermarks. What a job only has to
+recognise again is kept in Spark's state store, on disk. What it has to correct is kept in date-partitioned
 tables, of which a micro-batch rewrites only the dates that it touches.
 
-A job is a callable of a micro-batch and its ``Step``, run by :func:`tillhouse.streaming.runner.start`.
-Each table takes a step once, so a batch that is replayed after a failure is not counted twice.
+Each table takes a batch once, so a batch that is replayed after a failure is not counted twice.
 """

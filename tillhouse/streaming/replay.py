@@ -1,40 +1,38 @@
-"""Playing a table back as a file stream, day by day: for backfills, and to rehearse a restart."""
+"""Playing tables back as file streams: for backfills, and to rehearse a restart."""
 
 from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillhouse.sources.folders import Folder, Location
-from tillhouse.streaming.runner import Job, start
-
-
-class Replay:
-    """Delivers tables in about ``batches`` micro-batches, with a stop and restart before the last."""
-
-    def __init__(self, spark: SparkSession, work_dir: Location, batches: int = 3) -> None:
-        self._folder = Folder(spark, work_dir)
-        self._batches = batches
-        self._held_back: list[tuple[str, str]] = []
-
-    def stream(self, name: str, rows: DataFrame, arrival_day: str) -> DataFrame:
-        """A stream of all the rows, with their schema, that arrive in the order of a date column."""
-        days = rows.withColumn("day", F.col(arrival_day)).hint("rebalance", "day")
-        days.write.partitionBy("day").parquet(f"{self._folder.path}/{name}")
-        files = [f"{day}/{file}" for day in self._folder.children(name) for file in self._folder.children(f"{name}/{day}")]
-        per_batch = max(ceil(len(files) / self._batches), 1)
-        for file in files[per_batch * (self._batches - 1) :]:
-            self._folder.move(f"{name}/{file}", f"_later/{name}/{file}")
-            self._held_back.append((f"_later/{name}/{file}", f"{name}/{file}"))
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=per_batch).parquet(f"{self._folder.path}/{name}")
-
-    def run(self, stream: DataFrame, job: Job) -> None:
-        """Run the job until it has caught up, deliver the last days, and start it again from its checkpoint."""
-        checkpoint_dir = f"{self._folder.path}/checkpoint"
-        start(stream, job, checkpoint_dir).awaitTermination()
-        while self._held_back:
-            self._folder.move(*self._held_back.pop())
-        start(stream, job, checkpoint_dir).awaitTermination()
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import workspace
+from tillhouse.streaming.runner import StreamJob
+
+
+def replay(job: StreamJob, *tables: DataFrame, arrival_day: str = "batch_date", batches: int = 3) -> None:
+    """Run the job over all rows of the tables, as its feeds, in about ``batches`` micro-batches.
+
+    The days of the last batch are held back. They arrive when the job has stopped, and it is started again
+    from its checkpoint.
+    """
+    spark = tables[0].sparkSession
+    folder = Folder(spark, workspace(spark, "replay"))
+    feeds, held_back = [], []
+    for number, rows in enumerate(tables):
+        name = f"feed-{number}"
+        by_day = rows.selectExpr("*", f"`{arrival_day}` AS day").hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(f"{folder.path}/{name}")
+        days = [f"{name}/{day}" for day in folder.children(name)]
+        held_back += days[ceil(len(days) * (batches - 1) / batches) :]
+        files_per_batch = ceil(sum(len(folder.children(day)) for day in days) / batches) or 1
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        feeds.append(reader.schema(rows.schema).parquet(f"{folder.path}/{name}"))
+
+    for day in held_back:
+        folder.move(day, f"later/{day}")
+    job.start(*feeds, checkpoint_dir=f"{folder.path}/checkpoint").awaitTermination()
+    for day in held_back:
+        folder.move(f"later/{day}", day)
+    job.start(*feeds, checkpoint_dir=f"{folder.path}/checkpoint").awaitTermination()
