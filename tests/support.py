@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import Entity
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.records import typed
+from tillhouse.sources.layers import Store
 
 # Made up for the tests: a valid record of each entity, which a test changes where it matters.
 GOOD_RECORDS = {
@@ -54,6 +56,17 @@ def stored(spark: SparkSession, entity: Entity, *changes: dict[str, Any]) -> Dat
     return records(spark, entity, *changes).drop("batch_date")
 
 
+def export(store: Store, entity: Entity, folder: str, *changes: dict[str, Any]) -> Path:
+    """Write changed good records as the entity's CSV file in a folder of the store's raw area."""
+    path = Path(store.raw, folder, f"{entity.name}.csv")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(entity.fields))
+        writer.writeheader()
+        writer.writerows(good_record(entity) | change for change in changes)
+    return path
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Floats decide last, because their last digits may differ."""
 

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.joins import attach
+from tillhouse.parallel import for_each_entity
+from tillhouse.sources.layers import Store, bronze_table, quarantine_table
 from tillhouse.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+def compact_store(spark: SparkSession, store: Store, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Compact each entity's bronze and quarantine tables, and return how many partitions that rewrote."""
+
+    def compact_entity(entity: Entity) -> int:
+        tables = (bronze_table(spark, store.bronze, entity.name), quarantine_table(spark, store.quarantine, entity))
+        return sum(compact(table, target_bytes) for table in tables)
+
+    return for_each_entity(spark, compact_entity)
+
+
 def file_layout(table: Table) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each folder of a partitioned table."""
     return table.files().groupBy(*table.partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))

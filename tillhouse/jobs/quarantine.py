@@ -25,16 +25,17 @@ def quarantine(records: DataFrame, entity: Entity, quarantine_dir: Location, ste
 
 def append_rejections(records: DataFrame, entity: Entity, quarantine_dir: Location, step: Step | None = None) -> None:
     """:func:`quarantine` for a caller who knows already that some records are bad."""
-    rows = rejections(records, entity.rules).withColumn("rejected_date", F.lit(datetime.now(UTC).date()))
+    stamps = {"entity": F.lit(entity.name), "rejected_date": F.lit(datetime.now(UTC).date())}
+    rows = rejections(records, entity.rules).withColumns(stamps)
     quarantine_table(records.sparkSession, quarantine_dir, entity).append(rows, step)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: Location) -> DataFrame:
-    """The quarantined rows of all entities, with ``entity`` and the key as ``record_key``."""
+    """The quarantined rows of all entities, each with its key as ``record_key``."""
 
     def read(entity: Entity) -> DataFrame:
         rows = quarantine_table(spark, quarantine_dir, entity).read()
-        return rows.withColumns({"entity": F.lit(entity.name), "record_key": F.col(entity.key)})
+        return rows.selectExpr(f"'{entity.name}' AS entity", f"{entity.key} AS record_key", "* EXCEPT (entity)")
 
     return union_all(for_each_entity(spark, read).values())
 

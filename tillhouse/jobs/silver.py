@@ -7,6 +7,7 @@ therefore simply be started again: it gets the same number, and what was written
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -17,12 +18,23 @@ from tillhouse.entities import Entity
 from tillhouse.functions.times import from_micros
 from tillhouse.jobs.quarantine import append_rejections
 from tillhouse.operators.frames import cached, literal_frame
-from tillhouse.operators.records import ARRIVAL, LINEAGE, accepted, latest, unpack, with_date, with_tidy_lineage
+from tillhouse.operators.records import (
+    ARRIVAL,
+    LINEAGE,
+    accepted,
+    latest,
+    payload_texts,
+    typed,
+    unpack,
+    valid,
+    with_date,
+    with_tidy_lineage,
+)
 from tillhouse.operators.rules import broken_rules, passes
 from tillhouse.parallel import for_each_entity, side_by_side
 from tillhouse.sources.bookmarks import Bookmark
 from tillhouse.sources.folders import Location
-from tillhouse.sources.layers import Store, bronze_table, silver_table
+from tillhouse.sources.layers import Store, bronze_table, quarantine_table, silver_table
 from tillhouse.sources.tables import Table
 from tillhouse.sources.upsert import upsert
 
@@ -180,3 +192,21 @@ def rebuild_as_of(bronze: DataFrame, entity: Entity, day: date, target_dir: Loca
     table = silver_table(bronze.sparkSession, target_dir, entity)
     table.overwrite(_as_silver(accepted(records, entity), entity, datetime.now(UTC)))
     return table
+
+
+def release(spark: SparkSession, store: Store, entity: Entity, repairs: Mapping[str, str]) -> int:
+    """Judge the quarantined payloads again, upsert those that pass now, and return the number of their keys.
+
+    ``repairs`` maps fields to SQL expressions over the record's text, such as ``upper(currency)``. None are
+    needed after a rule was eased. The quarantine keeps its rows as the record of what was sent.
+    """
+    held = quarantine_table(spark, store.quarantine, entity).read()
+    texts = payload_texts(held.select("entity", "payload", "ingestion_ts", *LINEAGE), entity)
+    repaired = typed(texts.withColumns({name: F.expr(f"string({sql})") for name, sql in repairs.items()}), entity)
+    records = with_tidy_lineage(valid(repaired, entity).select(*entity.fields, "ingestion_ts", *LINEAGE))
+    with cached(_as_silver(latest(records, entity), entity, datetime.now(UTC))) as released:
+        if count := released.count():
+            # A correction that the source has sent since wins over the repair.
+            table = silver_table(spark, store.silver, entity)
+            upsert(table, released, [entity.key], order=["updated_at", "ingestion_ts"])
+    return count

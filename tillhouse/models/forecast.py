@@ -20,14 +20,15 @@ def forecast_daily_orders(orders: DataFrame, products: DataFrame, first_day: dat
     The forecast is the category's exponentially smoothed weekly volume times the weekday's share of a week.
     Shares are taken from the whole shop, because a small category's own are mostly noise.
     """
+    orders = orders.where(F.col("order_ts") < midnight(first_day + timedelta(days)))
     counts = (
-        look_up(orders.where(F.col("order_ts") < midnight(first_day + timedelta(days))), products, "product_id", "category")
+        look_up(orders, products, "product_id", "category")
         .dropna(subset=["category"])
         .groupBy("category", F.datediff(utc_date("order_ts"), F.lit(first_day)).alias("day"))
         .agg(F.expr("count(*) AS actual_orders"))
     )
     history = counts.where("day < 0").selectExpr("*", "(-day - 1) DIV 7 AS weeks_ago")
-    shares = ", ".join(f"sum(if(pmod(day, 7) = {weekday}, actual_orders, 0)) / sum(actual_orders)" for weekday in range(7))
+    shares = ", ".join(f"sum(if(pmod(day, 7) = {n}, actual_orders, 0)) / sum(actual_orders)" for n in range(7))
     # The weights of all weeks since the shop's first order, so that a short history is not taken for a quiet one.
     all_weights = f"(1 - pow({_WEEKLY_DECAY}, max(weeks_ago) + 1)) / (1 - {_WEEKLY_DECAY})"
     shop = history.selectExpr(f"struct(array({shares}) AS shares, {all_weights} AS weight)")

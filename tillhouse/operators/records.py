@@ -35,17 +35,22 @@ def typed(texts: DataFrame, entity: Entity) -> DataFrame:
     return texts.withColumns({name: read_as(name, sql_type) for name, sql_type in entity.fields.items()})
 
 
-def unpack(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's bronze rows with their typed fields in front, and ``malformed`` for broken payloads.
+def payload_texts(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's bronze rows with their fields in front, as text, and ``malformed`` for broken payloads.
 
     No row is dropped, and the bronze columns stay as they are.
     """
-    parsed = bronze.where(F.col("entity") == entity.name).select(
+    parsed = bronze.where(f"entity = '{entity.name}'").select(
         # A generator, so that filters on the fields are not pushed below it and parse the payload again.
         F.explode(F.array(payload_fields("payload", entity.fields))).alias("_fields"),
         "*",
     )
-    return typed(parsed.select("_fields.*", F.expr("_fields IS NULL AS malformed"), *bronze.columns), entity)
+    return parsed.selectExpr("_fields.*", "_fields IS NULL AS malformed", "* EXCEPT (_fields)")
+
+
+def unpack(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """:func:`payload_texts` with the fields typed."""
+    return typed(payload_texts(bronze, entity), entity)
 
 
 def with_tidy_lineage(records: DataFrame) -> DataFrame:

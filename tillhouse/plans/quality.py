@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audits import feeds, keys
-from tillhouse.entities import ORDERS, Entity
+from tillhouse.audits import deliveries, feeds, keys
+from tillhouse.entities import ORDERS, TRANSACTIONS, Entity
 from tillhouse.jobs.gate import measure
 from tillhouse.jobs.quarantine import quarantine, read_quarantine, summarize_quarantine
-from tillhouse.jobs.silver import bronze_records, with_original
+from tillhouse.jobs.silver import bronze_records, load, release, with_original
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.records import across_entities, latest
 from tillhouse.operators.rules import Rule, tag
 from tillhouse.parallel import for_each_entity
 from tillhouse.plans.stores import new_store
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.layers import silver_table
 from tillhouse.sources.tables import Table
 
 # Oddities that the standard rules let through and that a shop may want to look at.
@@ -29,6 +30,12 @@ ORDER_WATCH_RULES = (
     Rule("bulk_quantity", "quantity >= 50"),
 )
 
+# Slips in payment records whose meaning is beyond doubt: "brl", "R$ 9.90" and "12,50".
+PAYMENT_REPAIRS = {
+    "currency": "upper(currency)",
+    "amount": r"regexp_replace(replace(amount, 'R$', ''), r',(\d\d *)\z', '.$1')",
+}
+
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's measures for two candidate layers, the stored tables and the raw ones. Nothing is raised."""
@@ -65,6 +72,17 @@ def quarantine_summary(spark: SparkSession, data_dir: str, second_run_from: date
     return summarize_quarantine(spark, store.quarantine)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str, repairs: Mapping[str, str] = PAYMENT_REPAIRS) -> DataFrame:
+    """The payments table after a first load from bronze and the release of what could be repaired."""
+    data = Dataset(spark, data_dir)
+    store = new_store(data)
+    load(bronze_records(data.bronze(), TRANSACTIONS), TRANSACTIONS, store)
+    released_from = datetime.now(UTC)
+    release(spark, store, TRANSACTIONS, repairs)
+    payments = silver_table(spark, store.silver, TRANSACTIONS).read()
+    return payments.select(*TRANSACTIONS.fields, (F.col("processed_ts") >= released_from).alias("released"))
+
+
 def quality_report_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored report of the accepted and rejected records of each entity and daily batch."""
     data = Dataset(spark, data_dir)
@@ -88,7 +106,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order records daily bookmarked runs would skip as late, and how many of those carry news."""
     data = Dataset(spark, data_dir)
-    return feeds.late_rows(data.typed(ORDERS), data.stored(ORDERS), ORDERS)
+    return deliveries.late_rows(data.typed(ORDERS), data.stored(ORDERS), ORDERS)
 
 
 def hidden_good_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +127,16 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per business day of the stored orders, payments and events."""
-    return feeds.rows_per_day(Dataset(spark, data_dir).all_stored())
+    return deliveries.rows_per_day(Dataset(spark, data_dir).all_stored())
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a change each feed delivers its records."""
+    data = Dataset(spark, data_dir)
+    return deliveries.arrival_lag(across_entities(data.typed))
+
+
+def batch_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily batch against the week before, marking missing, thin and swollen ones."""
+    data = Dataset(spark, data_dir)
+    return deliveries.volume_alerts(across_entities(data.raw))

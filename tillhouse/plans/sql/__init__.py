@@ -83,8 +83,9 @@ ENTITY_VIEWS_SQL = {
                               payload DESC, source_file DESC, batch_id DESC) = 1""",
 }
 
-BRONZE_OBJECTS_SQL = """SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END
-    AS object FROM bronze_records"""
+BRONZE_OBJECTS_SQL = """SELECT *,
+        CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS object
+    FROM bronze_records"""
 
 ORDER_FACTS_SQL = """SELECT o.*, timezone('UTC', order_ts)::DATE AS order_date,
         date_trunc('month', timezone('UTC', order_ts))::DATE AS order_month,

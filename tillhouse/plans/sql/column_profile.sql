@@ -1,5 +1,6 @@
 WITH texts AS (
-    UNPIVOT (SELECT * EXCLUDE (record_key, batch_date) FROM all_raw) ON * EXCLUDE (entity) INTO NAME field_name VALUE text
+    UNPIVOT (SELECT * EXCLUDE (record_key, batch_date) FROM all_raw)
+    ON * EXCLUDE (entity) INTO NAME field_name VALUE text
 ),
 typed_values AS (
     UNPIVOT (SELECT COLUMNS(* EXCLUDE (record_key, batch_date, broken))::VARCHAR FROM all_typed)

@@ -1,5 +1,6 @@
 WITH RECURSIVE traces AS (
-    SELECT customer_id, 'email ' || translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS trace
+    SELECT customer_id,
+           'email ' || translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS trace
     FROM stored_customers
     UNION
     SELECT customer_id, 'session ' || session_id FROM stored_events SEMI JOIN stored_customers USING (customer_id)

@@ -3,7 +3,8 @@ WITH orphans(relation, missing_id, ts) AS (
     UNION ALL
     SELECT 'orders.product_id', product_id, order_ts FROM stored_orders ANTI JOIN stored_products USING (product_id)
     UNION ALL
-    SELECT 'transactions.order_id', order_id, transaction_ts FROM stored_transactions ANTI JOIN stored_orders USING (order_id)
+    SELECT 'transactions.order_id', order_id, transaction_ts
+    FROM stored_transactions ANTI JOIN stored_orders USING (order_id)
     UNION ALL
     SELECT 'events.customer_id', customer_id, event_ts FROM stored_events ANTI JOIN stored_customers USING (customer_id)
     UNION ALL

@@ -54,10 +54,11 @@ def order_value_quantiles(
     orders: DataFrame, products: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 10_000
 ) -> DataFrame:
     """Quantiles of the net order value per month and category, each off by at most ``1 / accuracy`` in rank."""
+    found = F.percentile_approx(net(), list(quantiles.values()), accuracy)
     return (
         look_up(orders, products, "product_id", "category")
         .groupBy(utc_month("order_ts").alias("order_month"), "category")
-        .agg(F.expr("count(*) AS orders"), F.percentile_approx(net(), list(quantiles.values()), accuracy).alias("found"))
+        .agg(F.expr("count(*) AS orders"), found.alias("found"))
         .withColumns({name: F.get("found", place) for place, name in enumerate(quantiles)})
         .drop("found")
     )

@@ -85,7 +85,7 @@ def status_durations(records: DataFrame) -> DataFrame:
     """How long orders take from one status to the next: the count, mean, exact median and maximum in seconds."""
     orders = Groups.of(records, "order_id")
     statuses = latest_per_key(
-        valid(records, ORDERS).select("order_id", "updated_at", "batch_date", "order_status").dropna(subset=["order_status"]),
+        valid(records, ORDERS).select("order_id", "updated_at", "batch_date", "order_status").dropna(),
         ["order_id", "updated_at"],
         ["batch_date", "order_status"],
     ).selectExpr("order_id", "unix_micros(updated_at) AS entered", "order_status AS to_status")

@@ -87,7 +87,7 @@ def rolling_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     days = (
         spans.where("day <= last_order")
         .selectExpr("*", "explode(sequence(0, datediff(least(next_change - 1, last_order), day))) AS offset")
-        .selectExpr("category", "day + offset AS order_date", "coalesce(if(offset = 0, net, 0), 0) AS net_revenue", "customers_7d")
+        .selectExpr("*", "day + offset AS order_date", "coalesce(if(offset = 0, net, 0), 0) AS net_revenue")
     )
     week = category.orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
     month = Window.partitionBy("category", F.trunc("order_date", "month")).orderBy("order_date")
