@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_shop import write_shop
+from tests.support import data_dir
 from tillhouse.operators.ordered import HOT_KEY_ROWS
 from tillhouse.session import create_session
+from tillhouse.sources.folders import Folder, Location
 from tillhouse.sources.layers import Store
 
 
@@ -23,11 +27,24 @@ def spark() -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[4]", settings)
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["large", "odd", "empty"])
+def shop(request: pytest.FixtureRequest, odd_shop: str, tmp_path: Path) -> str:
+    """The folder of a dataset: one large enough to measure accuracy, an odd one, and one without rows."""
+    if request.param == "empty":
+        return write_shop(tmp_path, empty=True)
+    return data_dir("sf0.1") if request.param == "large" else odd_shop
+
+
 @pytest.fixture
 def store(tmp_path: Path) -> Store:
     return Store.under(tmp_path)
@@ -55,3 +72,22 @@ def either_route(request: pytest.FixtureRequest, setting: Callable[[str, object]
     """Runs a test twice, the second time with keys of a few rows already treated as hot."""
     if request.param == "split keys":
         setting(HOT_KEY_ROWS, 4)
+
+
+@pytest.fixture
+def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[[Location], AbstractContextManager]:
+    """A function that gives a block in which the tables under a folder write their files but cannot commit."""
+    create_text = Folder.create_text
+
+    @contextmanager
+    def of(folder: Location) -> Iterator[None]:
+        def fail_there(self: Folder, name: str, text: str) -> None:
+            if self.path.startswith(f"{folder}/"):
+                raise OSError(f"outage of {folder}")
+            create_text(self, name, text)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "create_text", fail_there)
+            yield
+
+    return of

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import Entity
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.records import typed
+from tillhouse.plans.sql import with_views
 from tillhouse.sources.layers import Store
 
 # Made up for the tests: a valid record of each entity, which a test changes where it matters.
@@ -94,9 +95,15 @@ def open_dataset(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_result(frame: DataFrame, statement: str, folder: str) -> None:
-    """The frame has the statement's columns, types and rows; floats to nine digits."""
-    actual = frame.toArrow()
+def judge(result: DataFrame, folder: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query over ``result``, the dataset's tables and the shared views."""
+    with open_dataset(folder) as connection:
+        connection.register("result", result.toArrow())
+        return connection.sql(with_views(query)).fetchall()
+
+
+def assert_same_result(actual: pa.Table, statement: str, folder: str) -> None:
+    """The result has the statement's columns, types and rows; floats to nine digits."""
     with open_dataset(folder) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

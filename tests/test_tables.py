@@ -93,8 +93,8 @@ def test_reader_keeps_its_version_while_the_table_changes(table, rows):
 def test_other_tools_read_the_current_paths(dated, rows):
     dated.overwrite(rows(("a", 1, "old", MAY_1), ("b", 1, "old", MAY_2)))
     upsert(dated, rows(("a", 2, "new", MAY_1)), ["id"])
-    found = duckdb.read_parquet([f"{path}/*.parquet" for path in dated.paths()]).select("id, note, day")
-    assert sorted(found.fetchall()) == [("a", "new", MAY_1), ("b", "old", MAY_2)]
+    found = duckdb.read_parquet([f"{path}/*.parquet" for path in dated.paths()], hive_partitioning=True)
+    assert sorted(found.select("id, note, day").fetchall()) == [("a", "new", MAY_1), ("b", "old", MAY_2)]
 
 
 def test_each_step_is_taken_once(table, rows):

@@ -19,7 +19,7 @@ from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.records import tidy_text, unpack, with_date
 
 READABLE = {
-    "string": {" a  b ": "a  b", "\t": "\t", " x": " x", "é": "é"},
+    "string": {" a  b ": "a  b", "\t": "\t", "\u00a0x": "\u00a0x", "e\u0301": "e\u0301"},
     "int": {"2": 2, " +07 ": 7, "-1": -1, "2147483647": 2147483647, "0" * 30 + "5": 5},
     "boolean": {"true": True, " FALSE ": False, "True": True},
     "decimal(12,2)": {
@@ -44,7 +44,7 @@ READABLE = {
 
 UNREADABLE = {
     "string": [],
-    "int": ["2.0", "1e3", "2147483648", "\t2", "2\n", "٢", "- 1", "+"],
+    "int": ["2.0", "1e3", "2147483648", "\t2", "2\n", "\u0662", "- 1", "+"],
     "boolean": ["y", "1", "t", "true\n"],
     "decimal(12,2)": ["12,50", "R$ 9.90", "1e3", ".5", "5.", "NaN", "9999999999.995", "1" * 60],
     "timestamp": [
@@ -95,7 +95,7 @@ def bronze_of(spark, entity_name, payloads):
 
 
 def test_payload_keeps_every_character(spark):
-    values = [' a,"b" ', "back\\slash/", "line\r\nbreak\t", "\U0001f600 é  ", "\x01"]
+    values = [' a,"b" ', "back\\slash/", "line\r\nbreak\t", "\U0001f600 e\u0301 \u2028", "\x01"]
     texts = literal_frame(spark, [(value, "", None) for value in values], "a string, b string, c string")
     expected = [(json.dumps({"a": value}, ensure_ascii=False, separators=(",", ":")),) for value in values]
     assert rows_of(texts.select(to_payload("abc"))) == sorted(expected)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A quote behind a letter or digit always closes a string, and before a colon that string is a member's name.
+_NUMBER_MEMBER = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}])'
+
+# A Unicode noncharacter, reserved for use inside a program. It marks the numbers that were put in quotes.
+_MARK = "\ufdd0"
 
 
 def to_payload(names: Collection[str]) -> Column:
@@ -18,38 +22,50 @@ def to_payload(names: Collection[str]) -> Column:
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"})
 
 
-def _one_object(payload: Column, sql_type: str) -> Column:
-    """The payload parsed as ``sql_type``, or null unless it is exactly one well-formed JSON object.
-
-    ``from_json`` stops reading after the first value and so accepts any text behind it. Here the
-    payload is parsed as the first element of an array, which puts all of it under the parser's eyes.
-    """
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{sql_type}>", _STRICT_JSON)
-    alone = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
-    return F.get(alone, 0)
-
-
 def payload_fields(name: str, fields: Collection[str]) -> Column:
     """A struct of the named members as text, or null for a malformed payload.
 
-    Their bare numbers are put in quotes first. Otherwise the parser would take them through a double,
-    and a price of ``12345678.90`` would come out as ``1.23456789E7``.
+    Numbers pass the parser in quotes. It would otherwise take them through a double, and a price of
+    ``12345678.90`` would come out as ``1.23456789E7``.
     """
-    member = "|".join(re.escape(field) for field in fields)
-    bare_number = rf'("(?:{member})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    texts = ", ".join(f"`{field}`: string" for field in fields)
-    return _one_object(F.regexp_replace(name, bare_number, '$1"$2"'), f"struct<{texts}>")
+
+    def unmarked(field: str) -> str:
+        text = f"parsed[0].`{field}`"
+        bare = f"""regexp_replace({text}, '"?{_MARK}([-+.eE0-9]+)"?', '$1')"""
+        return f"if(contains({text}, '{_MARK}'), {bare}, {text}) AS `{field}`"
+
+    return _from_one_object(
+        f"""regexp_replace(`{name}`, r'{_NUMBER_MEMBER}', '$1"{_MARK}$2"')""",
+        f"struct<{', '.join(f'`{field}`: string' for field in [*fields, '_seal'])}>",
+        f"struct({', '.join(map(unmarked, fields))})",
+        seal=f"xxhash64(`{name}`)",
+    )
 
 
 def payload_members(name: str) -> Column:
     """A map from each top-level member's name to its value as a variant; null for a malformed payload."""
-    return _one_object(F.col(name), "map<string, variant>")
+    return _from_one_object(f"`{name}`", "map<string, variant>", "parsed[0]", seal=f"xxhash64(`{name}`)")
+
+
+def _from_one_object(text: str, sql_type: str, result: str, seal: str) -> Column:
+    """``result``, in which ``parsed[0]`` is the text as ``sql_type``; null unless that is exactly one JSON object.
+
+    ``from_json`` stops reading after the first value and so accepts any text behind it. Here the text is the
+    first element of an array, and the parser has to find as the second a seal that the text cannot hold.
+    """
+    sealed = f"""concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]')"""
+    is_whole = f"size(parsed) = 2 AND parsed[0] IS NOT NULL AND string(parsed[1]._seal) = string({seal})"
+    # A lambda, so that the text is parsed once however often the result refers to it.
+    return F.expr(
+        f"transform(array(from_json({sealed}, 'array<{sql_type}>', {_STRICT_JSON})), "
+        f"parsed -> if({is_whole}, {result}, NULL))[0]"
+    )
 
 
 def json_type(name: str) -> Column:
     """Which of the six JSON types a variant column holds."""
     return F.expr(
-        f"""decode(left(coalesce(to_json(`{name}`), 'null'), 1),
-            '"', 'string', '{{', 'object', '[', 'array', 'n', 'null', 't', 'boolean', 'f', 'boolean',
+        f"""decode(substring_index(coalesce(schema_of_variant(`{name}`), 'VOID'), '<', 1),
+            'STRING', 'string', 'OBJECT', 'object', 'ARRAY', 'array', 'VOID', 'null', 'BOOLEAN', 'boolean',
             'number')"""
     )

@@ -10,6 +10,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tillhouse.parallel import side_by_side
 from tillhouse.session import is_local
@@ -17,6 +18,9 @@ from tillhouse.session import is_local
 _SETTINGS = "spark.tillhouse.serving."
 _LOAD_ATTEMPTS = 4
 
+# Derby and Db2 have no wider decimals, and Spark would make a wider one fit by dropping its cents.
+_MOST_DIGITS = 31
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,7 +38,12 @@ class Database:
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+        narrowed = {
+            column.name: rows[column.name].cast(DecimalType(_MOST_DIGITS, column.dataType.scale))
+            for column in rows.schema
+            if isinstance(column.dataType, DecimalType) and column.dataType.precision > _MOST_DIGITS
+        }
+        writer = rows.withColumns(narrowed).write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
     @contextmanager
