@@ -95,7 +95,7 @@ def open_dataset(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def judge(result: DataFrame, folder: str, query: str) -> list[tuple]:
+def by_sql(result: DataFrame, folder: str, query: str) -> list[tuple]:
     """The rows of a DuckDB query over ``result``, the dataset's tables and the shared views."""
     with open_dataset(folder) as connection:
         connection.register("result", result.toArrow())

@@ -43,6 +43,14 @@ def test_two_nights_through_all_stages(spark, store, tmp_path, command):
     assert rows_of(gold_table(spark, store.gold, "daily_sales").read(), "orders", "net_revenue") == [(2, 40)]
     assert rows_of(metrics_table(spark, store).read(), "count(DISTINCT run_id)", "count_if(seconds > 0)") == [(2, 8)]
     assert command("publish", tmp_path)[0]["fact_orders"] == 2
+    assert all(table["balanced"] for table in command("reconcile", tmp_path))
+
+    export(store, ORDERS, "batch_date=2025-05-03", {"order_id": "streamed", "order_status": "cancelled"})
+    assert command("stream", tmp_path, "silver_orders") == [{"stream": "silver_orders", "input_rows": 5}]
+    stale = {table["table_name"] for table in command("reconcile", tmp_path) if not table["balanced"]}
+    assert stale == {"fact_orders", "daily_sales"}
+    sales = next(table for table in command("paths", tmp_path, "--keep-versions", 1) if table["table"] == "daily_sales")
+    assert [rows_of(spark.read.parquet(*sales[kind]), "orders") for kind in ("superseded", "current")] == [[(1,)], [(2,)]]
 
 
 def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):

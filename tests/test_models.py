@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, judge, rows_of, stored
+from tests.support import by_sql, data_dir, rows_of, stored
 from tillhouse.entities import ORDERS, PRODUCTS, TRANSACTIONS
 from tillhouse.functions.times import midnight
 from tillhouse.models.forecast import forecast_daily_orders
@@ -38,7 +38,7 @@ def test_segments_are_tight(spark, shop):
     segmented = models.customer_segments(spark, shop)
     buyers = """SELECT customer_id, max(max(order_date)) OVER () - max(order_date), count(*), sum(net)
                 FROM order_facts WHERE order_status <> 'cancelled' GROUP BY customer_id ORDER BY ALL"""
-    assert rows_of(segmented.drop("segment")) == judge(segmented, shop, buyers)
+    assert rows_of(segmented.drop("segment")) == by_sql(segmented, shop, buyers)
     if is_large(shop):
         table = segmented.toPandas()
         logs = np.log1p(table[["recency_days", "orders", "lifetime_value"]].to_numpy(float).clip(0))
@@ -58,7 +58,7 @@ def test_repeat_purchases(spark, shop):
     buyers = """SELECT customer_id, count(*) FILTER (order_date < '2025-04-01') AS n,
                        bool_or(order_month = '2025-04-01'), true
                 FROM order_facts GROUP BY customer_id HAVING n > 0 ORDER BY ALL"""
-    assert rows_of(scored, "* EXCEPT (probability)", "probability BETWEEN 0 AND 1") == judge(scored, shop, buyers)
+    assert rows_of(scored, "* EXCEPT (probability)", "probability BETWEEN 0 AND 1") == by_sql(scored, shop, buyers)
     if is_large(shop):
         assert_predicts(scored.toPandas(), "bought_again", least_auc=0.68, most_bias=0.12)
 
@@ -67,14 +67,14 @@ def test_payment_failures(spark, shop):
     scored = models.payment_failure_model(spark, shop)
     attempts = """SELECT transaction_id, payment_status = 'failed', true FROM stored_transactions
                   WHERE transaction_ts >= '2025-04-01' AND payment_status IS NOT NULL ORDER BY ALL"""
-    assert rows_of(scored, "transaction_id", "failed", "probability BETWEEN 0 AND 1") == judge(scored, shop, attempts)
+    assert rows_of(scored, "transaction_id", "failed", "probability BETWEEN 0 AND 1") == by_sql(scored, shop, attempts)
     if is_large(shop):
         assert_predicts(scored.toPandas(), "failed", least_auc=0.72, most_bias=0.05)
 
 
 def test_forecast_beats_the_recent_mean(spark, shop):
     forecast = models.daily_orders_forecast(spark, shop)
-    days = judge(
+    days = by_sql(
         forecast,
         shop,
         """SELECT forecast_orders, actual_orders, count(*) FILTER (f.order_date = r.order_date),
@@ -82,7 +82,7 @@ def test_forecast_beats_the_recent_mean(spark, shop):
            FROM result r JOIN order_facts f USING (category) GROUP BY category, r.order_date, 1, 2""",
     )
     categories = "SELECT 14 * count(DISTINCT category) FROM order_facts WHERE order_date < '2025-04-17'"
-    assert [(len(days),)] == judge(forecast, shop, categories)
+    assert [(len(days),)] == by_sql(forecast, shop, categories)
     assert all(0 <= expected < np.inf and actual == truth for expected, actual, truth, _ in days)
     if is_large(shop):
         expected, actual, _, recent_mean = np.array(days).T
@@ -91,7 +91,7 @@ def test_forecast_beats_the_recent_mean(spark, shop):
 
 def test_recommendations_beat_the_best_sellers(spark):
     shop = data_dir("sf0.1")
-    ((hits, best_seller_hits, differing),) = judge(
+    ((hits, best_seller_hits, differing),) = by_sql(
         models.product_recommendations(spark, shop),
         shop,
         f"""WITH owned AS ({OWNED} AND product_id IS NOT NULL),
@@ -111,7 +111,7 @@ def test_recommendations_beat_the_best_sellers(spark):
 
 
 def test_recommendations_are_the_best_of_all_products_not_owned(spark, odd_shop, either_route):
-    lists = judge(
+    lists = by_sql(
         models.product_recommendations(spark, odd_shop),
         odd_shop,
         f"""WITH owned AS ({OWNED} AND product_id IS NOT NULL),

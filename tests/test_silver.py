@@ -25,7 +25,7 @@ def deliver(spark, store):
 
     def land(entity, *changes):
         folder = export(store, entity, f"delivery-{next(numbers)}", *changes).parent
-        IngestRun(store.bronze).land(as_payloads(read_batches(spark, folder, entity), entity), entity)
+        IngestRun(store.bronze).land(as_payloads(read_batches(spark, folder, entity)), entity)
 
     return land
 

@@ -90,6 +90,14 @@ def test_reader_keeps_its_version_while_the_table_changes(table, rows):
     assert (table.superseded(keep_versions=2), table.superseded(keep_versions=1)) == ([], old_paths)
 
 
+def test_files_of_a_failed_write_are_superseded_once_another_has_committed(table, rows, outage):
+    with outage(table.path), pytest.raises(OSError, match="outage"):
+        table.append(rows(("a", 1, "lost", MAY_1)))
+    assert table.superseded() == []
+    table.append(rows(("a", 1, "kept", MAY_1)))
+    assert rows_of(table.spark.read.parquet(*table.superseded()), "note") == [("lost",)]
+
+
 def test_other_tools_read_the_current_paths(dated, rows):
     dated.overwrite(rows(("a", 1, "old", MAY_1), ("b", 1, "old", MAY_2)))
     upsert(dated, rows(("a", 2, "new", MAY_1)), ["id"])
@@ -154,7 +162,7 @@ def test_upsert_rewrites_only_touched_dates_and_drops_emptied_ones(dated, rows):
     upsert(dated, rows(("moves", 2, "x", MAY_3), ("stays", 4, "late", MAY_1), ("new", 1, "x", MAY_3)), ["id"])
     assert dated.partitions() == {"2025-05-02", "2025-05-03"}
     assert dated.read([MAY_2]).inputFiles() == untouched
-    assert rows_of(differences(dated, 1, "id", "note")) == [("new", "x")]
+    assert rows_of(differences(dated, 1, "id", "note")) == [("new", "x", 1)]
     assert rows_of(partition_changes(dated, 1, ["id"])) == [
         (MAY_1, 1, 0, 0, 0, 1, True),
         (MAY_2, 1, 1, 0, 0, 0, False),

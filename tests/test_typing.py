@@ -65,9 +65,11 @@ UNREADABLE = {
 }
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("sql_type", READABLE)
-def test_only_the_declared_forms_are_read(spark, setting, sql_type, ansi):
+def test_only_the_declared_forms_are_read(spark, setting, sql_type, ansi, zone):
+    setting("spark.sql.session.timeZone", zone)
     setting("spark.sql.ansi.enabled", ansi)
     expected = READABLE[sql_type] | dict.fromkeys([None, "", "   ", *UNREADABLE[sql_type]])
     texts = literal_frame(spark, [(text,) for text in expected], "text string")

@@ -63,7 +63,7 @@ def column_profile(texts: DataFrame, entity: Entity) -> DataFrame:
 
 
 def batch_quality(records: DataFrame, entity: Entity) -> DataFrame:
-    """The accepted and rejected records of each daily batch, judged on its own."""
+    """The accepted and rejected records of each daily batch, taken on its own."""
     return (
         latest(records, entity, within=["batch_date"], count_as="versions")
         .withColumn("hits", F.size(broken_rules(entity.rules)))

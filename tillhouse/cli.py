@@ -14,6 +14,7 @@ from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
+from tillhouse.audits.gold import control_totals
 from tillhouse.entities import ENTITIES
 from tillhouse.jobs.compact import TARGET_FILE_BYTES, compact_store
 from tillhouse.jobs.gate import QualityGateError
@@ -24,7 +25,8 @@ from tillhouse.jobs.stages import STAGES, RunOptions, run_stages
 from tillhouse.plans.catalog import PLANS
 from tillhouse.session import create_session
 from tillhouse.sources.csv_batches import read_uploads
-from tillhouse.sources.layers import GOLD_TABLES, Store, gold_table
+from tillhouse.sources.layers import GOLD_TABLES, Store, gold_table, store_tables
+from tillhouse.streaming.follow import STREAMS, follow
 
 Command = Callable[[SparkSession, Namespace], Iterable[dict]]
 
@@ -36,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         for outcome in options.command(create_session(options.master), options):
-            print(json.dumps(outcome))
+            print(json.dumps(outcome, default=str))
     except QualityGateError as error:
         print(error, file=sys.stderr)
         return 1
@@ -76,6 +78,30 @@ def _publish(spark: SparkSession, options: Namespace) -> Iterable[dict]:
     return [publish(spark, tables, serving_database(spark))]
 
 
+def _stream(spark: SparkSession, options: Namespace) -> Iterable[dict]:
+    """Run a streaming job over the CSV batches that it has not taken yet."""
+    query = follow(spark, _store(options), options.job, options.every)
+    query.awaitTermination()
+    return [{"stream": options.job, "input_rows": sum(batch.numInputRows for batch in query.recentProgress)}]
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> Iterable[dict]:
+    """Set the records and money that each gold table stands for against silver's."""
+    tables = store_tables(spark, _store(options))
+    silver, gold = (
+        {name: table.read() for (layer, name), table in tables.items() if layer == wanted}
+        for wanted in ("silver", "gold")
+    )
+    return [totals.asDict() for totals in control_totals(silver, gold).collect()]
+
+
+def _paths(spark: SparkSession, options: Namespace) -> Iterable[dict]:
+    """List each table's current folders, for other tools, and those that retention may remove."""
+    for (layer, name), table in store_tables(spark, _store(options)).items():
+        superseded = table.superseded(options.keep_versions)
+        yield {"layer": layer, "table": name, "current": table.paths(), "superseded": superseded}
+
+
 def _plan(spark: SparkSession, options: Namespace) -> Iterable[dict]:
     PLANS[options.name](spark, options.data_dir).write.parquet(options.output_dir)
     return [{"plan": options.name, "rows": spark.read.parquet(options.output_dir).count()}]
@@ -120,6 +146,12 @@ def _parser() -> ArgumentParser:
 
     on_store("compact", _compact).add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
     on_store("publish", _publish)
+    on_store("reconcile", _reconcile)
+    on_store("paths", _paths).add_argument("--keep-versions", type=int, default=2, help="that must stay readable")
+
+    stream = on_store("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '5 minutes'")
 
     plan = commands.add_parser("plan", help="Run a ready-made plan on a dataset and save its result.")
     plan.set_defaults(command=_plan)

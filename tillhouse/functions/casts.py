@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
-# Per type: each accepted form, commonest first, and the text that completes it for the cast.
+# Spark parses a zone anew for every value, which a session in UTC can do without.
+_IN_UTC = "if(current_timezone() IN ('UTC', 'Etc/UTC'), {0}, trim({0}) || 'Z')"
+
+# Per type: each accepted form, commonest first, and what is cast for a text ``{0}`` of that form.
 _FORMS = {
-    "int": [(r"[+-]?\d+", "")],
-    "decimal": [(r"[+-]?\d+(?:\.\d+)?", "")],
-    "boolean": [(r"(?i:true|false)", "")],
+    "int": [(r"[+-]?\d+", "{0}")],
+    "decimal": [(r"[+-]?\d+(?:\.\d+)?", "{0}")],
+    "boolean": [(r"(?i:true|false)", "{0}")],
     "timestamp": [
-        (_DATE + _TIME, "Z"),
-        (_DATE + _TIME + r"(?:Z|[+-]\d\d:\d\d)", ""),
-        (_DATE, "T00:00:00Z"),
+        (_DATE + _TIME, _IN_UTC),
+        (_DATE + _TIME + r"(?:Z|[+-]\d\d:\d\d)", "{0}"),
+        (_DATE, "trim({0}) || 'T00:00:00Z'"),
     ],
 }
 
@@ -34,8 +37,9 @@ def read_as(name: str, sql_type: str) -> Column:
     """The text column as a value of ``sql_type``. Times without an offset are UTC."""
     if sql_type == "string":
         return tidy(name)
-    branches = []
-    for form, suffix in _FORMS[sql_type.partition("(")[0]]:
-        text = f"trim(`{name}`) || '{suffix}'" if suffix else f"`{name}`"
-        branches.append(rf"WHEN `{name}` RLIKE r'^ *{form} *\z' THEN try_cast({text} AS {sql_type})")
+    text = f"`{name}`"
+    branches = [
+        rf"WHEN {text} RLIKE r'^ *{form} *\z' THEN try_cast({completed.format(text)} AS {sql_type})"
+        for form, completed in _FORMS[sql_type.partition("(")[0]]
+    ]
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -18,7 +18,7 @@ _MARK = "\ufdd0"
 
 def to_payload(names: Collection[str]) -> Column:
     """The text columns as one JSON object. Null and empty values are left out; the rest is unchanged."""
-    members = ", ".join(f"nullif(`{name}`, '') AS `{name}`" for name in names)
+    members = ", ".join("nullif(`{0}`, '') AS `{0}`".format(name.replace("`", "``")) for name in names)
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"})
 
 

@@ -132,12 +132,13 @@ def write_outputs(
     spark = records.sparkSession
     step = bookmark.current_run()
     now = datetime.now(UTC)
-    cut_off = F.lit(bookmark.updated_at if skip_late else None)
-    marked = records.withColumn("late", (F.col("updated_at") < cut_off).eqNullSafe(True))
+    is_late = (F.col("updated_at") < F.lit(bookmark.updated_at if skip_late else None)).eqNullSafe(True)
+    # Late records are only counted. Under one key, all of a task's are a single row before the shuffle.
+    marked = records.withColumns({"late": is_late, entity.key: F.when(is_late, "").otherwise(F.col(entity.key))})
 
-    with cached(latest(marked, entity, within=["late"], count_as="versions")) as judged:
-        report = _account(judged, entity, step.number)
-        taken = judged.where("NOT late").drop("late", "versions")
+    with cached(latest(marked, entity, within=["late"], count_as="versions")) as current:
+        report = _account(current, entity, step.number)
+        taken = current.where("NOT late").drop("late", "versions")
         good = _as_silver(taken.where(passes(entity.rules)), entity, now)
         report_row = literal_frame(spark, [(*report, now.date())], _REPORT_SCHEMA)
         table = silver_table(spark, store.silver, entity)
@@ -152,9 +153,9 @@ def write_outputs(
     return report
 
 
-def _account(judged: DataFrame, entity: Entity, run_no: int) -> QualityReport:
+def _account(current: DataFrame, entity: Entity, run_no: int) -> QualityReport:
     *counts, newest = (
-        judged.withColumn("hits", F.when(~F.col("late"), F.size(broken_rules(entity.rules))))
+        current.withColumn("hits", F.when(~F.col("late"), F.size(broken_rules(entity.rules))))
         .selectExpr(
             "coalesce(sum(versions), 0) AS input_rows",
             "coalesce(sum(versions) FILTER (WHERE late), 0) AS late_rows",
@@ -195,7 +196,7 @@ def rebuild_as_of(bronze: DataFrame, entity: Entity, day: date, target_dir: Loca
 
 
 def release(spark: SparkSession, store: Store, entity: Entity, repairs: Mapping[str, str]) -> int:
-    """Judge the quarantined payloads again, upsert those that pass now, and return the number of their keys.
+    """Check the quarantined payloads again, upsert those that pass now, and return the number of their keys.
 
     ``repairs`` maps fields to SQL expressions over the record's text, such as ``upper(currency)``. None are
     needed after a rule was eased. The quarantine keeps its rows as the record of what was sent.

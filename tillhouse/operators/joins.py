@@ -44,16 +44,17 @@ def as_of_join(
     rows up to it. Both sides are sorted into one timeline, so no pairs of rows are formed.
     """
     time, *ties = order
+    tie_columns = {f"_tie_{name}": F.col(name) for name in ties}
+    marks = {"_time": F.col(time), "_side": F.lit(0), **tie_columns, "match": F.struct("*")}
     timeline = union_all(
         [
-            history.selectExpr(*groups.keys, f"`{time}` AS _time", "0 AS _side", *ties, "struct(*) AS _row"),
-            probes.selectExpr(*groups.keys, f"`{at}` AS _time", "1 AS _side", "struct(*) AS _probe"),
+            probes.withColumns({"_time": F.col(at), "_side": F.lit(1)}),
+            history.dropna(subset=[time]).withColumns(marks).select(*groups.keys, *marks),
         ]
-    ).where("_side = 1 OR _time IS NOT NULL")
-    seen = groups.look_back(
-        timeline, ["_time", "_side", *ties], last={"match": F.col("_row")}, sums={"matches": F.expr("1 - _side")}
     )
-    return seen.where("_side = 1").select("_probe.*", "match", "matches")
+    in_order = ["_time", "_side", *tie_columns]
+    seen = groups.look_back(timeline, in_order, last={"match": F.col("match")}, sums={"matches": F.expr("1 - _side")})
+    return seen.where("_side = 1").select(*probes.columns, "match", "matches")
 
 
 def followed_within(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.sources.scratch import materialize
 
 # The session setting for the number of rows from which a key is spread over several tasks.
@@ -60,42 +60,39 @@ class Groups:
             return _over_earlier(rows, self.keys, order, last, sums)
         key = F.struct(*self.keys)
         hot_keys = F.broadcast(self.hot.select(key.alias("_hot")))
-        is_hot = key == F.col("_hot")
-        ordinary = _over_earlier(rows.join(hot_keys, is_hot, "left_anti"), self.keys, order, last, sums)
-        return ordinary.unionByName(self._in_ranges(rows.join(hot_keys, is_hot, "left_semi"), order, last, sums))
+        ordinary, hot = (rows.join(hot_keys, key == F.col("_hot"), how) for how in ("left_anti", "left_semi"))
+        ranges = self._in_ranges(hot, order)
+        carried = F.broadcast(self._carried(ranges, last, sums))
+        # A row looks back within its range, which for an ordinary key is all its rows, and adds the ranges before.
+        return (
+            _over_earlier(union_all([ordinary, ranges]), [*self.keys, "_range"], ["_place", *order], last, sums)
+            .join(carried, F.struct(*self.keys, "_range") == F.col("_of"), "left")
+            .withColumns(
+                {name: F.coalesce(name, f"_carried_{name}") for name in last}
+                | {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
+            )
+            .select(rows.columns)
+        )
 
-    def _in_ranges(
-        self,
-        rows: DataFrame,
-        order: Sequence[str | Column],
-        last: Mapping[str, Column],
-        sums: Mapping[str, Column],
-    ) -> DataFrame:
-        """Cut the sorted rows into even ranges, look back within each, and add what earlier ranges hold."""
+    def _in_ranges(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+        """The sorted rows cut into even ranges, each row with its ``_range`` and its ``_place`` in it."""
         # The hash lets a cut fall among rows that tie. Cuts differ between runs, so they are stored.
         sorting = [*self.keys, *order, F.xxhash64(*rows.columns)]
-        ranges = materialize(
+        return materialize(
             rows.repartitionByRange(*sorting)
             .sortWithinPartitions(*sorting)
             .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
+
+    def _carried(self, ranges: DataFrame, last: Mapping[str, Column], sums: Mapping[str, Column]) -> DataFrame:
+        """What each range inherits. There is a row per task, and one more for each hot key that begins inside one."""
         totals = ranges.groupBy(*self.keys, "_range").agg(
             *(F.expr(f"max_by(`{name}`, _place) FILTER (WHERE `{name}` IS NOT NULL) AS `{name}`") for name in last),
             *(F.sum(name).alias(name) for name in sums),
         )
-        # One row per range, and one more for each hot key that begins inside a range.
-        part = F.struct(*self.keys, "_range")
-        carried = _over_earlier(totals, self.keys, ["_range"], last, sums).select(
-            part.alias("_part"), F.struct(*last, *sums).alias("_carried")
-        )
-        return (
-            _over_earlier(ranges, [*self.keys, "_range"], ["_place"], last, sums)
-            .join(F.broadcast(carried), part == F.col("_part"))
-            .withColumns(
-                {name: F.coalesce(name, F.col("_carried")[name]) for name in last}
-                | {name: F.col(name) + F.col("_carried")[name] for name in sums}
-            )
-            .select(rows.columns)
+        return _over_earlier(totals, self.keys, ["_range"], last, sums).select(
+            F.struct(*self.keys, "_range").alias("_of"),
+            *(F.col(name).alias(f"_carried_{name}") for name in (*last, *sums)),
         )
 
 

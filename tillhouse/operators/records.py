@@ -79,7 +79,9 @@ def latest(
 
 def valid(records: DataFrame, entity: Entity) -> DataFrame:
     """The typed records that break none of the entity's rules, every version on its own."""
-    return records.where(passes(entity.rules))
+    # A generator of one row or none. A filter would be pushed below the casts and repeat them.
+    once_if_valid = F.explode(F.when(passes(entity.rules), F.array(F.lit(1))))
+    return records.select("*", once_if_valid.alias("_once")).drop("_once")
 
 
 def accepted(records: DataFrame, entity: Entity) -> DataFrame:

@@ -13,5 +13,5 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (bronze, silver, gold, quality, reports, streams, models)
     for name, function in getmembers(module, isfunction)
-    if list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+    if not name.startswith("_") and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audits import deliveries, feeds, keys
+from tillhouse.audits import deliveries, feeds, gold, keys
 from tillhouse.entities import ORDERS, TRANSACTIONS, Entity
 from tillhouse.jobs.gate import measure
 from tillhouse.jobs.quarantine import quarantine, read_quarantine, summarize_quarantine
@@ -125,6 +125,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(Dataset(spark, data_dir).all_stored())
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of states, categories, statuses and the like that split a gold group from its usual one."""
+    return gold.label_variants(Dataset(spark, data_dir).all_stored())
+
+
 def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per business day of the stored orders, payments and events."""
     return deliveries.rows_per_day(Dataset(spark, data_dir).all_stored())

@@ -86,6 +86,11 @@ def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.retry_outcomes(Dataset(spark, data_dir).stored(TRANSACTIONS))
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured payments that repeat one of the same order and amount within an hour."""
+    return payments.double_charges(Dataset(spark, data_dir).stored(TRANSACTIONS))
+
+
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that pass the funnel's steps in order, per day and device."""
     return browsing.ordered_funnel(Dataset(spark, data_dir).stored(EVENTS))
@@ -133,6 +138,12 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def relocated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past sales that gold credits to another state once the customer feed is loaded."""
+    addresses = customer_address_history(spark, data_dir)
+    return history.relocated_sales(Dataset(spark, data_dir).stored(ORDERS), addresses)
+
+
 def order_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming order's price against the catalogue price at the time."""
     data = Dataset(spark, data_dir)

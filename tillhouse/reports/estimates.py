@@ -70,17 +70,18 @@ def frequent_values(rows: DataFrame, fields: Sequence[str], share: float = 0.005
     A Misra-Gries sketch of ``2 / share`` counters names the candidates and misses none. A second scan counts
     just those, so nothing of the size of a field's distinct values is ever shuffled.
     """
-    candidates = rows.stat.freqItems(list(fields), share / 2).first()
-    # Other values count as an empty array, and nulls not at all.
-    marked = {
-        name: F.when(F.col(name).isin(found), F.array(name)).when(F.isnotnull(name), F.array())
-        for name, found in zip(fields, candidates)
-    }
+    # At most ``2 / share`` rows per field, whatever the size of the data.
+    candidates = (
+        rows.stat.freqItems(list(fields), share / 2)
+        .toDF(*fields)
+        .unpivot([], list(fields), "candidate_field", "found")
+        .selectExpr("candidate_field", "explode(found) AS key_value")
+    )
     return (
-        rows.withColumns(marked)
-        .unpivot([], list(fields), "field_name", "candidate")
+        rows.unpivot([], list(fields), "field_name", "value")
         .dropna()
-        .groupBy("field_name", F.get("candidate", 0).alias("key_value"))
+        .join(F.broadcast(candidates), F.expr("field_name = candidate_field AND value = key_value"), "left")
+        .groupBy("field_name", "key_value")
         .agg(F.expr("count(*) AS approx_rows"))
         .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("field_name")))
         .where(f"key_value IS NOT NULL AND approx_rows >= {share}BD * total_rows")

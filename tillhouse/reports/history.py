@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS
-from tillhouse.functions.money import net
+from tillhouse.functions.money import net, total
+from tillhouse.functions.times import midnight, utc_month
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import as_of_join
+from tillhouse.operators.joins import as_of_join, attach
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordered import Groups
 from tillhouse.operators.ranks import ranked_values
@@ -63,6 +66,28 @@ def address_history(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def relocated_sales(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per month, the sales to customers who have since moved to another state, from their :func:`address_history`.
+
+    Gold credits every order to its customer's present state, so this is what a move takes from one state's
+    past and gives to another's. Orders before a customer's first known address count for that address.
+    """
+    movers = (
+        addresses.groupBy("customer_id")
+        .agg(F.expr("max(state) FILTER (WHERE is_current) AS state_now"), F.expr("count(*) AS periods"))
+        .where("periods > 1")
+    )
+    placed = attach(orders.select("customer_id", "order_ts", net().alias("net")), movers, ["customer_id"])
+    since = F.when(F.col("version_no") > 1, F.col("valid_from")).otherwise(midnight(date.min)).alias("since")
+    periods = attach(addresses, movers, ["customer_id"], "left_semi").select("customer_id", "state", since)
+    return (
+        as_of_join(placed, periods, Groups.of(union_all([orders, addresses]), "customer_id"), "order_ts", ["since"])
+        .where("match.state IS DISTINCT FROM state_now")
+        .groupBy(utc_month("order_ts").alias("order_month"), F.expr("match.state AS state_then"), "state_now")
+        .agg(F.expr("count(*) AS orders"), total("net").alias("net_revenue"))
+    )
+
+
 def prices_as_of(order_records: DataFrame, stored_products: DataFrame, product_records: DataFrame) -> DataFrame:
     """Each accepted order's price beside the catalogue price that held when it was placed."""
     versions = union_all([stored_products, valid(product_records, PRODUCTS)]).dropna(subset=["updated_at"])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import net, total
+from tillhouse.functions.times import micros
+from tillhouse.operators.ordered import Groups
 
 
 def reconciliation(orders: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -64,3 +68,16 @@ def retry_outcomes(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("recovery_rate", F.try_divide("recovered", "first_failed"))
     )
+
+
+def double_charges(transactions: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+    """The captured payments that follow one of the same order and amount ``within`` a short time: the ones to refund."""
+    captures = transactions.where("payment_status = 'captured'").select(
+        "transaction_id", "order_id", "amount", "transaction_ts"
+    )
+    in_order = ["transaction_ts", "transaction_id"]
+    paired = Groups.of(captures, "order_id", "amount").look_back(captures, in_order, last={"former": F.struct(in_order)})
+    apart = F.unix_micros("transaction_ts") - F.unix_micros("former.transaction_ts")
+    return paired.where(apart <= micros(within)).select(
+        *captures.columns, F.expr("former.transaction_id AS repeats_transaction_id"), (apart / 1e6).alias("seconds_apart")
+    )

@@ -10,8 +10,6 @@ _EXECUTION_DEFAULTS = {
     # Split a hot key's partition even where that costs the next operator a shuffle, or the result is cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A report of a few megabytes has a file for every day. One task would write them one after the other.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Streams remember every record for good, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,7 +17,15 @@ _EXECUTION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CLUSTER_DEFAULTS = {
+    # Size tasks, and so the files that they write, by their bytes and not by the thousands of cores.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
 _LOCAL_DEFAULTS = {
+    # A report of a few megabytes has a file for every day. One task would write them one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # On a local disk, listing years of partitions is faster than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
@@ -49,7 +55,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> None:
     """Give an existing session the execution settings. None changes a result, or a value that was chosen."""
-    _set_where_unset(spark, _EXECUTION_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {}))
+    cores = spark.sparkContext.defaultParallelism
+    defaults, partitions = (_LOCAL_DEFAULTS, cores) if is_local(spark) else (_CLUSTER_DEFAULTS, max(200, 4 * cores))
+    _set_where_unset(spark, _EXECUTION_DEFAULTS | defaults | {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,45 +2,76 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.frames import literal_frame
 from tillhouse.sources.folders import Folder, Location
 
-# RFC 4180 quoting, and values exactly as written. A value may hold line breaks, so a file is not split.
+# The session setting that says whether a quoted value may hold a line break. Spark cannot split such a file,
+# so a source that exports a whole day as one large file, and has none, should set it to false.
+LINE_BREAKS_IN_VALUES = "spark.tillhouse.csv.lineBreaksInValues"
+
+# RFC 4180 quoting, and values exactly as written. By default a NUL character would act as an escape.
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-
-def _read_options(entity: Entity) -> dict[str, str]:
-    """With ``enforceSchema`` off, a header that is not the declared one fails instead of swapping values."""
-    discovery = {"recursiveFileLookup": "true", "pathGlobFilter": f"{entity.name}.csv"}
-    return _DIALECT | discovery | {"enforceSchema": "false"}
+# By default a stream passes over a file that is a week older than the newest. A late upload must not be.
+_MAX_FILE_AGE = "36500d"
 
 
 def read_batches(spark: SparkSession, raw_dir: Location, entity: Entity) -> DataFrame:
-    """All of an entity's exported records as text, with their ``source_file``; none if it has no files."""
+    """All of an entity's exported records as text, with their ``source_file``; none if it has no files.
+
+    The columns are those of the newest file, so a source may add or reorder some. If another file has a
+    different header, reading fails instead of putting values under wrong names.
+    """
     if not Folder(spark, raw_dir).exists():
         return literal_frame(spark, [], f"{entity.text_schema}, source_file string")
-    texts = spark.read.schema(entity.text_schema).options(**_read_options(entity)).csv(str(raw_dir))
-    return texts.selectExpr("*", "_metadata.file_path AS source_file")
+    reader = spark.read.schema(_newest_header(spark, raw_dir, entity)).options(**_read_options(spark, entity))
+    return reader.csv(str(raw_dir)).selectExpr("*", "_metadata.file_path AS source_file")
 
 
 def stream_batches(spark: SparkSession, raw_dir: Location, entity: Entity, **options: str | int) -> DataFrame:
-    """:func:`read_batches` as a stream. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``."""
-    reader = spark.readStream.schema(entity.text_schema).options(**_read_options(entity) | options)
+    """:func:`read_batches` as a stream. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``.
+
+    Only the files of one start have to agree in their header, as those of earlier starts are not read again.
+    """
+    options = _read_options(spark, entity) | {"maxFileAge": _MAX_FILE_AGE} | options
+    reader = spark.readStream.schema(_newest_header(spark, raw_dir, entity)).options(**options)
     return reader.csv(str(raw_dir)).selectExpr("*", "_metadata.file_path AS source_file")
 
 
+def _files_of(entity: Entity) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{entity.name}.csv"}
+
+
+def _read_options(spark: SparkSession, entity: Entity) -> dict[str, str]:
+    """With ``enforceSchema`` off, Spark checks each file's header instead of ignoring it."""
+    lines = {"multiLine": spark.conf.get(LINE_BREAKS_IN_VALUES, "true"), "enforceSchema": "false"}
+    return _DIALECT | _files_of(entity) | lines
+
+
+def _newest_header(spark: SparkSession, raw_dir: Location, entity: Entity) -> StructType | str:
+    """The text columns that the entity's newest file names; its declared fields while there is no file."""
+    files = spark.read.format("binaryFile").options(**_files_of(entity)).load(str(raw_dir))
+    newest = files.where("length > 0").orderBy(F.desc("modificationTime"), F.desc("path")).select("path").first()
+    if newest is None:
+        return entity.text_schema
+    without_globs = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", newest.path)
+    return spark.read.options(**_DIALECT).csv(without_globs).schema or entity.text_schema
+
+
 def read_uploads(spark: SparkSession, landing_dir: Location) -> DataFrame:
     """Every file under a folder as one row of ``file_path`` and ``content``. Meant for small files."""
     files = spark.read.text(str(landing_dir), wholetext=True, recursiveFileLookup=True)

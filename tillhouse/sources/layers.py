@@ -67,3 +67,13 @@ def quarantine_table(spark: SparkSession, quarantine_dir: Location, entity: Enti
 
 def gold_table(spark: SparkSession, gold_dir: Location, name: str) -> Table:
     return Table(spark, f"{gold_dir}/{name}", GOLD_TABLES[name])
+
+
+def store_tables(spark: SparkSession, store: Store) -> dict[tuple[str, str], Table]:
+    """The store's bronze, silver, quarantine and gold tables, by layer and name."""
+    tables = {}
+    for entity in ENTITIES:
+        tables["bronze", entity.name] = bronze_table(spark, store.bronze, entity.name)
+        tables["silver", entity.name] = silver_table(spark, store.silver, entity)
+        tables["quarantine", entity.name] = quarantine_table(spark, store.quarantine, entity)
+    return tables | {("gold", name): gold_table(spark, store.gold, name) for name in GOLD_TABLES}

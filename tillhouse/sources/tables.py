@@ -4,7 +4,7 @@ Spark's overwrite deletes before it writes: a failure loses the table, and a job
 replaces. Its dynamic form also keeps partitions that should have become empty. So every write here
 goes to a folder of its own, and then one small manifest says which folders make up the table::
 
-    orders/commit=3f9c.../order_date=2025-05-01/part-....snappy.parquet
+    orders/commit=v7-3f9c.../order_date=2025-05-01/part-....snappy.parquet
     orders/_manifest/0000000007.json
 
 Nothing is ever deleted. :meth:`Table.superseded` lists what a retention policy may remove.
@@ -34,6 +34,10 @@ class Step(NamedTuple):
     number: int
 
 
+def _commit_prefix(version: int) -> str:
+    return f"{_COMMIT}v{version}-"
+
+
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value
@@ -114,6 +118,10 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}, and no schema to read it as empty")
         return self._scan(folders, "parquet", schema)
 
+    def count(self) -> int:
+        """The number of rows, which Spark takes from the files' footers."""
+        return self.read().count()
+
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition columns of each data file. The files are not opened."""
         listing = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
@@ -150,12 +158,17 @@ class Table:
         self._write(rows, kept, step, arrange, versions)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
-        """The paths that older versions used and the latest ``keep_versions`` do not."""
-        first_kept = max(self.version - keep_versions + 1, 0)
-        old = {folder for version in range(first_kept) for folder in self.folders(version)}
-        for version in range(first_kept, self.version + 1):
-            old.difference_update(self.folders(version))
-        return [f"{self.path}/{folder}" for folder in sorted(old) if self._root.exists(folder)]
+        """The paths that none of the latest ``keep_versions`` uses: replaced files, and those of failed writes."""
+        versions = range(max(self.version - keep_versions + 1, 0), self.version + 1)
+        in_use = {folder for version in {*versions, self.version} for folder in self.folders(version)}
+        # A write that is meant to become the next version may still be under way.
+        under_way = _commit_prefix(self.version + 1)
+        commits = [name for name in self._root.children() if name.startswith(_COMMIT) and not name.startswith(under_way)]
+        found = [*self.folders(0), *(folder for commit in commits for folder in self._folders_of(commit))]
+        return sorted(f"{self.path}/{folder}" for folder in found if folder not in in_use)
+
+    def _folders_of(self, commit: str) -> list[str]:
+        return [f"{commit}/{name}" for name in self._root.children(commit)] if self.partition_by else [commit]
 
     def _scan(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
         if not folders:
@@ -182,13 +195,12 @@ class Table:
         if arrange:
             # Adaptive execution merges small partitions and splits large ones over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        commit = f"{_COMMIT}v{self.version + 1}-{uuid4().hex[:12]}"
+        commit = _commit_prefix(self.version + 1) + uuid4().hex[:12]
         rows.write.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by, compression="snappy")
-        added = [f"{commit}/{name}" for name in self._root.children(commit)] if self.partition_by else [commit]
         self._manifest.commit(
             {
                 "schema": schema.jsonValue(),
-                "folders": kept + added,
+                "folders": kept + self._folders_of(commit),
                 "steps": self._manifest.state.get("steps", {}) | ({step.writer: step.number} if step else {}),
                 "sources": sources,
             }

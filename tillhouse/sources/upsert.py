@@ -54,12 +54,14 @@ def _locate(table: Table, incoming: DataFrame, keys: Sequence[str], changed_at:
 
 
 def differences(table: Table, version: int, *columns: str) -> DataFrame:
-    """The values of ``columns`` that have come or gone since ``version``, from the rewritten partitions alone."""
+    """The values of ``columns`` that have come or gone since ``version``, from the rewritten partitions alone.
+
+    ``gained`` is the number of rows that a value has more than then, negative if it has fewer.
+    """
     rewritten = table.changed_since(version)
     before = table.read(rewritten, version=version).selectExpr(*columns, "-1 AS sign")
     after = table.read(rewritten).selectExpr(*columns, "1 AS sign")
-    balances = before.unionByName(after).groupBy(*columns).agg(F.expr("sum(sign) AS balance"))
-    return balances.where("balance <> 0").drop("balance")
+    return before.unionByName(after).groupBy(*columns).agg(F.expr("sum(sign) AS gained")).where("gained <> 0")
 
 
 def partition_changes(table: Table, version: int, keys: Sequence[str]) -> DataFrame:
