@@ -17,6 +17,7 @@ from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.joins import as_of_join, attach, followed_within
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordered import Groups
+from tillhouse.operators.pruning import near_keys
 from tillhouse.operators.ranks import ranked_values
 from tillhouse.operators.stretches import stretches
 
@@ -67,6 +68,14 @@ def test_attach_matches_null_keys(spread):
     assert rows_of(attach(rows, per_key, ["key"], "left")) == [(None, 2), ("", 3), ("a", 1), ("b", None)]
 
 
+@pytest.mark.parametrize("days", [0, 3, 50])
+def test_near_keys_lose_no_wanted_row(spread, random, days):
+    wanted = [(20 * day + random.randrange(30), random.choice([day] * 99 + [None])) for day in [*range(days)] * 2]
+    rows = spread([(key,) for key in [None, *range(2000)]], "key int")
+    found = {key for (key,) in rows_of(near_keys(rows, spread([*wanted, (None, -1)], "key int, day int"), "key", "day"))}
+    assert {key for key, _ in wanted} <= found <= set(range(30 * days))
+
+
 def test_look_back_sees_the_earlier_rows_of_each_key(spread, random, either_route):
     rows = [(random.choice(KEYS), place, random.choice([None] * 6 + [1, 2, 3])) for place in range(90)]
     expected = []

@@ -17,6 +17,7 @@ from tillhouse.session import tune
 from tillhouse.sources import scratch
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.tables import Table
+from tillhouse.sources.upsert import upsert
 
 ROWS = 60_000
 
@@ -65,6 +66,20 @@ def test_a_large_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
     assert len(table.read([0]).inputFiles()) > 2 * len(table.read([1]).inputFiles())
 
 
+def test_upsert_skips_the_files_whose_keys_are_far_from_the_incoming_ones(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("format_string('id%04d', id) AS key", "1 AS updated_at", "id DIV 1000 AS day")
+    table = Table(spark, tmp_path, ["day"])
+    table.overwrite(rows)
+    # The middle day's values are overwritten for the test, so that only its footer can still be read.
+    for file in tmp_path.glob("*/day=1/*.parquet"):
+        file.write_bytes(b"PAR1" + b"\xff" * 200 + file.read_bytes()[204:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    upsert(table, rows.where("key IN ('id0007', 'id2007')").withColumn("updated_at", F.lit(2)), ["key"])
+    assert rows_of(table.read([0, 2]), "count(*)", "sum(updated_at)") == [(2000, 2002)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read([1]).collect()
+
+
 def test_daily_sales_read_only_the_columns_they_need(spark, plan_of):
     plan = plan_of(daily_sales(stored_facts(Dataset(spark, data_dir("sf0.001")))))
     assert "struct<customer_id:string,state:string>" in plan and "struct<product_id:string,category:string>" in plan

@@ -1,6 +1,6 @@
 """Audits of when and how much the feeds deliver.
 
-Windows here run over one row per day, so the calendar bounds them and not the data.
+Windows and broadcasts here hold one row per day, so the calendar bounds them and not the data.
 """
 
 from __future__ import annotations
@@ -43,15 +43,27 @@ def late_rows(records: DataFrame, stored: DataFrame, entity: Entity) -> DataFram
         .agg(F.expr("max(updated_at) AS newest"))
         .select("valid_key", "batch_date", F.max("newest").over(earlier.partitionBy("valid_key")).alias("known"))
     )
-    unseen = "updated_at < bookmark AND valid_key IS NOT NULL AND (known >= updated_at) IS NOT TRUE"
+    # Only late records keep their key and time, so that all others of a batch are one row before the shuffle.
+    tallies = (
+        stamps.join(F.broadcast(bookmarks), "batch_date")
+        .withColumn("late", F.expr("updated_at < bookmark"))
+        .groupBy(
+            "batch_date",
+            "bookmark",
+            F.expr("if(late, valid_key, NULL) AS valid_key"),
+            F.expr("if(late, updated_at, NULL) AS late_at"),
+        )
+        .agg(F.expr("count(*) AS records"), F.expr("count_if(updated_at IS NULL) AS undated"))
+    )
+    unseen = "valid_key IS NOT NULL AND (known >= late_at) IS NOT TRUE"
     return (
-        attach(attach(stamps, bookmarks, ["batch_date"]), known, ["valid_key", "batch_date"])
+        attach(tallies, known, ["valid_key", "batch_date"], "left")
         .groupBy("batch_date", "bookmark")
         .agg(
-            F.expr("count(*) AS input_rows"),
-            F.expr("count_if(updated_at < bookmark) AS late_rows"),
-            F.expr(f"count_if({unseen}) AS unseen_rows"),
-            F.expr("count_if(updated_at IS NULL) AS undated_rows"),
+            F.expr("sum(records) AS input_rows"),
+            F.expr("sum(if(late_at IS NULL, 0, records)) AS late_rows"),
+            F.expr(f"sum(if({unseen}, records, 0)) AS unseen_rows"),
+            F.expr("sum(undated) AS undated_rows"),
         )
     )
 

@@ -74,7 +74,7 @@ def _compact(spark: SparkSession, options: Namespace) -> Iterable[dict]:
 
 def _publish(spark: SparkSession, options: Namespace) -> Iterable[dict]:
     """Copy the gold tables to the database named in spark.tillhouse.serving.url."""
-    tables = {name: gold_table(spark, _store(options).gold, name).read() for name in GOLD_TABLES}
+    tables = {name: gold_table(spark, _store(options).gold, name).read() for name in options.tables}
     return [publish(spark, tables, serving_database(spark))]
 
 
@@ -145,7 +145,7 @@ def _parser() -> ArgumentParser:
     repairs.add_argument("--repair", nargs=2, action="append", default=[], metavar=("FIELD", "SQL"))
 
     on_store("compact", _compact).add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
-    on_store("publish", _publish)
+    on_store("publish", _publish).add_argument("--tables", nargs="+", choices=GOLD_TABLES, default=list(GOLD_TABLES))
     on_store("reconcile", _reconcile)
     on_store("paths", _paths).add_argument("--keep-versions", type=int, default=2, help="that must stay readable")
 

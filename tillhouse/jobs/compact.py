@@ -37,6 +37,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     are compact already are not read, which makes a second call free.
     """
     needs = file_layout(table).selectExpr(*table.partition_by, "files", f"ceil(bytes / {target_bytes}) AS wanted")
+    # One row per folder, so the calendar bounds what is collected and broadcast.
     layout = needs.collect()
     fragmented = {folder[0] for folder in layout if folder.files > folder.wanted}
     if not fragmented:
@@ -48,7 +49,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         if folder[0] in fragmented:
             plan.append((*folder[:-2], tasks, folder.wanted))
             tasks += folder.wanted
-    slots = literal_frame(table.spark, plan, needs.toDF(*table.partition_by, "_first", "_wanted").schema)
+    slots = F.broadcast(literal_frame(table.spark, plan, needs.toDF(*table.partition_by, "_first", "_wanted").schema))
     rows = table.read(fragmented)
     # A row's place in its file is the same if a task runs again, and spreads even identical rows.
     task = F.expr("int(_first + pmod(xxhash64(_place), _wanted))")

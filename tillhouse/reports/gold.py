@@ -47,20 +47,16 @@ def spending(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """:func:`spending` with the customer's location. Summing first makes the join one to one."""
-    located = look_up(spending(orders), customers, "customer_id", "city", "state")
+def customer_lifetime_value(values: DataFrame, customers: DataFrame) -> DataFrame:
+    """The values of :func:`spending` with the customer's location. Summing first makes the join one to one."""
+    located = look_up(values, customers, "customer_id", "city", "state")
     return located.select("customer_id", "city", "state", "orders", "lifetime_value", "last_order_ts")
 
 
-def dated_payments(transactions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each payment with the ``order_date`` of its order, null if that is unknown."""
-    return look_up(transactions, orders.withColumn("order_date", utc_date("order_ts")), "order_id", "order_date")
-
-
-def payment_metrics(payments: DataFrame) -> DataFrame:
-    """Number and sum of :func:`dated_payments` per order date, method and status, failed ones included."""
-    return payments.groupBy("order_date", "payment_method", "payment_status").agg(
+def payment_metrics(transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Number and sum of payments, failed ones too, per method, status and their order's date; null if unknown."""
+    dated = look_up(transactions, orders.withColumn("order_date", utc_date("order_ts")), "order_id", "order_date")
+    return dated.groupBy("order_date", "payment_method", "payment_status").agg(
         F.expr("count(*) AS transactions"), total("amount", 23).alias("amount")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import cached, quoted, union_all
 from tillhouse.operators.merge import merge
+from tillhouse.operators.pruning import near_keys
 from tillhouse.sources.tables import Step, Table
 
 
@@ -21,9 +22,11 @@ def upsert(
 ) -> None:
     """Add each incoming row, or let it replace the row of its key unless that is greater in ``order``.
 
-    ``incoming`` has one row per key. A row whose partition value changes leaves its old partition,
-    which is dropped if that empties it. Of all other partitions only the key and the first ``order``
-    column are read, and they are not shuffled while the incoming keys are small enough to broadcast.
+    ``incoming`` has one row per key and is read several times, so it is best cached. A row whose partition
+    value changes leaves its old partition, which is dropped if that empties it.
+
+    To find such rows, the other partitions are searched: only their key and first ``order`` column, only the
+    row groups whose keys are near the incoming ones, and without a shuffle while those can be broadcast.
     """
     if table.has_taken(step):
         return
@@ -47,7 +50,7 @@ def _locate(table: Table, incoming: DataFrame, keys: Sequence[str], changed_at:
     stored = table.read().selectExpr(
         *quoted(keys), f"struct(`{changed_at}` AS changed_at, `{table.partition_by[0]}` AS place) AS _stored"
     )
-    matches = stored.join(incoming, list(keys), "left_semi")
+    matches = near_keys(stored, incoming, keys[0], table.partition_by[0]).join(incoming, list(keys), "left_semi")
     return incoming.join(matches, list(keys), "left").where(
         f"_stored.changed_at IS NULL OR `{changed_at}` >= _stored.changed_at"
     )
