@@ -50,7 +50,8 @@ def test_two_nights_through_all_stages(spark, store, tmp_path, command):
     stale = {table["table_name"] for table in command("reconcile", tmp_path) if not table["balanced"]}
     assert stale == {"fact_orders", "daily_sales"}
     sales = next(table for table in command("paths", tmp_path, "--keep-versions", 1) if table["table"] == "daily_sales")
-    assert [rows_of(spark.read.parquet(*sales[kind]), "orders") for kind in ("superseded", "current")] == [[(1,)], [(2,)]]
+    assert rows_of(spark.read.parquet(*sales["superseded"]), "orders") == [(1,)]
+    assert rows_of(spark.read.parquet(*sales["current"]), "orders") == [(2,)]
 
 
 def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):
@@ -67,7 +68,8 @@ def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):
 def test_failed_gate_sets_the_exit_status_and_is_recorded(spark, store, tmp_path, capsys):
     seed(stored(spark, ORDERS, {}, {}), ORDERS, store)
     assert main(["gate", str(tmp_path)]) == 1
-    assert "orders" in capsys.readouterr().err
+    printed = capsys.readouterr()
+    assert "orders" in printed.err and json.loads(printed.out)["row_counts"]["orders_duplicate_rows"] == 1
     assert rows_of(metrics_table(spark, store).read(), "stage", "succeeded") == [("gate", False)]
 
 

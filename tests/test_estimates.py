@@ -9,7 +9,7 @@ from tillhouse.plans import reports
 
 
 def assert_close(pairs):
-    """Nearly all estimates are within 5% or 2 of the truth, all within 15% or 3, and nothing is estimated as nothing."""
+    """Nearly all estimates are within 5% or 2 of the truth, all within 15% or 3, and a true 0 gives 0."""
     assert sum(abs(estimate - truth) <= max(0.05 * truth, 2) for estimate, truth in pairs) >= 0.95 * len(pairs)
     assert all(abs(estimate - truth) <= (truth and max(0.15 * truth, 3)) for estimate, truth in pairs)
 
@@ -36,7 +36,8 @@ def test_active_buyers(spark, shop):
     )
     for period in (1, 7, 30):
         exact = f"""SELECT count(DISTINCT customer_id) FROM order_facts f
-                    WHERE f.state IS NOT DISTINCT FROM r.state AND r.order_date - f.order_date BETWEEN 0 AND {period - 1}"""
+                    WHERE f.state IS NOT DISTINCT FROM r.state
+                      AND r.order_date - f.order_date BETWEEN 0 AND {period - 1}"""
         assert_close(by_sql(estimates, shop, f"SELECT buyers_{period}d, ({exact}) FROM result r"))
 
 

@@ -9,12 +9,13 @@ from uuid import uuid4
 import pytest
 
 from tests.support import records, rows_of, stored, utc
-from tillhouse.entities import CUSTOMERS, ENTITIES, EVENTS, ORDERS, PRODUCTS, TRANSACTIONS
+from tillhouse.entities import ENTITIES
 from tillhouse.jobs.gold import build_gold
 from tillhouse.jobs.publish import Database, publish, serving_database
 from tillhouse.jobs.silver import load, seed
 from tillhouse.operators.frames import literal_frame
 from tillhouse.parallel import for_each_entity
+from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import GOLD_TABLES, gold_table
 
 MAY_1 = date(2025, 5, 1)
@@ -92,6 +93,22 @@ def test_refresh_equals_a_rebuild_and_leaves_other_dates_alone(spark, store, tmp
     assert {gold_table(spark, store.gold, name).version for name in GOLD_TABLES} == {2}
 
 
+def test_refreshes_of_an_odd_shop_add_up_to_a_rebuild(spark, store, tmp_path, odd_shop):
+    data = Dataset(spark, odd_shop)
+
+    def load_feeds(batches):
+        for_each_entity(spark, lambda entity: load(data.typed(entity).where(batches), entity, store, skip_late=False))
+
+    for_each_entity(spark, lambda entity: seed(data.stored(entity), entity, store))
+    build_gold(spark, store.silver, store.gold)
+    for loads in (["day(batch_date) > 7"], ["day(batch_date) < 6", "day(batch_date) IN (6, 7)"]):
+        for batches in loads:
+            load_feeds(batches)
+        build_gold(spark, store.silver, store.gold, changed_dates_only=True)
+    build_gold(spark, store.silver, tmp_path / "rebuilt")
+    assert contents(spark, store.gold) == contents(spark, tmp_path / "rebuilt")
+
+
 @pytest.fixture
 def serving(spark):
     """The embedded database, with two sets of rows to publish under a table name of the test's own."""

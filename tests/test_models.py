@@ -121,7 +121,8 @@ def test_recommendations_are_the_best_of_all_products_not_owned(spark, odd_shop,
                 FROM owned GROUP BY product_id, category),
             scored AS (
                 SELECT customer_id, p.product_id,
-                       count(*) FILTER (o.category IS NOT DISTINCT FROM p.category) * n / shelf + 3 * n / everything AS score
+                       count(*) FILTER (o.category IS NOT DISTINCT FROM p.category) * n / shelf
+                       + 3 * n / everything AS score
                 FROM owned o, popular p GROUP BY customer_id, p.product_id, n, shelf, everything
                 HAVING NOT bool_or(o.product_id = p.product_id))
             SELECT list(score ORDER BY place) FILTER (place IS NOT NULL), list(score ORDER BY score DESC)[:10]
@@ -135,7 +136,9 @@ def test_an_empty_shop_gets_no_recommendations(spark):
 
 
 ORDER_MODELS = {
-    "repeat": lambda orders, _: predict_repeat_purchases(orders, APRIL).select("customer_id", F.round("probability", 6)),
+    "repeat": lambda orders, _: predict_repeat_purchases(orders, APRIL).select(
+        "customer_id", F.round("probability", 6)
+    ),
     "forecast": lambda orders, products: forecast_daily_orders(orders, products, APRIL).select(
         "category", "order_date", F.round("forecast_orders", 6)
     ),

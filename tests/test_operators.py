@@ -72,7 +72,8 @@ def test_attach_matches_null_keys(spread):
 def test_near_keys_lose_no_wanted_row(spread, random, days):
     wanted = [(20 * day + random.randrange(30), random.choice([day] * 99 + [None])) for day in [*range(days)] * 2]
     rows = spread([(key,) for key in [None, *range(2000)]], "key int")
-    found = {key for (key,) in rows_of(near_keys(rows, spread([*wanted, (None, -1)], "key int, day int"), "key", "day"))}
+    near = near_keys(rows, spread([*wanted, (None, -1)], "key int, day int"), "key", "day")
+    found = {key for (key,) in rows_of(near)}
     assert {key for key, _ in wanted} <= found <= set(range(30 * days))
 
 

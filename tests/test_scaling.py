@@ -60,6 +60,13 @@ def test_looking_back_splits_the_hot_key(skewed):
     assert hot.sort_values("value").place.tolist() == list(range(ROWS // 3))
 
 
+@pytest.mark.parametrize(("tasks", "hot"), [(2, [(0,)]), (64, [(0,), (1,)])])
+def test_a_key_is_hot_if_it_would_hold_up_its_task(spark, setting, tasks, hot):
+    setting("spark.sql.shuffle.partitions", tasks)
+    key = "CASE WHEN id < 100000 THEN 0 WHEN id < 130000 THEN 1 WHEN id < 134000 THEN 2 ELSE id END AS key"
+    assert rows_of(Groups.of(spark.range(300_000).selectExpr(key), "key").hot) == hot
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
     table = Table(spark, tmp_path, ["part"])
     table.overwrite(skewed.selectExpr("int(key % 20) AS part", "value"))

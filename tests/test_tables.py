@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import rows_of, utc
-from tillhouse.jobs.compact import compact, file_layout
+from tillhouse.jobs.compact import compact, compact_bronze, file_layout
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import merge
 from tillhouse.sources.bookmarks import Bookmark
@@ -197,6 +197,13 @@ def test_compaction_splits_a_large_partition_near_the_target_size(spark, dated):
     assert rows_of(dated.read(), "id") == rows_of(many, "id")
 
 
+def test_compacting_bronze_reports_its_files_and_contents(spark, tmp_path):
+    table = Table(spark, tmp_path, ["day"])
+    for row in (("{}", "a.csv", MAY_1), ('{"a":1}', "b.csv", MAY_1), ("{}", "a.csv", MAY_2)):
+        table.append(literal_frame(spark, [row], "payload string, source_file string, day date"))
+    assert rows_of(compact_bronze(table)) == [(MAY_1, 2, 9, 2, 2, 1), (MAY_2, 1, 2, 1, 1, 1)]
+
+
 def test_bookmarks_are_kept_per_entity_and_never_go_back(spark, tmp_path):
     Bookmark(spark, tmp_path, "orders").advance(datetime.fromisoformat("2025-05-10T09:00:00.000001-03:00"))
     Bookmark(spark, tmp_path, "products").advance(utc("2025-01-01"))

@@ -7,7 +7,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import rows_of, utc
 from tillhouse.audits.bronze import schema_drift

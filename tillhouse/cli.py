@@ -1,11 +1,13 @@
 """Move a shop's data through the layers of a store, or run a ready-made plan on a dataset.
 
-Each command prints what it did as lines of JSON. The exit status is 1 if the quality gate fails.
+Each command prints what it did as lines of JSON, and logs each stage as it ends. The exit status is 1 if the
+quality gate fails.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
@@ -36,10 +38,13 @@ _MEGABYTE = 1024 * 1024
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         for outcome in options.command(create_session(options.master), options):
             print(json.dumps(outcome, default=str))
     except QualityGateError as error:
+        print(json.dumps({"stage": "gate", "failed": error.report.failed, "row_counts": error.report.row_counts()}))
         print(error, file=sys.stderr)
         return 1
     return 0

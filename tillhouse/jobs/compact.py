@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.joins import attach
 from tillhouse.parallel import for_each_entity
 from tillhouse.sources.layers import Store, bronze_table, quarantine_table
@@ -25,6 +25,24 @@ def compact_store(spark: SparkSession, store: Store, target_bytes: int = TARGET_
     return for_each_entity(spark, compact_entity)
 
 
+def compact_bronze(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a bronze table, and return each folder's files before and after with control totals of its rows."""
+    before = file_layout(table).withColumnRenamed("files", "files_before")
+    compact(table, target_bytes)
+    after = file_layout(table).withColumnRenamed("files", "files_after")
+    return (
+        union_all([table.read(), before, after])
+        .groupBy(*table.partition_by)
+        .agg(
+            F.expr("count(payload) AS records"),
+            F.expr("sum(length(payload)) AS payload_chars"),
+            F.expr("count(DISTINCT source_file) AS source_files"),
+            F.expr("max(files_before) AS files_before"),
+            F.expr("max(files_after) AS files_after"),
+        )
+    )
+
+
 def file_layout(table: Table) -> DataFrame:
     """The number of ``files`` and their ``bytes`` in each folder of a partitioned table."""
     return table.files().groupBy(*table.partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(length) AS bytes"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.sources.scratch import materialize
 
-# The session setting for the number of rows from which a key is spread over several tasks.
+# The session setting for the number of rows from which a key is spread over several tasks. Where it is unset,
+# that is half of what a task would get if all keys were small, and at least the number below.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_LEAST_HOT_KEY_ROWS = 10_000
 
 # This bounds what is broadcast. Any further key has under 1/10,000 of the rows and takes a plain window.
 _MOST_HOT_KEYS = 10_000
@@ -34,10 +35,14 @@ class Groups:
         So ``rows`` may be a cheaper, earlier form of the rows that will be sorted.
         """
         spark = rows.sparkSession
-        threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, 100 / threshold)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        largest = sizes.where(f"`count` >= {threshold * fraction}").orderBy(F.desc("count")).select(*keys)
+        chosen = spark.conf.get(HOT_KEY_ROWS, None)
+        least = int(chosen or _LEAST_HOT_KEY_ROWS)
+        fraction = min(1.0, 100 / least)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+        half_a_task = sizes.select(F.sum("_rows") / 2 / int(spark.conf.get("spark.sql.shuffle.partitions"))).scalar()
+        threshold = F.lit(least) if chosen else F.greatest(F.lit(least), half_a_task)
+        largest = sizes.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).select(*keys)
         hot = largest.take(_MOST_HOT_KEYS)
         return cls(keys, literal_frame(spark, hot, largest.schema) if hot else None)
 

@@ -71,13 +71,16 @@ def retry_outcomes(transactions: DataFrame) -> DataFrame:
 
 
 def double_charges(transactions: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
-    """The captured payments that follow one of the same order and amount ``within`` a short time: the ones to refund."""
+    """The captured payments that follow one of the same order and amount ``within`` a short time."""
     captures = transactions.where("payment_status = 'captured'").select(
         "transaction_id", "order_id", "amount", "transaction_ts"
     )
+    same_charge = Groups.of(captures, "order_id", "amount")
     in_order = ["transaction_ts", "transaction_id"]
-    paired = Groups.of(captures, "order_id", "amount").look_back(captures, in_order, last={"former": F.struct(in_order)})
     apart = F.unix_micros("transaction_ts") - F.unix_micros("former.transaction_ts")
-    return paired.where(apart <= micros(within)).select(
-        *captures.columns, F.expr("former.transaction_id AS repeats_transaction_id"), (apart / 1e6).alias("seconds_apart")
+    return (
+        same_charge.look_back(captures, in_order, last={"former": F.struct(in_order)})
+        .where(apart <= micros(within))
+        .withColumns({"repeats_transaction_id": F.col("former.transaction_id"), "seconds_apart": apart / 1e6})
+        .drop("former")
     )

@@ -26,6 +26,10 @@ _CLUSTER_DEFAULTS = {
 _LOCAL_DEFAULTS = {
     # A report of a few megabytes has a file for every day. One task would write them one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Among a handful of small partitions, a hot one never reaches the sizes that Spark looks for on a cluster.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # On a local disk, listing years of partitions is faster than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

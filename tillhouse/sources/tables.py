@@ -162,8 +162,8 @@ class Table:
         versions = range(max(self.version - keep_versions + 1, 0), self.version + 1)
         in_use = {folder for version in {*versions, self.version} for folder in self.folders(version)}
         # A write that is meant to become the next version may still be under way.
-        under_way = _commit_prefix(self.version + 1)
-        commits = [name for name in self._root.children() if name.startswith(_COMMIT) and not name.startswith(under_way)]
+        pending = _commit_prefix(self.version + 1)
+        commits = [name for name in self._root.children() if name.startswith(_COMMIT) and not name.startswith(pending)]
         found = [*self.folders(0), *(folder for commit in commits for folder in self._folders_of(commit))]
         return sorted(f"{self.path}/{folder}" for folder in found if folder not in in_use)
 
