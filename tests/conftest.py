@@ -22,6 +22,8 @@ def spark() -> SparkSession:
     """Its time zone is far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -137,7 +137,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark, tmp_path):
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset("spark.checkpoint.dir")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(spark)
+        scratch.shared_folder(session)

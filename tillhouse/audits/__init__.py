@@ -1 +1 @@
-"""Audits that explain the state of the feeds and layers. They read and never write."""
+"""Audits that explain the state of the feeds and layers. They change no table."""

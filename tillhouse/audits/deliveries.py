@@ -1,6 +1,6 @@
 """Audits of when and how much the feeds deliver.
 
-Windows and broadcasts here hold one row per day, so the calendar bounds them and not the data.
+Windows here run over one row per day, so the calendar bounds them and not the data.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import attach
 from tillhouse.operators.records import latest
 from tillhouse.operators.rules import passes
+from tillhouse.sources.scratch import materialize
 
 
 def late_rows(records: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -45,7 +46,7 @@ def late_rows(records: DataFrame, stored: DataFrame, entity: Entity) -> DataFram
     )
     # Only late records keep their key and time, so that all others of a batch are one row before the shuffle.
     tallies = (
-        stamps.join(F.broadcast(bookmarks), "batch_date")
+        stamps.join(materialize(bookmarks), "batch_date")
         .withColumn("late", F.expr("updated_at < bookmark"))
         .groupBy(
             "batch_date",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from tillhouse.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "orders", "lifetime_value")
 _CELLS_PER_DEVIATION = 16
+_CELLS_PER_TASK = 50_000
 
 
 def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
@@ -39,12 +42,20 @@ def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 4) ->
         array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in scaled))).alias("features"),
         F.expr("count(*) AS buyers"),
     )
-    learners = [KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.01) for seed in range(starts)]
-    with cached(cells) as grid:
-        models = side_by_side(orders.sparkSession, *(partial(learner.fit, grid) for learner in learners))
-    best = min(models, key=lambda model: model.summary.trainingCost)
     # Sorted, so that the segments are numbered from the most to the least recent buyers.
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    centres = sorted(centre.tolist() for centre in _fit_centres(cells, segments, starts))
     distances = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(scaled, centre)) for centre in centres]
     choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
     return buyers.selectExpr("*", f"array_min(array({choices})).segment AS segment")
+
+
+def _fit_centres(cells: DataFrame, segments: int, starts: int) -> list[np.ndarray]:
+    """The centres of the best of several fits. With no more cells than segments, each cell is one."""
+    with cached(cells.select("features", "buyers")) as grid:
+        size = grid.count()
+        if size <= segments:
+            return [cell.features.toArray() for cell in grid.collect()]
+        in_tasks = grid.coalesce(ceil(size / _CELLS_PER_TASK))
+        learners = [KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.01) for seed in range(starts)]
+        models = side_by_side(cells.sparkSession, *(partial(learner.fit, in_tasks) for learner in learners))
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
