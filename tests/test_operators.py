@@ -19,7 +19,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordered import Groups
 from tillhouse.operators.pruning import near_keys
 from tillhouse.operators.ranks import ranked_values
-from tillhouse.operators.stretches import stretches
+from tillhouse.operators.stretches import stretches, with_stretch
 
 KEYS = ["hot"] * 12 + [None, None, "", *"abcdefghijklmnopqrst"]
 HALF_HOUR = timedelta(minutes=30)
@@ -125,8 +125,18 @@ def test_stretches_end_only_at_longer_pauses(spread, random):
             values = [value for _, _, value in run]
             expected.append((key, number, run[0][1], run[-1][1], len(set(values) - {None}), values.count(1)))
     frame = spread(rows, "key string, time timestamp, value int")
-    cut = stretches(frame, "key", "time", HALF_HOUR, distinct="value", counts={"ones": F.expr("value = 1")})
-    assert rows_of(cut) == in_order(expected)
+    placed = with_stretch(frame, "key", "time", HALF_HOUR, stretches(frame, "key", "time", HALF_HOUR))
+    cut = placed.groupBy("key", "stretch_no", "start_ts", "end_ts")
+    assert rows_of(cut.agg(F.count_distinct("value"), F.expr("count_if(value = 1)"))) == in_order(expected)
+
+
+def test_known_stretches_stand_for_their_rows(spread, random):
+    rows = [(random.choice(KEYS), some_time(random)) for _ in range(150)]
+
+    def cut(some, known=None):
+        return stretches(spread(some, "key string, time timestamp"), "key", "time", HALF_HOUR, known)
+
+    assert rows_of(cut(rows[100:], known=cut(rows[:100]))) == rows_of(cut(rows))
 
 
 def test_ranks_are_exact(spread, random, either_route):

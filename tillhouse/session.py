@@ -15,6 +15,8 @@ _EXECUTION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _CLUSTER_DEFAULTS = {
@@ -30,6 +32,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A local file is cheap to open. At the default of 4 MB, one task gets all large files and the rest the tiny ones.
+    "spark.sql.files.openCostInBytes": "256k",
     # On a local disk, listing years of partitions is faster than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
