@@ -57,7 +57,7 @@ def test_two_nights_through_all_stages(spark, store, tmp_path, command):
 def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):
     elsewhere = ("--bronze", tmp_path / "archive")
     export(store, ORDERS, "store=1", {"quantity": "2.0"})
-    assert command("uploads", tmp_path, store.raw, *elsewhere)[0]["orders"] == 1
+    assert command("uploads", tmp_path, "--landing", store.raw, *elsewhere)[0]["orders"] == 1
     assert command("ingest", tmp_path, *elsewhere)[0]["row_counts"]["orders"] == 1
     assert command("compact", tmp_path, *elsewhere)[0]["orders"] == 1
     assert command("transform", tmp_path, *elsewhere)[0]["row_counts"]["orders_rejected_rows"] == 1
@@ -81,3 +81,17 @@ def test_unknown_stage_is_refused(spark, store):
 def test_plan_saves_its_result(tmp_path, command):
     outcome = command("plan", "quality_gate", data_dir("sf0.001"), tmp_path / "gate")
     assert outcome == [{"plan": "quality_gate", "rows": 10}]
+
+
+def test_plans_read_a_store_and_take_their_dates(spark, store, tmp_path, command):
+    def result(name, *arguments):
+        command("plan", name, tmp_path, tmp_path / "results" / name, *arguments)
+        return spark.read.parquet(f"{tmp_path}/results/{name}")
+
+    export(store, ORDERS, "batch_date=2025-05-03", {}, {}, {"order_id": "o2", "order_ts": "2025-05-02"})
+    run_stages(spark, store, ["ingest", "transform"])
+    may_1 = result("date_range_report", "--first-day", "2025-05-01", "--last-day", "2025-05-01")
+    assert rows_of(may_1, "order_status", "orders", "net_revenue") == [("paid", 1, 10)]
+    assert rows_of(result("duplicate_key_report"), "record_key", "string(first_batch)") == [("o1", "2025-05-03")]
+    assert rows_of(result("bronze_lineage_audit"), "records", "distinct_payloads") == [(3, 2)]
+    assert result("csv_header_check").isEmpty()

@@ -12,7 +12,8 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
-from inspect import getdoc
+from datetime import date
+from inspect import getdoc, signature
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         for outcome in options.command(create_session(options.master), options):
-            print(json.dumps(outcome, default=str))
+            print(json.dumps(outcome, default=str, sort_keys=True))
     except QualityGateError as error:
         print(json.dumps({"stage": "gate", "failed": error.report.failed, "row_counts": error.report.row_counts()}))
         print(error, file=sys.stderr)
@@ -63,8 +64,9 @@ def _run(spark: SparkSession, options: Namespace) -> Iterable[dict]:
 
 
 def _uploads(spark: SparkSession, options: Namespace) -> Iterable[dict]:
-    """Append small CSV files to bronze, each by its own header."""
-    return [ingest_uploads(read_uploads(spark, options.landing_dir), _store(options).bronze, options.source_system)]
+    """Append the small CSV files of the landing folder to bronze, each by its own header."""
+    store = _store(options)
+    return [ingest_uploads(read_uploads(spark, store.landing), store.bronze, options.source_system)]
 
 
 def _release(spark: SparkSession, options: Namespace) -> Iterable[dict]:
@@ -108,10 +110,17 @@ def _paths(spark: SparkSession, options: Namespace) -> Iterable[dict]:
 
 
 def _plan(spark: SparkSession, options: Namespace) -> Iterable[dict]:
-    PLANS[options.name](spark, options.data_dir).write.parquet(options.output_dir)
+    plan = PLANS[options.name]
+    dates = {name: getattr(options, name) for name in _dates_of(plan)}
+    plan(spark, options.data_dir, **dates).write.parquet(options.output_dir)
     return [{"plan": options.name, "rows": spark.read.parquet(options.output_dir).count()}]
 
 
+def _dates_of(plan: Callable) -> dict[str, date]:
+    """A plan's date parameters with their defaults."""
+    return {name: it.default for name, it in signature(plan).parameters.items() if isinstance(it.default, date)}
+
+
 def _summary(function: Callable) -> str:
     return getdoc(function).splitlines()[0].replace("``", "")
 
@@ -141,9 +150,7 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--changed-dates-only", action="store_true", help="refresh gold instead of rebuilding it")
         sub.set_defaults(stages=stages, **vars(RunOptions()))
 
-    uploads = on_store("uploads", _uploads)
-    uploads.add_argument("landing_dir")
-    uploads.add_argument("--source-system", default=DEFAULT_SOURCE_SYSTEM)
+    on_store("uploads", _uploads).add_argument("--source-system", default=DEFAULT_SOURCE_SYSTEM)
 
     repairs = on_store("release", _release)
     repairs.add_argument("entity", choices=_ENTITIES)
@@ -158,11 +165,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '5 minutes'")
 
-    plan = commands.add_parser("plan", help="Run a ready-made plan on a dataset and save its result.")
+    plan = commands.add_parser("plan", help="Run a ready-made report, audit, model or job and save its result.")
     plan.set_defaults(command=_plan)
     names = plan.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in PLANS.items():
         sub = names.add_parser(name, help=_summary(function))
-        sub.add_argument("data_dir", help="the folder with the dataset's Parquet tables")
+        sub.add_argument("data_dir", help="a store, or a folder of Parquet tables")
         sub.add_argument("output_dir", help="a new folder for the result, as Parquet")
+        for parameter, day in _dates_of(function).items():
+            flag = f"--{parameter.replace('_', '-')}"
+            sub.add_argument(flag, type=date.fromisoformat, default=day, metavar="DATE", help=f"by default {day}")
     return parser

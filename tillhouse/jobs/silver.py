@@ -202,12 +202,12 @@ def release(spark: SparkSession, store: Store, entity: Entity, repairs: Mapping[
     needed after a rule was eased. The quarantine keeps its rows as the record of what was sent.
     """
     held = quarantine_table(spark, store.quarantine, entity).read()
-    texts = payload_texts(held.select("entity", "payload", "ingestion_ts", *LINEAGE), entity)
+    texts = payload_texts(held.select("entity", "payload", *ARRIVAL, *LINEAGE), entity)
     repaired = typed(texts.withColumns({name: F.expr(f"string({sql})") for name, sql in repairs.items()}), entity)
-    records = with_tidy_lineage(valid(repaired, entity).select(*entity.fields, "ingestion_ts", *LINEAGE))
+    records = with_tidy_lineage(valid(repaired, entity).select(*entity.fields, *ARRIVAL, *LINEAGE))
     with cached(_as_silver(latest(records, entity), entity, datetime.now(UTC))) as released:
         if count := released.count():
             # A correction that the source has sent since wins over the repair.
             table = silver_table(spark, store.silver, entity)
-            upsert(table, released, [entity.key], order=["updated_at", "ingestion_ts"])
+            upsert(table, released, [entity.key], order=["updated_at", *ARRIVAL])
     return count

@@ -1,6 +1,6 @@
 """Ready-made runs of every job and report, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a folder as :class:`tillhouse.sources.dataset.Dataset` describes it, and is only read. A plan
+``data_dir`` is a store or a folder of tables, see :mod:`tillhouse.sources.dataset`, and is only read. A plan
 that writes does so in a new workspace under the session's checkpoint folder and returns what it reads
 back from there. ``sql`` states the same results in DuckDB's SQL.
 """

@@ -16,7 +16,7 @@ from tillhouse.sources.layers import read_bronze
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five feeds as CSV batches, ingest them, and return bronze: one payload per record."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     export_feeds(data, store)
     ingest(spark, store.raw, store.bronze)
@@ -25,7 +25,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploaded files, each by its own header, and return their payloads from bronze."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     ingest_uploads(data.uploads(), store.bronze, "store_uploads")
     return read_bronze(spark, store.bronze).select("entity", "source_file", "payload")
@@ -33,12 +33,12 @@ def csv_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each uploaded file's header differs from the declared fields."""
-    return header_check(Dataset(spark, data_dir).uploads())
+    return header_check(Dataset.open(spark, data_dir).uploads())
 
 
 def bronze_parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order payload as typed columns with its lineage, malformed ones included."""
-    orders = with_tidy_lineage(with_date(unpack(Dataset(spark, data_dir).bronze(), ORDERS), ORDERS))
+    orders = with_tidy_lineage(with_date(unpack(Dataset.open(spark, data_dir).bronze(), ORDERS), ORDERS))
     return orders.select(
         *ORDERS.fields, "order_date", "malformed", "source_system", "source_file", "ingestion_ts", "batch_id"
     )
@@ -46,9 +46,9 @@ def bronze_parse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each ingest run brought into bronze, and how much of it had been read before."""
-    return audits.lineage_audit(Dataset(spark, data_dir).bronze())
+    return audits.lineage_audit(Dataset.open(spark, data_dir).bronze())
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types that the sources really send, and since when."""
-    return audits.schema_drift(Dataset(spark, data_dir).bronze())
+    return audits.schema_drift(Dataset.open(spark, data_dir).bronze())

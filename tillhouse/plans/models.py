@@ -17,26 +17,26 @@ from tillhouse.sources.dataset import Dataset
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer in one of five segments learned from recency, orders and lifetime value."""
-    return segment_customers(Dataset(spark, data_dir).stored(ORDERS))
+    return segment_customers(Dataset.open(spark, data_dir).stored(ORDERS))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 4, 1)) -> DataFrame:
     """Each past buyer's probability of ordering in the 30 days from ``cut_off``."""
-    return predict_repeat_purchases(Dataset(spark, data_dir).stored(ORDERS), cut_off)
+    return predict_repeat_purchases(Dataset.open(spark, data_dir).stored(ORDERS), cut_off)
 
 
 def payment_failure_model(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 4, 1)) -> DataFrame:
     """The probability of failing for each payment attempt from ``cut_off`` on."""
-    return predict_failures(Dataset(spark, data_dir).stored(TRANSACTIONS), cut_off)
+    return predict_failures(Dataset.open(spark, data_dir).stored(TRANSACTIONS), cut_off)
 
 
 def daily_orders_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2025, 4, 17)) -> DataFrame:
     """Two weeks of forecast and actual daily orders per category."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return forecast_daily_orders(data.stored(ORDERS), data.stored(PRODUCTS), first_day)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 4, 1)) -> DataFrame:
     """Ten products for each buyer before ``cut_off`` that they had not bought by then."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return recommend(data.stored(ORDERS), data.stored(PRODUCTS), cut_off)

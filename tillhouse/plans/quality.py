@@ -39,14 +39,14 @@ PAYMENT_REPAIRS = {
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's measures for two candidate layers, the stored tables and the raw ones. Nothing is raised."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     layers = {"stored": data.stored, "raw": data.raw}
     return union_all(measure(table_of).selectExpr(f"'{layer}' AS layer", "*") for layer, table_of in layers.items())
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected records of all of bronze, and list each with its broken rule and payload."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
 
     def reject(entity: Entity) -> None:
@@ -59,7 +59,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, data_dir: str, second_run_from: date = date(2025, 5, 8)) -> DataFrame:
     """Fill the quarantine from the feeds in two runs, then count all of it per entity and rule."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     is_early = F.col("batch_date") < second_run_from
 
@@ -74,7 +74,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str, second_run_from: date
 
 def quarantine_release(spark: SparkSession, data_dir: str, repairs: Mapping[str, str] = PAYMENT_REPAIRS) -> DataFrame:
     """The payments table after a first load from bronze and the release of what could be repaired."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     load(bronze_records(data.bronze(), TRANSACTIONS), TRANSACTIONS, store)
     released_from = datetime.now(UTC)
@@ -85,7 +85,7 @@ def quarantine_release(spark: SparkSession, data_dir: str, repairs: Mapping[str,
 
 def quality_report_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored report of the accepted and rejected records of each entity and daily batch."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     report = across_entities(lambda entity: feeds.batch_quality(data.typed(entity), entity))
     table = Table(spark, f"{new_store(data).reports}/batches", ["report_date"])
     table.append(report.withColumn("report_date", F.lit(datetime.now(UTC).date())))
@@ -94,54 +94,54 @@ def quality_report_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_rule_check(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = ORDER_WATCH_RULES) -> DataFrame:
     """Each stored order with the user's own rules that it breaks."""
-    return tag(Dataset(spark, data_dir).stored(ORDERS), rules).select("order_id", "accepted", "failed_rules")
+    return tag(Dataset.open(spark, data_dir).stored(ORDERS), rules).select("order_id", "accepted", "failed_rules")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each feed sends more than once, as plain repeats, versions or conflicts."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return across_entities(lambda entity: keys.repeated_keys(data.typed(entity), entity))
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order records daily bookmarked runs would skip as late, and how many of those carry news."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return deliveries.late_rows(data.typed(ORDERS), data.stored(ORDERS), ORDERS)
 
 
 def hidden_good_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last good version of each order whose newest version is rejected."""
-    return feeds.hidden_good_versions(Dataset(spark, data_dir).typed(ORDERS), ORDERS)
+    return feeds.hidden_good_versions(Dataset.open(spark, data_dir).typed(ORDERS), ORDERS)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank, unreadable, padded and distinct values of every field of every feed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return across_entities(lambda entity: feeds.column_profile(data.raw(entity), entity))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that stored rows refer to and that their own table lacks."""
-    return keys.orphans(Dataset(spark, data_dir).all_stored())
+    return keys.orphans(Dataset.open(spark, data_dir).all_stored())
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of states, categories, statuses and the like that split a gold group from its usual one."""
-    return gold.label_variants(Dataset(spark, data_dir).all_stored())
+    return gold.label_variants(Dataset.open(spark, data_dir).all_stored())
 
 
 def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per business day of the stored orders, payments and events."""
-    return deliveries.rows_per_day(Dataset(spark, data_dir).all_stored())
+    return deliveries.rows_per_day(Dataset.open(spark, data_dir).all_stored())
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after a change each feed delivers its records."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return deliveries.arrival_lag(across_entities(data.typed))
 
 
 def batch_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's daily batch against the week before, marking missing, thin and swollen ones."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return deliveries.volume_alerts(across_entities(data.raw))

@@ -21,7 +21,7 @@ def date_range_report(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 1), last_day: date = date(2025, 3, 31)
 ) -> DataFrame:
     """Sales per category and status over a range of days, reading only those partitions of the orders."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     orders = silver_table(spark, new_store(data, ORDERS).silver, ORDERS)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     return sales.category_sales(orders.read(days), data.stored(PRODUCTS))
@@ -29,110 +29,110 @@ def date_range_report(
 
 def avg_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean order value, quantity and discount per day."""
-    return sales.daily_averages(Dataset(spark, data_dir).stored(ORDERS))
+    return sales.daily_averages(Dataset.open(spark, data_dir).stored(ORDERS))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, state and category with subtotals, and exact buyers at each level."""
-    return sales.sales_rollup(stored_facts(Dataset(spark, data_dir)))
+    return sales.sales_rollup(stored_facts(Dataset.open(spark, data_dir)))
 
 
 def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue with seven-day and month-to-date figures."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return sales.rolling_sales(data.stored(ORDERS), data.stored(PRODUCTS))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each month and state."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return sales.top_products(data.stored(ORDERS), data.stored(CUSTOMERS), data.stored(PRODUCTS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that recur in the same checkout, with their lift."""
-    return sales.products_bought_together(Dataset(spark, data_dir).stored(ORDERS))
+    return sales.products_bought_together(Dataset.open(spark, data_dir).stored(ORDERS))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers come back, and what they spend."""
-    return customers.cohort_retention(Dataset(spark, data_dir).stored(ORDERS))
+    return customers.cohort_retention(Dataset.open(spark, data_dir).stored(ORDERS))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's score from 1 to 5 on recency, frequency and spending."""
-    return customers.rfm_scores(Dataset(spark, data_dir).stored(ORDERS))
+    return customers.rfm_scores(Dataset.open(spark, data_dir).stored(ORDERS))
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer from orders, payments, products and browsing."""
-    return customers.customer_overview(**Dataset(spark, data_dir).all_stored())
+    return customers.customer_overview(**Dataset.open(spark, data_dir).all_stored())
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households of accounts that are linked by shared emails or sessions."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return customers.identity_groups(data.stored(CUSTOMERS), data.stored(EVENTS))
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order against the money captured for it, and the payments that have no order."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return payments.reconciliation(data.stored(ORDERS), data.stored(TRANSACTIONS))
 
 
 def payment_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment method, how often the first attempt fails and a retry saves the order."""
-    return payments.retry_outcomes(Dataset(spark, data_dir).stored(TRANSACTIONS))
+    return payments.retry_outcomes(Dataset.open(spark, data_dir).stored(TRANSACTIONS))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured payments that repeat one of the same order and amount within an hour."""
-    return payments.double_charges(Dataset(spark, data_dir).stored(TRANSACTIONS))
+    return payments.double_charges(Dataset.open(spark, data_dir).stored(TRANSACTIONS))
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that pass the funnel's steps in order, per day and device."""
-    return browsing.ordered_funnel(Dataset(spark, data_dir).stored(EVENTS))
+    return browsing.ordered_funnel(Dataset.open(spark, data_dir).stored(EVENTS))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products left in carts, and whether the customer ordered them within three days."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return browsing.abandoned_carts(data.stored(EVENTS), data.stored(PRODUCTS), data.stored(ORDERS))
 
 
 def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's events cut into visits at 30 minutes of inactivity."""
-    return browsing.customer_visits(Dataset(spark, data_dir).stored(EVENTS))
+    return browsing.customer_visits(Dataset.open(spark, data_dir).stored(EVENTS))
 
 
 def order_view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order credited to the customer's last view of the product in the week before."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return browsing.view_attribution(data.stored(ORDERS), data.stored(EVENTS))
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's views and cart additions against its sales."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return browsing.product_conversion(data.stored(PRODUCTS), data.stored(EVENTS), data.stored(ORDERS))
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products ranked by how strongly browsing paths lead to them."""
-    return browsing.browse_rank(Dataset(spark, data_dir).stored(EVENTS))
+    return browsing.browse_rank(Dataset.open(spark, data_dir).stored(EVENTS))
 
 
 def order_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What upserting the order feed changes in the stored orders."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return history.order_changes(data.stored(ORDERS), accepted(data.typed(ORDERS), ORDERS))
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored dimension with every period of each customer's city and state."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     table = Table(spark, f"{new_store(data).gold}/customer_address_history")
     table.overwrite(history.address_history(data.stored(CUSTOMERS), data.typed(CUSTOMERS)), arrange=False)
     return table.read()
@@ -141,28 +141,28 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def relocated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past sales that gold credits to another state once the customer feed is loaded."""
     addresses = customer_address_history(spark, data_dir)
-    return history.relocated_sales(Dataset(spark, data_dir).stored(ORDERS), addresses)
+    return history.relocated_sales(Dataset.open(spark, data_dir).stored(ORDERS), addresses)
 
 
 def order_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming order's price against the catalogue price at the time."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return history.prices_as_of(data.typed(ORDERS), data.stored(PRODUCTS), data.typed(PRODUCTS))
 
 
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders take from one status to the next."""
-    return history.status_durations(Dataset(spark, data_dir).typed(ORDERS))
+    return history.status_durations(Dataset.open(spark, data_dir).typed(ORDERS))
 
 
 def approx_funnel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sessions and customers per day, funnel step and device."""
-    return estimates.funnel_estimates(Dataset(spark, data_dir).stored(EVENTS))
+    return estimates.funnel_estimates(Dataset.open(spark, data_dir).stored(EVENTS))
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly buyers per state, from stored daily sketches."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     sketches = estimates.daily_buyer_sketches(data.stored(ORDERS), data.stored(CUSTOMERS))
     table = Table(spark, f"{new_store(data).gold}/buyer_sketches", ["order_month"])
     table.overwrite(sketches.withColumn("order_month", F.trunc("order_date", "month")))
@@ -171,11 +171,11 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per month and category."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     return estimates.order_value_quantiles(data.stored(ORDERS), data.stored(PRODUCTS))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and sessions that dominate the event feed."""
-    events = Dataset(spark, data_dir).typed(EVENTS)
+    events = Dataset.open(spark, data_dir).typed(EVENTS)
     return estimates.frequent_values(events, ["customer_id", "product_id", "session_id"])

@@ -25,17 +25,17 @@ from tillhouse.sources.upsert import partition_changes, upsert
 
 def normalize_customer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed with its text trimmed and blanks as nulls, and how many fields that changed per row."""
-    return tidy_text(Dataset(spark, data_dir).raw(CUSTOMERS), count_as="changed_fields")
+    return tidy_text(Dataset.open(spark, data_dir).raw(CUSTOMERS), count_as="changed_fields")
 
 
 def dedupe_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of each event, with the number of ``versions`` that the feed sent."""
-    return latest(Dataset(spark, data_dir).typed(EVENTS), EVENTS, count_as="versions")
+    return latest(Dataset.open(spark, data_dir).typed(EVENTS), EVENTS, count_as="versions")
 
 
 def dedupe_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last interaction with each product."""
-    return last_interactions(Dataset(spark, data_dir).stored(EVENTS))
+    return last_interactions(Dataset.open(spark, data_dir).stored(EVENTS))
 
 
 def _first_load(data: Dataset, entity: Entity) -> DataFrame:
@@ -47,27 +47,27 @@ def _first_load(data: Dataset, entity: Entity) -> DataFrame:
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after a first load from bronze."""
-    return _first_load(Dataset(spark, data_dir), CUSTOMERS)
+    return _first_load(Dataset.open(spark, data_dir), CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalogue after a first load from bronze."""
-    return _first_load(Dataset(spark, data_dir), PRODUCTS)
+    return _first_load(Dataset.open(spark, data_dir), PRODUCTS)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after a first load from bronze."""
-    return _first_load(Dataset(spark, data_dir), ORDERS)
+    return _first_load(Dataset.open(spark, data_dir), ORDERS)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments table after a first load from bronze."""
-    return _first_load(Dataset(spark, data_dir), TRANSACTIONS)
+    return _first_load(Dataset.open(spark, data_dir), TRANSACTIONS)
 
 
 def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storefront events table after a first load from bronze."""
-    return _first_load(Dataset(spark, data_dir), EVENTS)
+    return _first_load(Dataset.open(spark, data_dir), EVENTS)
 
 
 def _reports(spark: SparkSession, store: Store) -> DataFrame:
@@ -82,7 +82,7 @@ def _reports(spark: SparkSession, store: Store) -> DataFrame:
 
 def silver_transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transform job on all of bronze, and return each entity's quality report and bookmark."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     import_bronze(data, store)
     transform(spark, store)
@@ -93,7 +93,7 @@ def silver_transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after a run over the order feed that goes on from their bookmark."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data, ORDERS)
     load(data.typed(ORDERS), ORDERS, store)
     return silver_table(spark, store.silver, ORDERS).read().select(*ORDERS.fields, "order_date")
@@ -101,7 +101,7 @@ def silver_incremental_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five feeds into their stored tables, each from its own bookmark, and account for the rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data, *ENTITIES)
 
     def run(entity: Entity) -> DataFrame:
@@ -130,7 +130,7 @@ def silver_restart_after_stop(
 
     Returns, per run, its stored report and the state that it left. The stop shows in none of them.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     states = []
     for run_no, (first_day, next_start) in enumerate(pairwise([None, *run_starts, None]), start=1):
@@ -166,14 +166,14 @@ def silver_restart_after_stop(
 
 def bronze_reprocess_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 5, 9)) -> DataFrame:
     """The payments table rebuilt from what bronze held at the end of ``day``, with the source of each row."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     table = rebuild_as_of(data.bronze(), TRANSACTIONS, day, new_store(data).silver)
     return table.read().select(*TRANSACTIONS.fields, "ingestion_ts", "batch_id", "source_file", "source_system")
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers, replaced by their merge with the whole feed, and the ``origin`` of each row."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     table = silver_table(spark, new_store(data, CUSTOMERS).silver, CUSTOMERS)
     table.overwrite(merge(table.read(), accepted(data.typed(CUSTOMERS), CUSTOMERS), ["customer_id"]), arrange=False)
     return table.read().select(*CUSTOMERS.fields, "origin")
@@ -181,7 +181,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_moved_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the whole order feed into the stored orders, and show per date what came, left and was rewritten."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     table = silver_table(spark, new_store(data, ORDERS).silver, ORDERS)
     before = table.version
     with cached(with_date(accepted(data.typed(ORDERS), ORDERS), ORDERS)) as incoming:
@@ -191,7 +191,7 @@ def upsert_moved_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_new_columns(spark: SparkSession, data_dir: str, widened_on: date = date(2025, 5, 9)) -> DataFrame:
     """The orders table after two runs, of which the second also reads ``sales_channel`` and ``coupon_code``."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.open(spark, data_dir)
     store = new_store(data)
     wide = ORDERS.widened(sales_channel="string", coupon_code="string")
     is_early = F.col("ingestion_date") < widened_on

@@ -74,6 +74,8 @@ def _newest_header(spark: SparkSession, raw_dir: Location, entity: Entity) -> St
 
 def read_uploads(spark: SparkSession, landing_dir: Location) -> DataFrame:
     """Every file under a folder as one row of ``file_path`` and ``content``. Meant for small files."""
+    if not Folder(spark, landing_dir).exists():
+        return literal_frame(spark, [], "file_path string, content string")
     files = spark.read.text(str(landing_dir), wholetext=True, recursiveFileLookup=True)
     return files.selectExpr("_metadata.file_path AS file_path", "value AS content")
 

@@ -1,4 +1,4 @@
-"""A shop's data handed over as one folder of Parquet tables, the input of everything in ``plans``."""
+"""The input of everything in ``plans``: a shop's data as a folder of Parquet tables, or as its store holds it."""
 
 from __future__ import annotations
 
@@ -7,24 +7,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.operators.records import typed
+from tillhouse.operators.records import payload_texts, typed
 from tillhouse.session import tune
-from tillhouse.sources.folders import Location
-from tillhouse.sources.layers import BRONZE_SCHEMA
+from tillhouse.sources.csv_batches import read_uploads
+from tillhouse.sources.folders import Folder, Location
+from tillhouse.sources.layers import BRONZE_SCHEMA, Store, bronze_table, read_bronze, silver_table
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``NAME.parquet`` of a folder, each a file or a folder of files, with declared schemas.
-
-    Every plan begins here, so this is also where a session made elsewhere gets its execution settings.
-    """
+    """The tables ``NAME.parquet`` of a folder, each a file or a folder of files, with declared schemas."""
 
     spark: SparkSession
     data_dir: Location
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
+    @staticmethod
+    def open(spark: SparkSession, data_dir: Location) -> Dataset:
+        """The folder's tables, or its layers if it is a store.
+
+        Every plan begins here, so this is also where a session made elsewhere gets its execution settings.
+        """
+        tune(spark)
+        is_store = Folder(spark, data_dir).exists("bronze")
+        return StoreDataset(spark, data_dir) if is_store else Dataset(spark, data_dir)
 
     def raw(self, entity: Entity) -> DataFrame:
         """``raw_ENTITY``: the records of the daily exports as text, one per change, with ``batch_date``."""
@@ -51,3 +56,24 @@ class Dataset:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+
+
+class StoreDataset(Dataset):
+    """The same tables from the store under a folder: the feeds as bronze has them, and silver as it is now."""
+
+    @property
+    def _store(self) -> Store:
+        return Store.under(self.data_dir)
+
+    def raw(self, entity: Entity) -> DataFrame:
+        texts = payload_texts(bronze_table(self.spark, self._store.bronze, entity.name).read(), entity)
+        return texts.selectExpr(*entity.fields, "coalesce(batch_date, ingestion_date) AS batch_date")
+
+    def stored(self, entity: Entity) -> DataFrame:
+        return silver_table(self.spark, self._store.silver, entity).read().select(*entity.fields)
+
+    def bronze(self) -> DataFrame:
+        return read_bronze(self.spark, self._store.bronze)
+
+    def uploads(self) -> DataFrame:
+        return read_uploads(self.spark, self._store.landing)

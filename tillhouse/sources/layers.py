@@ -16,6 +16,9 @@ BRONZE_SCHEMA = (
     "ingestion_ts timestamp, ingestion_date date, batch_id string"
 )
 
+# ``batch_date`` is the day of the export that a record came in, where its file's path tells it.
+_BRONZE_TABLE_SCHEMA = f"{BRONZE_SCHEMA}, batch_date date"
+
 # The gold tables and their partition columns.
 GOLD_TABLES = {
     "fact_orders": ["order_date"],
@@ -28,9 +31,13 @@ GOLD_TABLES = {
 
 @dataclass(frozen=True)
 class Store:
-    """The folders of one shop's data. They may lie on different file systems."""
+    """The folders of one shop's data. They may lie on different file systems.
+
+    ``raw`` receives the daily exports, and ``landing`` small uploads whose headers differ.
+    """
 
     raw: Location
+    landing: Location
     bronze: Location
     silver: Location
     gold: Location
@@ -46,8 +53,7 @@ class Store:
 
 
 def bronze_table(spark: SparkSession, bronze_dir: Location, entity_name: str) -> Table:
-    """``batch_date`` is the day of the export that a record came in, where its file's path tells it."""
-    return Table(spark, f"{bronze_dir}/{entity_name}", ["ingestion_date"], f"{BRONZE_SCHEMA}, batch_date date")
+    return Table(spark, f"{bronze_dir}/{entity_name}", ["ingestion_date"], _BRONZE_TABLE_SCHEMA)
 
 
 def read_bronze(spark: SparkSession, bronze_dir: Location) -> DataFrame:
@@ -61,7 +67,7 @@ def silver_table(spark: SparkSession, silver_dir: Location, entity: Entity) -> T
 
 
 def quarantine_table(spark: SparkSession, quarantine_dir: Location, entity: Entity) -> Table:
-    schema = f"{entity.schema}, {BRONZE_SCHEMA}, run_no int, rejected_date date, rejection_reason string"
+    schema = f"{entity.schema}, {_BRONZE_TABLE_SCHEMA}, run_no int, rejected_date date, rejection_reason string"
     return Table(spark, f"{quarantine_dir}/{entity.name}", ["rejected_date", "rejection_reason"], schema)
 
 
