@@ -9,6 +9,7 @@ import pytest
 from tests.support import data_dir, export, rows_of, stored
 from tillhouse.cli import main
 from tillhouse.entities import ENTITIES, ORDERS
+from tillhouse.jobs.publish import serving_database
 from tillhouse.jobs.silver import seed
 from tillhouse.jobs.stages import metrics_table, run_stages
 from tillhouse.sources.layers import gold_table
@@ -25,7 +26,7 @@ def command(spark, capsys):
     return run
 
 
-def test_two_nights_through_all_stages(spark, store, tmp_path, command):
+def test_two_nights_through_all_stages(spark, store, tmp_path, command, setting):
     def night():
         stages = command("run", tmp_path, "--new-files-only", "--keep-late", "--changed-dates-only")
         return {stage["stage"]: stage["row_counts"] for stage in stages}
@@ -42,6 +43,9 @@ def test_two_nights_through_all_stages(spark, store, tmp_path, command):
     assert second["gate"]["quarantined_rows"] == 5
     assert rows_of(gold_table(spark, store.gold, "daily_sales").read(), "orders", "net_revenue") == [(2, 40)]
     assert rows_of(metrics_table(spark, store).read(), "count(DISTINCT run_id)", "count_if(seconds > 0)") == [(2, 8)]
+    with pytest.raises(RuntimeError, match="serving.url"):
+        command("publish", tmp_path)
+    setting("spark.tillhouse.serving.url", serving_database(spark, or_embedded=True).url)
     assert command("publish", tmp_path)[0]["fact_orders"] == 2
     assert all(table["balanced"] for table in command("reconcile", tmp_path))
 

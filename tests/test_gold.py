@@ -115,7 +115,7 @@ def serving(spark):
     schema = "day date, state string, revenue decimal(35,2)"
     old, new = [(MAY_1, "old", Decimal(1))], [(None, None, None), (MAY_1, "long " * 9000, Decimal("-12.34"))]
     frames = (literal_frame(spark, rows, schema) for rows in (old, new))
-    return serving_database(spark), f"sales_{uuid4().hex[:8]}", *frames
+    return serving_database(spark, or_embedded=True), f"sales_{uuid4().hex[:8]}", *frames
 
 
 def test_publishing_replaces_the_served_rows(spark, serving):

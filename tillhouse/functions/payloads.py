@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A quote behind a letter or digit always closes a string, and before a colon that string is a member's name.
-_NUMBER_MEMBER = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}])'
+_NUMBER_MEMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}])'
 
 # A Unicode noncharacter, reserved for use inside a program. It marks the numbers that were put in quotes.
 _MARK = "\ufdd0"
@@ -35,7 +35,7 @@ def payload_fields(name: str, fields: Collection[str]) -> Column:
         return f"if(contains({text}, '{_MARK}'), {bare}, {text}) AS `{field}`"
 
     return _from_one_object(
-        f"""regexp_replace(`{name}`, r'{_NUMBER_MEMBER}', '$1"{_MARK}$2"')""",
+        f"""regexp_replace(`{name}`, r'{_NUMBER_MEMBER}', '":"{_MARK}$1"')""",
         f"struct<{', '.join(f'`{field}`: string' for field in [*fields, '_seal'])}>",
         f"struct({', '.join(map(unmarked, fields))})",
         seal=f"xxhash64(`{name}`)",

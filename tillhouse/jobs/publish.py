@@ -63,18 +63,18 @@ class Database:
             connection.close()
 
 
-def serving_database(spark: SparkSession) -> Database:
+def serving_database(spark: SparkSession, *, or_embedded: bool = False) -> Database:
     """The database that the session names in ``spark.tillhouse.serving.url``.
 
-    Other settings under ``spark.tillhouse.serving.``, such as ``user``, become connection properties. A local
-    session without one gets an embedded Derby database, which only its own process can see.
+    Other settings under ``spark.tillhouse.serving.``, such as ``user``, become connection properties. For a
+    rehearsal, ``or_embedded`` gives a local session without one a Derby database that only its own process sees.
     """
     settings = {
         name.removeprefix(_SETTINGS): value for name, value in spark.conf.getAll.items() if name.startswith(_SETTINGS)
     }
     if "url" in settings:
         return Database(settings.pop("url"), settings)
-    if not is_local(spark):
+    if not (or_embedded and is_local(spark)):
         raise RuntimeError(f"set {_SETTINGS}url to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database("jdbc:derby:memory:serving;create=true")

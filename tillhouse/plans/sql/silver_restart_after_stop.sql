@@ -8,20 +8,20 @@ WITH records AS (
 unskipped AS (
     SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY run_no, transaction_id ORDER BY recency) = 1
 ),
-judged AS (
+newest AS (
     SELECT * FROM records r
     WHERE (updated_at < (SELECT max(updated_at) FROM unskipped WHERE broken = [] AND run_no < r.run_no)) IS NOT TRUE
     QUALIFY transaction_id IS NULL OR row_number() OVER (PARTITION BY run_no, transaction_id ORDER BY recency) = 1
 ),
 runs(run_no) AS (VALUES (1), (2), (3)),
 silver AS (
-    SELECT r.run_no, amount, updated_at FROM runs r JOIN judged j ON j.run_no <= r.run_no AND broken = []
+    SELECT r.run_no, amount, updated_at FROM runs r JOIN newest j ON j.run_no <= r.run_no AND broken = []
     QUALIFY row_number() OVER (PARTITION BY r.run_no, transaction_id ORDER BY updated_at DESC, j.run_no DESC) = 1
 )
 SELECT run_no,
-       (SELECT count(*) FROM judged WHERE run_no = r.run_no AND broken = []) AS accepted_rows,
-       (SELECT count(*) FROM judged WHERE run_no = r.run_no AND broken <> []) AS rejected_rows,
-       (SELECT coalesce(sum(len(broken)), 0)::BIGINT FROM judged WHERE run_no = r.run_no) AS quarantine_rows,
+       (SELECT count(*) FROM newest WHERE run_no = r.run_no AND broken = []) AS accepted_rows,
+       (SELECT count(*) FROM newest WHERE run_no = r.run_no AND broken <> []) AS rejected_rows,
+       (SELECT coalesce(sum(len(broken)), 0)::BIGINT FROM newest WHERE run_no = r.run_no) AS quarantine_rows,
        (SELECT count(*) FROM silver WHERE run_no = r.run_no) AS silver_rows,
        (SELECT coalesce(sum(amount), 0) FROM silver WHERE run_no = r.run_no) AS silver_amount,
        (SELECT max(updated_at) FROM silver WHERE run_no = r.run_no) AS bookmark
