@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,10 +71,22 @@ def tune(spark: SparkSession) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def defaults_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has no value for, and take them back after the block."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

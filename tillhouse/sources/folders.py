@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -28,6 +30,11 @@ class Folder:
     def _at(self, name: str = "") -> Any:
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same in every process."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -50,11 +57,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = f".{uuid4().hex}.draft"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
@@ -74,6 +84,16 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def child_for_now(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a block, and remove it afterwards."""
+        made = self.temporary_child(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.cancelDeleteOnExit(self._path_class(made))
+            self._fs.delete(self._path_class(made), True)
+
 
 class Journal:
     """A small JSON document that changes atomically: each state is a new numbered file.

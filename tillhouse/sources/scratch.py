@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import is_local
+from tillhouse.session import defaults_for_now, is_local
 from tillhouse.sources.folders import Folder
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = Lock()
 
+_WHILE_WRITING = {
+    # Once the rows are in shared storage, nothing reads the shuffles that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot key's partition even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -36,7 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and tells the optimizer the true size.
     """
+    return _write_and_reopen(rows, workspace(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A ``materialize`` for the steps of one job, whose files are removed at the end of the block."""
+    with Folder(spark, shared_folder(spark)).child_for_now("steps") as folder:
+        yield lambda rows: _write_and_reopen(rows, f"{folder}/{uuid4().hex}")
+
+
+def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = workspace(spark, "stage")
-    rows.write.mode("append").parquet(path)
+    with defaults_for_now(spark, _WHILE_WRITING):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
