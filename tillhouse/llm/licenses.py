@@ -101,10 +101,10 @@ class Automaton:
 
 
 def _earliest_per_place(arrivals: list[np.ndarray]) -> np.ndarray:
-    """From attempts as rows of start, present place and end of the text: one for each place, in their order."""
+    """From attempts as rows of start, present place and end of the text: one for each place in each text, in order."""
     attempts = np.concatenate(arrivals, axis=1)
     attempts = attempts[:, np.lexsort(attempts[:2])]
-    return attempts[:, first_of_run(attempts[1])]
+    return attempts[:, first_of_run(attempts[1]) | first_of_run(attempts[2])]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = NAMES + NOTICES) -> DataFrame:
