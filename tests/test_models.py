@@ -53,6 +53,22 @@ def test_equal_buyers_share_a_segment(spark):
     assert rows_of(segment_customers(orders), "segment") == [(0,), (0,)]
 
 
+def test_close_buyers_beside_one_large_buyer_get_five_segments(spark):
+    prices = [*(f"{100 + number / 100:.2f}" for number in range(300)), "900000"]
+    buyers = ({"order_id": price, "customer_id": price, "unit_price": price} for price in prices)
+    assert rows_of(segment_customers(stored(spark, ORDERS, *buyers)), "count(DISTINCT segment)") == [(5,)]
+
+
+def test_each_of_many_payment_methods_gets_its_own_probability(spark):
+    attempts = (
+        {"payment_method": f"m{method}", "payment_status": ["failed", "captured"][method % 2], "transaction_ts": day}
+        for method in range(68)
+        for day in ["2025-03-01"] * (30 if method < 32 else 10) + ["2025-04-01"]
+    )
+    scored = predict_failures(stored(spark, TRANSACTIONS, *attempts), APRIL)
+    assert rows_of(scored, "count_if(if(failed, probability > 0.8, probability < 0.2))") == [(68,)]
+
+
 def test_repeat_purchases(spark, shop):
     scored = models.repeat_purchase_model(spark, shop)
     buyers = """SELECT customer_id, count(*) FILTER (order_date < '2025-04-01') AS n,

@@ -6,40 +6,49 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import cached
+from tillhouse.operators.joins import attach
+from tillhouse.sources.scratch import materialize
 
-# This many values of a category get a weight of their own. Rarer and unseen ones share the intercept.
-_WEIGHTED_VALUES = 32
+# A value's rate starts from this many examples at the base rate, so a few real ones move it only a little.
+_PRIOR_EXAMPLES = 10
 
 
 def with_probability(cases: DataFrame, examples: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
     """Learn the boolean ``outcome`` from ``examples`` and add its ``probability`` to ``cases``.
 
     Features should be coarse: equal examples are merged into one weighted row, so the table is scanned
-    once and the solver works on the merged rows. Text features are categories, of which null is one.
+    once and the solver works on the merged rows. Text features are categories, of which null is one. Each of
+    their values, however many there are, stands for its own smoothed rate, and an unseen one for the base rate.
     Without examples of both outcomes, all cases get the smoothed base rate.
     """
     with cached(examples.groupBy(*features, F.expr(f"double({outcome}) AS label")).count()) as merged:
         positive, everyone = merged.selectExpr("ifnull(sum(label * `count`), 0)", "ifnull(sum(`count`), 0)").first()
         if positive in (0, everyone):
             return cases.withColumn("probability", F.lit((positive + 1) / (everyone + 2)))
-        terms = F.array(*(term.cast("double") for feature in features for term in _terms(merged, feature)))
-        # Unstandardized, the penalty is a unit normal prior on each weight, which tames rare categories.
+        categories = [feature for feature in features if dict(merged.dtypes)[feature] == "string"]
+        rates = {name: materialize(_log_odds(merged, name, positive / everyone)) for name in categories}
+
+        def with_terms(rows: DataFrame) -> DataFrame:
+            for name, per_value in rates.items():
+                rows = attach(rows, per_value, [name], "left")
+            terms = (f"ifnull(_odds_{name}, 0D)" if name in rates else f"double({name})" for name in features)
+            return rows.selectExpr("*", f"array({', '.join(terms)}) AS _terms")
+
+        # Unstandardized, the penalty is a unit normal prior on each weight.
         learner = LogisticRegression(weightCol="count", regParam=1 / everyone, standardization=False, tol=1e-4)
-        model = learner.fit(merged.withColumn("features", array_to_vector(terms)))
+        model = learner.fit(with_terms(merged).withColumn("features", array_to_vector("_terms")))
     # Scored as plain arithmetic, which stays in generated code and ships no model to the executors.
     products = [f"{weight}D * _terms[{place}]" for place, weight in enumerate(model.coefficients.toArray())]
     probability = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(products)})))"
-    return cases.withColumn("_terms", terms).selectExpr(*cases.columns, f"{probability} AS probability")
+    return with_terms(cases).selectExpr(*cases.columns, f"{probability} AS probability")
 
 
-def _terms(merged: DataFrame, feature: str) -> list[Column]:
-    """A number as it is, or a category as one indicator for each of its commonest values."""
-    column = F.col(feature)
-    if dict(merged.dtypes)[feature] != "string":
-        return [column]
-    by_frequency = merged.groupBy(feature).agg(F.expr("sum(`count`) AS examples")).orderBy(F.desc("examples"), feature)
-    return [column.eqNullSafe(value) for value, _ in by_frequency.take(_WEIGHTED_VALUES)]
+def _log_odds(merged: DataFrame, category: str, base_rate: float) -> DataFrame:
+    """For each value of a category, by how much its log-odds exceed those of the base rate."""
+    positive = f"(sum(label * `count`) / {base_rate!r}D + {_PRIOR_EXAMPLES})"
+    negative = f"(sum((1 - label) * `count`) / {1 - base_rate!r}D + {_PRIOR_EXAMPLES})"
+    return merged.groupBy(category).agg(F.expr(f"ln({positive} / {negative}) AS _odds_{category}"))

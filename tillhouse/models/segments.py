@@ -18,16 +18,15 @@ from tillhouse.reports.gold import spending
 from tillhouse.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "orders", "lifetime_value")
-_CELLS_PER_DEVIATION = 16
-_CELLS_PER_TASK = 50_000
+_DESCRIPTIONS_PER_TASK = 500_000
 
 
 def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each buyer's recency, orders and lifetime value, and the ``segment`` that k-means puts them in.
 
-    Buyers are described by the standardized logarithms of the three. The centres are fitted to a fine grid
-    in which each cell stands at the mean of its buyers and weighs as many, so iterations cost the same for
-    any number of buyers. The best of ``starts`` fits is kept, and each buyer goes to its nearest centre.
+    Buyers are described by the standardized logarithms of the three. The centres are fitted to the distinct
+    descriptions, each weighing as many as have it. The best of ``starts`` fits is kept, and each buyer goes to its
+    nearest centre.
     """
     buyers = materialize(spending(orders).withColumn("last_day", utc_date("last_order_ts")))
     today = buyers.selectExpr("max(last_day)").first()[0]
@@ -38,24 +37,22 @@ def segment_customers(orders: DataFrame, segments: int = 5, starts: int = 4) ->
     logs = [f"ln(1 + greatest(double({name}), 0))" for name in _MEASURES]
     moments = buyers.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
     scaled = [f"({log} - {mean!r}D) / {deviation or 1.0!r}D" for log, (mean, deviation) in zip(logs, moments)]
-    cells = buyers.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION})") for axis in scaled)).agg(
-        array_to_vector(F.array(*(F.expr(f"avg({axis})") for axis in scaled))).alias("features"),
-        F.expr("count(*) AS buyers"),
-    )
+    counted = buyers.groupBy(*(F.expr(f"{axis} AS {name}") for axis, name in zip(scaled, _MEASURES))).count()
+    descriptions = counted.select(array_to_vector(F.array(*_MEASURES)).alias("features"), "count")
     # Sorted, so that the segments are numbered from the most to the least recent buyers.
-    centres = sorted(centre.tolist() for centre in _fit_centres(cells, segments, starts))
+    centres = sorted(centre.tolist() for centre in _fit_centres(descriptions, segments, starts))
     distances = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(scaled, centre)) for centre in centres]
     choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
     return buyers.selectExpr("*", f"array_min(array({choices})).segment AS segment")
 
 
-def _fit_centres(cells: DataFrame, segments: int, starts: int) -> list[np.ndarray]:
-    """The centres of the best of several fits. With no more cells than segments, each cell is one."""
-    with cached(cells.select("features", "buyers")) as grid:
-        size = grid.count()
+def _fit_centres(descriptions: DataFrame, segments: int, starts: int) -> list[np.ndarray]:
+    """The centres of the best of several fits. With no more descriptions than segments, each is its own."""
+    with cached(descriptions):
+        size = descriptions.count()
         if size <= segments:
-            return [cell.features.toArray() for cell in grid.collect()]
-        in_tasks = grid.coalesce(ceil(size / _CELLS_PER_TASK))
-        learners = [KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.01) for seed in range(starts)]
-        models = side_by_side(cells.sparkSession, *(partial(learner.fit, in_tasks) for learner in learners))
+            return [row.features.toArray() for row in descriptions.collect()]
+        in_tasks = descriptions.coalesce(ceil(size / _DESCRIPTIONS_PER_TASK))
+        learners = [KMeans(k=segments, seed=seed, weightCol="count", initSteps=4, maxIter=50) for seed in range(starts)]
+        models = side_by_side(descriptions.sparkSession, *(partial(learner.fit, in_tasks) for learner in learners))
     return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
