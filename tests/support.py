@@ -12,6 +12,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import Entity
@@ -31,6 +32,8 @@ GOOD_RECORDS = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -68,6 +71,17 @@ def export(store: Store, entity: Entity, folder: str, *changes: dict[str, Any])
     return path
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite the values of Parquet files with made-up bytes, so that only their footers can still be read."""
+    files = list(files)
+    assert files
+    for file in files:
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(b"PAR1".ljust(len(content) - footer, b"\xff") + content[-footer:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Floats decide last, because their last digits may differ."""
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import data_dir, export, rows_of, stored
 from tillhouse.cli import main
-from tillhouse.entities import ENTITIES, ORDERS
+from tillhouse.entities import ENTITIES, EVENTS, ORDERS
 from tillhouse.jobs.publish import serving_database
 from tillhouse.jobs.silver import seed
 from tillhouse.jobs.stages import metrics_table, run_stages
@@ -17,10 +17,10 @@ from tillhouse.sources.layers import gold_table
 
 @pytest.fixture
 def command(spark, capsys):
-    """A function that runs a command, expects success and returns what it printed."""
+    """A function that runs a command, expects its exit status and returns what it printed."""
 
-    def run(*arguments):
-        assert main([str(argument) for argument in arguments]) == 0
+    def run(*arguments, status=0):
+        assert main([str(argument) for argument in arguments]) == status
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     return run
@@ -51,11 +51,11 @@ def test_two_nights_through_all_stages(spark, store, tmp_path, command, setting)
 
     export(store, ORDERS, "batch_date=2025-05-03", {"order_id": "streamed", "order_status": "cancelled"})
     assert command("stream", tmp_path, "silver_orders") == [{"stream": "silver_orders", "input_rows": 5}]
-    stale = {table["table_name"] for table in command("reconcile", tmp_path) if not table["balanced"]}
+    stale = {table["table_name"] for table in command("reconcile", tmp_path, status=1) if not table["balanced"]}
     assert stale == {"fact_orders", "daily_sales"}
     sales = next(table for table in command("paths", tmp_path, "--keep-versions", 1) if table["table"] == "daily_sales")
     assert rows_of(spark.read.parquet(*sales["superseded"]), "orders") == [(1,)]
-    assert rows_of(spark.read.parquet(*sales["current"]), "orders") == [(2,)]
+    assert rows_of(spark.read.parquet(sales["current"]), "orders") == [(2,)]
 
 
 def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):
@@ -69,6 +69,13 @@ def test_single_jobs_with_a_layer_elsewhere(store, tmp_path, command):
     assert command("release", tmp_path, "orders", *repair) == [{"released_rows": 1}]
 
 
+def test_stream_reports_the_rows_of_more_batches_than_spark_remembers(store, tmp_path, command, setting):
+    setting("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for day in (1, 2, 3):
+        export(store, EVENTS, f"batch_date=2025-05-0{day}", {}, {})
+    assert command("stream", tmp_path, "distinct_events", "--files-per-batch", 1)[0]["input_rows"] == 6
+
+
 def test_failed_gate_sets_the_exit_status_and_is_recorded(spark, store, tmp_path, capsys):
     seed(stored(spark, ORDERS, {}, {}), ORDERS, store)
     assert main(["gate", str(tmp_path)]) == 1

@@ -7,18 +7,23 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import records, rows_of, stored, utc
 from tillhouse.entities import ENTITIES
-from tillhouse.jobs.gold import build_gold
+from tillhouse.jobs.gold import GoldJob, build_gold
 from tillhouse.jobs.publish import Database, publish, serving_database
 from tillhouse.jobs.silver import load, seed
 from tillhouse.operators.frames import literal_frame
 from tillhouse.parallel import for_each_entity
+from tillhouse.reports import corrections
+from tillhouse.reports.gold import daily_sales
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import GOLD_TABLES, gold_table
+from tillhouse.sources.tables import Table
 
 MAY_1 = date(2025, 5, 1)
+NAMED = {entity.name: entity for entity in ENTITIES}
 
 
 def contents(spark, gold_dir):
@@ -109,37 +114,92 @@ def test_refreshes_of_an_odd_shop_add_up_to_a_rebuild(spark, store, tmp_path, od
     assert contents(spark, store.gold) == contents(spark, tmp_path / "rebuilt")
 
 
+def test_sales_refresh_recomputes_only_what_changes_touch(spark, store, tmp_path, monkeypatch):
+    orders = [order_on(1), order_on(2), order_on(2, order_id="m", customer_id="mover"), order_on(3)]
+    for entity, rows in {"customers": [{}, {"customer_id": "mover"}], "products": [{}], "orders": orders}.items():
+        seed(stored(spark, NAMED[entity], *rows), NAMED[entity], store)
+    GoldJob(spark, store.silver, store.gold).daily_sales()
+    changes = {
+        "customers": [{"city": "Elsewhere"}, {"customer_id": "mover", "state": "SO"}],
+        "orders": [order_on(3, order_status="shipped")],
+    }
+    for entity, rows in changes.items():
+        load(records(spark, NAMED[entity], *rows), NAMED[entity], store)
+
+    summed = []
+
+    def recording(facts):
+        summed.append(rows_of(facts, "order_id"))
+        return daily_sales(facts)
+
+    monkeypatch.setattr(corrections, "daily_sales", recording)
+    sales = GoldJob(spark, store.silver, store.gold, changed_dates_only=True).daily_sales()
+    assert (summed, sales.changed_since(1)) == ([[("m",)]] * 2, {"2025-05-02"})
+    assert rows_of(sales.read()) == rows_of(GoldJob(spark, store.silver, tmp_path / "rebuilt").daily_sales().read())
+
+
 @pytest.fixture
-def serving(spark):
-    """The embedded database, with two sets of rows to publish under a table name of the test's own."""
+def serving(spark, tmp_path):
+    """The embedded database, a name of the test's own, a table that has been published under it, and other rows."""
     schema = "day date, state string, revenue decimal(35,2)"
     old, new = [(MAY_1, "old", Decimal(1))], [(None, None, None), (MAY_1, "long " * 9000, Decimal("-12.34"))]
-    frames = (literal_frame(spark, rows, schema) for rows in (old, new))
-    return serving_database(spark, or_embedded=True), f"sales_{uuid4().hex[:8]}", *frames
+    database, name = serving_database(spark, or_embedded=True), f"sales_{uuid4().hex[:8]}"
+    table = Table(spark, tmp_path / "sales", ["day"])
+    table.overwrite(literal_frame(spark, old, schema))
+    publish(spark, {name: table}, database)
+    return database, name, table, literal_frame(spark, new, schema)
 
 
-def test_publishing_replaces_the_served_rows(spark, serving):
-    database, name, old, new = serving
-    publish(spark, {name: old}, database)
-    assert publish(spark, {name: new}, database) == {name: 2}
+def test_publishing_replaces_the_served_rows(spark, serving, tmp_path):
+    database, name, _, new = serving
+    afresh = Table(spark, tmp_path / "afresh", ["day"])
+    afresh.overwrite(new)
+    assert publish(spark, {name: afresh}, database) == {name: 2}
     assert rows_of(database.read(spark, name)) == rows_of(new)
 
 
+def test_publishing_again_sends_only_the_changed_dates(spark, serving, monkeypatch):
+    database, name, table, new = serving
+    write, sent = Database.write, []
+    monkeypatch.setattr(Database, "write", lambda self, rows, *to: sent.extend(rows_of(rows)) or write(self, rows, *to))
+    for rows in (new.where("day IS NULL"), new.limit(0)):
+        table.replace([None], rows)
+        for _ in range(2):
+            publish(spark, {name: table}, database)
+        assert (sent, rows_of(database.read(spark, name))) == ([(None, None, None)], rows_of(table.read()))
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_served_once(spark, serving, monkeypatch):
-    database, name, _, new = serving
+    database, name, table, new = serving
     write, retries = Database.write, [new]
 
-    def write_with_a_retry(self, rows, table, mode):
-        write(self, rows.union(retries.pop()) if mode == "append" and retries else rows, table, mode)
+    def write_with_a_retry(self, rows, target, mode):
+        write(self, rows.union(retries.pop()) if mode == "append" and retries else rows, target, mode)
 
     monkeypatch.setattr(Database, "write", write_with_a_retry)
-    publish(spark, {name: new}, database)
+    table.overwrite(new)
+    publish(spark, {name: table}, database)
     assert (retries, rows_of(database.read(spark, name))) == ([], rows_of(new))
 
 
-def test_failed_publishing_changes_no_table(spark, serving):
-    database, name, old, new = serving
-    publish(spark, {name: old, f"{name}_b": old}, database)
+def test_failed_publishing_changes_no_table(spark, serving, tmp_path):
+    database, name, table, new = serving
+    publish(spark, {f"{name}_b": table}, database)
+    old, misfit = rows_of(table.read()), Table(spark, tmp_path / "misfit")
+    table.overwrite(new)
+    misfit.overwrite(new.selectExpr("day AS unknown_there"))
     with pytest.raises(Exception, match="unknown_there"):
-        publish(spark, {name: new, f"{name}_b": new.selectExpr("day AS unknown_there")}, database)
-    assert rows_of(database.read(spark, name)) == rows_of(database.read(spark, f"{name}_b")) == rows_of(old)
+        publish(spark, {name: table, f"{name}_b": misfit}, database)
+    assert rows_of(database.read(spark, name)) == rows_of(database.read(spark, f"{name}_b")) == old
+
+
+def test_decimals_are_narrowed_only_where_they_must_be_and_never_silently(spark, serving, setting, monkeypatch):
+    database, name, *_ = serving
+    setting("spark.sql.ansi.enabled", "false")
+    huge = literal_frame(spark, [(Decimal(10**32),)], "revenue decimal(35,2)")
+    with pytest.raises(Exception, match="does not fit"):
+        database.write(huge, name, "append")
+    types = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *_: types.extend(writer._df.dtypes))
+    Database("jdbc:postgresql://serving.example/shop").write(huge, name, "append")
+    assert types == [("revenue", "decimal(35,2)")]

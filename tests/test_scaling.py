@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, rows_of, spoil
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import HOT_KEY_ROWS, Groups
 from tillhouse.plans.catalog import PLANS
@@ -68,19 +68,16 @@ def test_a_key_is_hot_if_it_would_hold_up_its_task(spark, setting, tasks, hot):
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
-    table = Table(spark, tmp_path, ["part"])
+    table = Table(spark, tmp_path / "table", ["part"])
     table.overwrite(skewed.selectExpr("int(key % 20) AS part", "value"))
     assert len(table.read([0]).inputFiles()) > 2 * len(table.read([1]).inputFiles())
 
 
 def test_upsert_skips_the_files_whose_keys_are_far_from_the_incoming_ones(spark, tmp_path):
     rows = spark.range(3000).selectExpr("format_string('id%04d', id) AS key", "1 AS updated_at", "id DIV 1000 AS day")
-    table = Table(spark, tmp_path, ["day"])
+    table = Table(spark, tmp_path / "table", ["day"])
     table.overwrite(rows)
-    # The middle day's values are overwritten for the test, so that only its footer can still be read.
-    for file in tmp_path.glob("*/day=1/*.parquet"):
-        file.write_bytes(b"PAR1" + b"\xff" * 200 + file.read_bytes()[204:])
-        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    spoil(tmp_path.glob("table/day=1/*.parquet"))
     upsert(table, rows.where("key IN ('id0007', 'id2007')").withColumn("updated_at", F.lit(2)), ["key"])
     assert rows_of(table.read([0, 2]), "count(*)", "sum(updated_at)") == [(2000, 2002)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -6,15 +6,19 @@ from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 
 from tests.support import export, records, rows_of, stored, utc
-from tillhouse.entities import ORDERS, PRODUCTS, TRANSACTIONS
-from tillhouse.jobs.ingest import IngestRun, as_payloads
+from tillhouse.entities import ORDERS, PRODUCTS, TRANSACTIONS, Entity
+from tillhouse.jobs.gate import QualityGateError, check_gate
+from tillhouse.jobs.ingest import IngestRun
 from tillhouse.jobs.silver import load, rebuild_as_of, release, report_table, seed, transform, transform_entity
+from tillhouse.jobs.stages import RunOptions, run_stages
+from tillhouse.operators.rules import required
 from tillhouse.sources.bookmarks import Bookmark
-from tillhouse.sources.csv_batches import read_batches
+from tillhouse.sources.csv_batches import Exports
 from tillhouse.sources.layers import bronze_table, quarantine_table, silver_table
 
 
@@ -25,7 +29,7 @@ def deliver(spark, store):
 
     def land(entity, *changes):
         folder = export(store, entity, f"delivery-{next(numbers)}", *changes).parent
-        IngestRun(store.bronze).land(as_payloads(read_batches(spark, folder, entity)), entity)
+        IngestRun(store.bronze).land(Exports.under(spark, folder).payloads(entity), entity)
 
     return land
 
@@ -139,3 +143,23 @@ def test_release_takes_repaired_records_unless_the_source_corrected_them(spark,
     repairs = {"amount": "replace(amount, ',', '.')", "currency": "upper(currency)"}
     assert release(spark, store, TRANSACTIONS, repairs) == 2
     assert silver(TRANSACTIONS, "transaction_id", "amount") == [("comma", Decimal("12.5")), ("corrected", Decimal(100))]
+
+
+def test_own_entity_with_a_two_column_key_passes_ingest_transform_and_gate(spark, store, silver):
+    fields = {"units": "int", "depot": "int", "sku": "string", "counted_at": "timestamp"}
+    rules = tuple(map(required, ["depot", "sku", "counted_at"]))
+    stock = Entity("stock", fields, rules, keys=("depot", "sku"), changed_at="counted_at")
+    nights = [
+        ["1,1,a,2025-05-01", "2,1,a,2025-05-02", "3,2,a,2025-05-02", "4,1,b,2025-05-01", "5,,a,2025-05-09"],
+        ["6,2,a,2025-05-02", "7,1,b,2025-05-01T23:59:59", "8,3,b,"],
+    ]
+    for night, lines in enumerate(nights):
+        Path(store.raw, str(night)).mkdir(parents=True)
+        Path(store.raw, str(night), "stock.csv").write_text("\n".join([",".join(fields), *lines]))
+        run_stages(spark, store, ["ingest", "transform", "gate"], RunOptions(new_files_only=True, entities=[stock]))
+    assert silver(stock, "depot", "sku", "units") == [(1, "a", 2), (1, "b", 4), (2, "a", 6)]
+    assert check_gate(spark, store.silver, store.quarantine, [stock]).quarantined_rows == 2
+    table = silver_table(spark, store.silver, stock)
+    table.append(table.read().where("depot = 2"))
+    with pytest.raises(QualityGateError, match="stock"):
+        check_gate(spark, store.silver, store.quarantine, [stock])

@@ -14,7 +14,7 @@ from tillhouse.jobs.compact import compact, compact_bronze, file_layout
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.merge import merge
 from tillhouse.sources.bookmarks import Bookmark
-from tillhouse.sources.folders import ConcurrentWriteError
+from tillhouse.sources.folders import ConcurrentWriteError, Folder
 from tillhouse.sources.tables import Step, Table
 from tillhouse.sources.upsert import differences, partition_changes, upsert
 
@@ -84,25 +84,78 @@ def test_files_without_a_commit_are_not_part_of_the_table(table, rows):
 
 def test_reader_keeps_its_version_while_the_table_changes(table, rows):
     table.overwrite(rows(("a", 1, "old", MAY_1)))
-    reading, old_paths = table.read(), table.paths()
+    reader, under_way = reopened(table), table.read()
     table.overwrite(rows(("a", 2, "new", MAY_1)))
-    assert rows_of(reading, "note") == rows_of(table.read(version=1), "note") == [("old",)]
-    assert (table.superseded(keep_versions=2), table.superseded(keep_versions=1)) == ([], old_paths)
+    assert rows_of(reader.read(), "note") == rows_of(table.read(version=1), "note") == [("old",)]
+    assert table.superseded(keep_versions=2) == []
+    assert rows_of(table.spark.read.parquet(*table.superseded(keep_versions=1)), "note") == [("old",)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        under_way.collect()
+
+
+def test_every_version_stays_readable_through_all_kinds_of_writes(table, rows):
+    writes = [
+        lambda: table.append(rows(("a", 1, "x", MAY_1))),
+        lambda: table.append(rows(("b", 1, "x", MAY_1), ("c", 1, "x", MAY_2))),
+        lambda: upsert(table, rows(("c", 2, "y", MAY_3)), ["id"]),
+        lambda: table.append(rows(("d", 1, "x", MAY_2), ("e", 1, "x", MAY_3))),
+        lambda: table.overwrite(rows(("f", 1, "x", MAY_1))),
+    ]
+    states = [write() or rows_of(table.read()) for write in writes]
+    assert [len(state) for state in states] == [1, 3, 3, 5, 1]
+    assert [rows_of(reopened(table).read(version=version)) for version in range(6)] == [[], *states]
 
 
 def test_files_of_a_failed_write_are_superseded_once_another_has_committed(table, rows, outage):
-    with outage(table.path), pytest.raises(OSError, match="outage"):
+    with outage(Path(table.path).parent), pytest.raises(OSError, match="outage"):
         table.append(rows(("a", 1, "lost", MAY_1)))
     assert table.superseded() == []
     table.append(rows(("a", 1, "kept", MAY_1)))
     assert rows_of(table.spark.read.parquet(*table.superseded()), "note") == [("lost",)]
 
 
-def test_other_tools_read_the_current_paths(dated, rows):
+def found_by_other_tools(table):
+    """What Spark and DuckDB find under the table's folder, which must be the same."""
+    by_spark = table.spark.read.parquet(table.path)
+    by_duckdb = duckdb.read_parquet(f"{table.path}/**/*.parquet", hive_partitioning=True)
+    assert (by_spark.columns, rows_of(by_spark)) == (by_duckdb.columns, sorted(by_duckdb.fetchall()))
+    return rows_of(by_spark)
+
+
+def test_other_tools_find_just_the_current_rows_in_the_folder(table, rows, outage):
+    for _ in range(2):
+        table.overwrite(rows(("a", 1, "old", MAY_1), ("b", 1, "old", MAY_2)))
+    upsert(table, rows(("a", 2, "new", MAY_3)), ["id"])
+    table.append(rows(("c", 1, "new", MAY_3)))
+    if table.partition_by:
+        assert compact(table) == 1
+    with outage(Path(table.path).parent), pytest.raises(OSError, match="outage"):
+        table.overwrite(rows(("lost", 1, "x", MAY_1)))
+    assert found_by_other_tools(table) == [("a", 2, "new", MAY_3), ("b", 1, "old", MAY_2), ("c", 1, "new", MAY_3)]
+    assert not Path(table.path, "day=2025-05-01").exists()
+
+
+@pytest.mark.parametrize(("whole", "moves"), [(True, 1), (True, 2), *((False, moves) for moves in range(1, 5))])
+def test_write_that_stops_between_two_moves_is_read_whole_and_then_finished(dated, rows, monkeypatch, whole, moves):
     dated.overwrite(rows(("a", 1, "old", MAY_1), ("b", 1, "old", MAY_2)))
-    upsert(dated, rows(("a", 2, "new", MAY_1)), ["id"])
-    found = duckdb.read_parquet([f"{path}/*.parquet" for path in dated.paths()], hive_partitioning=True)
-    assert sorted(found.select("id, note, day").fetchall()) == [("a", "new", MAY_1), ("b", "old", MAY_2)]
+    new, move, allowed = [("c", 1, "new", MAY_1), ("d", 1, "new", MAY_2)], Folder.move, iter(range(moves))
+    expected = new if whole else [("b", 1, "old", MAY_2), *new]
+
+    def write(table):
+        table.replace([MAY_1, MAY_2] if whole else [MAY_1], rows(*new), Step("writer", 0))
+
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move", move_until_stopped)
+        write(dated)
+    assert rows_of(reopened(dated).read()) == expected
+    assert rows_of(reopened(dated).read(version=1), "id") == [("a",), ("b",)]
+    write(reopened(dated))
+    assert found_by_other_tools(dated) == expected
 
 
 def test_each_step_is_taken_once(table, rows):
@@ -117,6 +170,20 @@ def test_plain_parquet_folder_is_taken_over(table, rows):
     assert rows_of(reopened(table).read()) == [("a", 2, "new", MAY_3), ("b", 1, "old", MAY_2)]
 
 
+def test_adopted_table_keeps_a_column_that_only_a_later_folder_has(dated, rows):
+    rows(("a", 1, "old", MAY_1)).write.parquet(dated.path, partitionBy="day")
+    later = rows(("b", 1, "old", MAY_2), ("c", 1, "old", MAY_2)).selectExpr("*", "'SAVE' AS coupon")
+    later.write.parquet(dated.path, mode="append", partitionBy="day")
+    upsert(dated, rows(("b", 2, "new", MAY_2)), ["id"])
+    assert rows_of(reopened(dated).read(), "id", "coupon") == [("a", None), ("b", None), ("c", "SAVE")]
+
+
+def test_upsert_keeps_a_column_named_origin(table, rows):
+    for time in (1, 2):
+        upsert(table, rows(("a", time, "x", MAY_1)).selectExpr("*", f"'shop {time}' AS origin"), ["id"])
+    assert rows_of(table.read(), "origin") == [("shop 2",)]
+
+
 def test_reading_some_partitions_lists_no_others(dated, rows):
     dated.overwrite(rows(("a", 1, "x", MAY_1), ("b", 1, "x", MAY_2), ("c", 1, "x", None)))
     some = dated.read([MAY_2, None, MAY_3])
@@ -133,7 +200,7 @@ def test_merge_tells_where_each_row_came_from(rows):
     existing = rows(*((key, 5, "old", MAY_1) for key in ("alone", "newer", "older", "tie", "undated")))
     times = {"fresh": 1, "newer": 6, "older": 4, "tie": 5, "undated": None}
     incoming = rows(*((key, time, None, MAY_1) for key, time in times.items()))
-    assert rows_of(merge(existing, incoming, ["id"]), "id", "note", "origin") == [
+    assert rows_of(merge(existing, incoming, ["id"], origin_as="origin"), "id", "note", "origin") == [
         ("alone", "old", "kept"),
         ("fresh", None, "inserted"),
         ("newer", None, "replaced"),
@@ -198,7 +265,7 @@ def test_compaction_splits_a_large_partition_near_the_target_size(spark, dated):
 
 
 def test_compacting_bronze_reports_its_files_and_contents(spark, tmp_path):
-    table = Table(spark, tmp_path, ["day"])
+    table = Table(spark, tmp_path / "bronze", ["day"])
     for row in (("{}", "a.csv", MAY_1), ('{"a":1}', "b.csv", MAY_1), ("{}", "a.csv", MAY_2)):
         table.append(literal_frame(spark, [row], "payload string, source_file string, day date"))
     assert rows_of(compact_bronze(table)) == [(MAY_1, 2, 9, 2, 2, 1), (MAY_2, 1, 2, 1, 1, 1)]

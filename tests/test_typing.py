@@ -99,8 +99,8 @@ def test_payload_keeps_every_character(spark):
     values = [' a,"b" ', "back\\slash/", "line\r\nbreak\t", "\U0001f600 e\u0301 \u2028", "\x01"]
     texts = literal_frame(spark, [(value, "", None) for value in values], "a string, b string, c string")
     expected = [(json.dumps({"a": value}, ensure_ascii=False, separators=(",", ":")),) for value in values]
-    assert rows_of(texts.select(to_payload("abc"))) == sorted(expected)
-    assert set(rows_of(texts.select(to_payload("bc")))) == {("{}",)}
+    assert rows_of(texts.select(to_payload({name: texts[name] for name in "abc"}))) == sorted(expected)
+    assert set(rows_of(texts.select(to_payload({name: texts[name] for name in "bc"})))) == {("{}",)}
 
 
 def test_values_read_the_same_with_and_without_quotes(spark):
@@ -126,6 +126,8 @@ def test_each_member_is_read_from_its_own_text(spark):
         '{"order_id":[1,"x"],"quantity":{"n":1}}': ('[1,"x"]', None, None),
         '{"order_id":{"quantity":1.50},"quantity":4}': ('{"quantity":1.50}', 4, None),
         '{"order_id":"say \\"quantity\\":1.5,","quantity":-0}': ('say "quantity":1.5,', 0, None),
+        '{"order_id":"a\ufdd012","quantity":1}': ("a\ufdd012", 1, None),
+        '{"order_id":[12345678.90,[1e2,"\ufdd01"],{"":-0.0}]}': ('[12345678.90,[1e2,"\ufdd01"],{"":-0.0}]', None, None),
         '{"order_\\u0069d":"a"}': ("a", None, None),
     }
     orders = unpack(bronze_of(spark, "orders", expected), ORDERS)
@@ -150,6 +152,7 @@ MALFORMED = [
     '{"order_id":"a","quantity":01}',
     '{"order_id":"a","unit_price":NaN}',
     '{"order_id":"a","extra":[1,}',
+    '{"order_id":"a",1:2}',
 ]
 
 

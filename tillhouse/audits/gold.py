@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import is_sale, net, total
@@ -81,3 +81,14 @@ def label_variants(silver: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("min_by(value, struct(-row_count, value)) AS usual_value"), F.expr("max(row_count) AS usual_row_count")
     )
     return attach(spellings, usual, label).where("value <> usual_value").drop("folded")
+
+
+def rows_in_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Per ``table_name`` and ``partition_date``, the ``row_count`` of a reader that knows only the table's folder.
+
+    It takes every Parquet file at any depth, and the date from the folder names. No column is read.
+    """
+    day = r"try_cast(regexp_extract(_metadata.file_path, r'_date=([^/]+)/[^/]+\z', 1) AS date) AS partition_date"
+    reader = spark.read.schema("unread int").option("recursiveFileLookup", "true")
+    rows = union_all(reader.parquet(path).selectExpr(f"'{name}' AS table_name", day) for name, path in folders.items())
+    return rows.groupBy("table_name", "partition_date").count().withColumnRenamed("count", "row_count")

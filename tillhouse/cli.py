@@ -1,7 +1,7 @@
 """Move a shop's data through the layers of a store, or run a ready-made plan on a dataset.
 
 Each command prints what it did as lines of JSON, and logs each stage as it ends. The exit status is 1 if the
-quality gate fails.
+quality gate fails, or if gold does not reconcile with silver.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse.audits.gold import control_totals
 from tillhouse.entities import ENTITIES
-from tillhouse.jobs.compact import TARGET_FILE_BYTES, compact_store
+from tillhouse.jobs.compact import TARGET_FILE_BYTES, compact_store, compact_streams
+from tillhouse.jobs.erase import erase_customers
 from tillhouse.jobs.gate import QualityGateError
 from tillhouse.jobs.ingest import DEFAULT_SOURCE_SYSTEM, ingest_uploads
 from tillhouse.jobs.publish import publish, serving_database
@@ -41,14 +42,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
+    balanced = True
     try:
         for outcome in options.command(create_session(options.master), options):
             print(json.dumps(outcome, default=str, sort_keys=True))
+            balanced &= outcome.get("balanced", True)
     except QualityGateError as error:
         print(json.dumps({"stage": "gate", "failed": error.report.failed, "row_counts": error.report.row_counts()}))
         print(error, file=sys.stderr)
         return 1
-    return 0
+    return 0 if balanced else 1
 
 
 def _store(options: Namespace) -> Store:
@@ -75,21 +78,29 @@ def _release(spark: SparkSession, options: Namespace) -> Iterable[dict]:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> Iterable[dict]:
-    """Merge the small files of the bronze and quarantine tables."""
-    return [compact_store(spark, _store(options), options.target_mb * _MEGABYTE)]
+    """Merge the small files of the bronze and quarantine tables, or of those that streams append to."""
+    compact = compact_streams if options.streams else compact_store
+    return [compact(spark, _store(options), options.target_mb * _MEGABYTE)]
+
+
+def _erase(spark: SparkSession, options: Namespace) -> Iterable[dict]:
+    """Erase customers' accounts and browsing, and set aside the old files for you to destroy."""
+    erase_customers(spark, _store(options), spark.read.text(options.ids).toDF("customer_id"), options.disposal_dir)
+    return [{"to_destroy": options.disposal_dir}]
 
 
 def _publish(spark: SparkSession, options: Namespace) -> Iterable[dict]:
     """Copy the gold tables to the database named in spark.tillhouse.serving.url."""
-    tables = {name: gold_table(spark, _store(options).gold, name).read() for name in options.tables}
+    tables = {name: gold_table(spark, _store(options).gold, name) for name in options.tables}
     return [publish(spark, tables, serving_database(spark))]
 
 
 def _stream(spark: SparkSession, options: Namespace) -> Iterable[dict]:
     """Run a streaming job over the CSV batches that it has not taken yet."""
-    query = follow(spark, _store(options), options.job, options.every)
+    batches: list[int] = []
+    query = follow(spark, _store(options), options.job, options.every, options.files_per_batch, batches.append)
     query.awaitTermination()
-    return [{"stream": options.job, "input_rows": sum(batch.numInputRows for batch in query.recentProgress)}]
+    return [{"stream": options.job, "input_rows": sum(batches)}]
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> Iterable[dict]:
@@ -103,10 +114,10 @@ def _reconcile(spark: SparkSession, options: Namespace) -> Iterable[dict]:
 
 
 def _paths(spark: SparkSession, options: Namespace) -> Iterable[dict]:
-    """List each table's current folders, for other tools, and those that retention may remove."""
+    """List each table's folder, and the folders of its old versions that retention may remove."""
     for (layer, name), table in store_tables(spark, _store(options)).items():
         superseded = table.superseded(options.keep_versions)
-        yield {"layer": layer, "table": name, "current": table.paths(), "superseded": superseded}
+        yield {"layer": layer, "table": name, "current": table.path, "superseded": superseded}
 
 
 def _plan(spark: SparkSession, options: Namespace) -> Iterable[dict]:
@@ -156,7 +167,14 @@ def _parser() -> ArgumentParser:
     repairs.add_argument("entity", choices=_ENTITIES)
     repairs.add_argument("--repair", nargs=2, action="append", default=[], metavar=("FIELD", "SQL"))
 
-    on_store("compact", _compact).add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
+    compact = on_store("compact", _compact)
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
+    compact.add_argument("--streams", action="store_true", help="the tables of the streams, which must be stopped")
+
+    erase = on_store("erase", _erase)
+    erase.add_argument("ids", help="a text file, or a folder of them, with a customer id on each line")
+    erase.add_argument("disposal_dir", help="a folder outside the layers for the files that held the erased rows")
+
     on_store("publish", _publish).add_argument("--tables", nargs="+", choices=GOLD_TABLES, default=list(GOLD_TABLES))
     on_store("reconcile", _reconcile)
     on_store("paths", _paths).add_argument("--keep-versions", type=int, default=2, help="that must stay readable")
@@ -164,6 +182,7 @@ def _parser() -> ArgumentParser:
     stream = on_store("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, metavar="N", help="by default, all that have arrived")
 
     plan = commands.add_parser("plan", help="Run a ready-made report, audit, model or job and save its result.")
     plan.set_defaults(command=_plan)

@@ -12,7 +12,10 @@ MONEY = "decimal(12,2)"
 
 @dataclass(frozen=True)
 class Entity:
-    """A kind of record. ``fields`` maps names to SQL types in declared order; the first is the key.
+    """A kind of record. ``fields`` maps names to SQL types in declared order.
+
+    ``keys`` are the fields that together identify a record, by default the first. Of its versions, that with the
+    greatest timestamp ``changed_at`` is the latest.
 
     Entities that describe something happening name its time in ``event_time``. Their tables are
     partitioned by ``date_column``, the UTC date of that time.
@@ -23,15 +26,24 @@ class Entity:
     rules: tuple[Rule, ...] = ()
     event_time: str | None = None
     date_column: str | None = None
+    keys: tuple[str, ...] = ()
+    changed_at: str = "updated_at"
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "keys", tuple(self.keys) or tuple(self.fields)[:1])
+        if unknown := set(self.keys) - set(self.fields):
+            raise ValueError(f"{self.name} has no field {', '.join(sorted(unknown))} for its key")
 
     @property
     def key(self) -> str:
-        return next(iter(self.fields))
+        """The key of an entity that has a single one."""
+        [key] = self.keys
+        return key
 
     @property
     def attributes(self) -> list[str]:
-        """The fields that describe a version: all but the key and ``updated_at``."""
-        return [name for name in self.fields if name not in (self.key, "updated_at")]
+        """The fields that describe a version: all but the keys and the time of change."""
+        return [name for name in self.fields if name not in (*self.keys, self.changed_at)]
 
     @property
     def partition_by(self) -> list[str]:

@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# A quote behind a letter or digit always closes a string, and before a colon that string is a member's name.
-_NUMBER_MEMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*+[,}])'
+# All up to the next number that is a value, with strings passed over whole, and then that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
-# A Unicode noncharacter, reserved for use inside a program. It marks the numbers that were put in quotes.
-_MARK = "\ufdd0"
+# A Unicode noncharacter, which is rare enough in text to make a cheap first test for a mark.
+_FENCE = "\ufdd0"
 
 
-def to_payload(names: Collection[str]) -> Column:
-    """The text columns as one JSON object. Null and empty values are left out; the rest is unchanged."""
-    members = ", ".join("nullif(`{0}`, '') AS `{0}`".format(name.replace("`", "``")) for name in names)
-    return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"})
+def to_payload(members: Mapping[str, Column]) -> Column:
+    """Text columns as one JSON object. Null and empty values are left out; the rest is unchanged."""
+    filled = (F.nullif(text, F.lit("")).alias(name) for name, text in members.items())
+    return F.to_json(F.struct(*filled), {"ignoreNullFields": "true"})
 
 
 def payload_fields(name: str, fields: Collection[str]) -> Column:
     """A struct of the named members as text, or null for a malformed payload.
 
     Numbers pass the parser in quotes. It would otherwise take them through a double, and a price of
-    ``12345678.90`` would come out as ``1.23456789E7``.
+    ``12345678.90`` would come out as ``1.23456789E7``. They are marked with the hash of the payload, which none
+    of its strings can hold, so taking the quotes off again changes no string.
     """
 
+    def mark(seal: str) -> str:
+        return f"'{_FENCE}' || {seal} || '{_FENCE}'"
+
     def unmarked(field: str) -> str:
-        text = f"parsed[0].`{field}`"
-        bare = f"""regexp_replace({text}, '"?{_MARK}([-+.eE0-9]+)"?', '$1')"""
-        return f"if(contains({text}, '{_MARK}'), {bare}, {text}) AS `{field}`"
+        text, found = f"parsed[0].`{field}`", mark("parsed[1]._seal")
+        bare = f"""replace(replace(replace({text}, '"' || {found}), {found} || '"'), {found})"""
+        return f"if(contains({text}, '{_FENCE}'), {bare}, {text}) AS `{field}`"
 
+    seal = f"xxhash64(`{name}`)"
     return _from_one_object(
-        f"""regexp_replace(`{name}`, r'{_NUMBER_MEMBER}', '":"{_MARK}$1"')""",
+        f"""regexp_replace(`{name}`, r'{_NEXT_NUMBER}', concat_ws({mark(seal)}, '$1"', '$2', '"'))""",
         f"struct<{', '.join(f'`{field}`: string' for field in [*fields, '_seal'])}>",
         f"struct({', '.join(map(unmarked, fields))})",
-        seal=f"xxhash64(`{name}`)",
+        seal,
     )
 
 

@@ -10,7 +10,9 @@ from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.operators.joins import attach
 from tillhouse.parallel import for_each_entity
 from tillhouse.sources.layers import Store, bronze_table, quarantine_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.follow import streams_of
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -25,9 +27,15 @@ def compact_store(spark: SparkSession, store: Store, target_bytes: int = TARGET_
     return for_each_entity(spark, compact_entity)
 
 
+def compact_streams(spark: SparkSession, store: Store, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
+    """Compact the tables that streams append to, while those are stopped. Returns the partitions per stream."""
+    tables = {name: setup.job.appended(spark) for name, setup in streams_of(store).items()}
+    return {name: sum(compact(table, target_bytes) for table in own) for name, own in tables.items() if own}
+
+
 def compact_bronze(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a bronze table, and return each folder's files before and after with control totals of its rows."""
-    before = file_layout(table).withColumnRenamed("files", "files_before")
+    before = materialize(file_layout(table).withColumnRenamed("files", "files_before"))
     compact(table, target_bytes)
     after = file_layout(table).withColumnRenamed("files", "files_after")
     return (
@@ -54,7 +62,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     The table changes in one commit at the end, so a failure leaves the old files in use. Partitions that
     are compact already are not read, which makes a second call free.
     """
-    needs = file_layout(table).selectExpr(*table.partition_by, "files", f"ceil(bytes / {target_bytes}) AS wanted")
+    sizes = file_layout(table.settled())
+    needs = sizes.selectExpr(*table.partition_by, "files", f"ceil(bytes / {target_bytes}) AS wanted")
     # One row per folder, so the calendar bounds what is collected and broadcast.
     layout = needs.collect()
     fragmented = {folder[0] for folder in layout if folder.files > folder.wanted}

@@ -9,17 +9,23 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillhouse.operators.frames import literal_frame
 from tillhouse.parallel import side_by_side
 from tillhouse.session import is_local
+from tillhouse.sources.tables import Table
 
 _SETTINGS = "spark.tillhouse.serving."
 _LOAD_ATTEMPTS = 4
 
 # Derby and Db2 have no wider decimals, and Spark would make a wider one fit by dropping its cents.
-_MOST_DIGITS = 31
+_MOST_DIGITS = {"derby": 31, "db2": 31}
+
+# The database's own record of the version that it serves of each table.
+_LEDGER = "published_versions"
 
 
 @dataclass(frozen=True)
@@ -38,10 +44,11 @@ class Database:
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
+        most = _MOST_DIGITS.get(self.url.split(":")[1], 38)
         narrowed = {
-            column.name: rows[column.name].cast(DecimalType(_MOST_DIGITS, column.dataType.scale))
+            column.name: _narrowed(rows[column.name], DecimalType(most, column.dataType.scale))
             for column in rows.schema
-            if isinstance(column.dataType, DecimalType) and column.dataType.precision > _MOST_DIGITS
+            if isinstance(column.dataType, DecimalType) and column.dataType.precision > most
         }
         writer = rows.withColumns(narrowed).write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, mode, dict(self.properties))
@@ -80,36 +87,70 @@ def serving_database(spark: SparkSession, *, or_embedded: bool = False) -> Datab
     return Database("jdbc:derby:memory:serving;create=true")
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], database: Database) -> dict[str, int]:
-    """Replace the content of the database's tables of these names, and return the rows now in each.
+def publish(spark: SparkSession, tables: Mapping[str, Table], database: Database) -> dict[str, int]:
+    """Bring the database's tables of these names in line with the given ones, and return the rows now in each.
 
-    Executors load staging tables in parallel. One transaction then swaps the content of all tables, so
-    readers never see half a load, and grants and indexes stay.
+    Only the dates that changed since the last publication are sent. Executors load them into staging tables in
+    parallel. One transaction then changes all tables and records their versions, so readers never see half a
+    load, and grants and indexes stay.
     """
-    staging = {}
+    database.write(literal_frame(spark, [], "table_name string, version int, write_id string"), _LEDGER, "ignore")
+    served = {name: (version, write_id) for name, version, write_id in database.read(spark, _LEDGER).collect()}
+    versions = {name: (table.version, table.write_id(table.version)) for name, table in tables.items()}
+    due = {
+        name: _changed_dates(table, *served.get(name, (0, None)))
+        for name, table in tables.items()
+        if served.get(name) != versions[name]
+    }
+    changes, staging = {name: tables[name].read(dates) for name, dates in due.items()}, {}
     try:
-        for name, rows in tables.items():
+        for name, rows in changes.items():
             draft = f"{name}_{uuid4().hex[:12]}"
             database.write(rows.limit(0), name, "ignore")
             database.write(rows.limit(0), draft, "error")
             staging[name] = draft
-        loads = (partial(_load, database, rows, staging[name]) for name, rows in tables.items())
-        row_counts = dict(zip(tables, side_by_side(spark, *loads)))
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
+        loads = (partial(_load, database, rows, staging[name]) for name, rows in changes.items())
+        sent = dict(zip(changes, side_by_side(spark, *loads)))
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
         with database.transaction(spark) as statement:
-            for name, rows in tables.items():
-                columns = ", ".join(dialect.quoteIdentifier(column) for column in rows.columns)
-                statement.execute(f"DELETE FROM {name}")
+            for name, rows in changes.items():
+                scope = "1 = 1" if due[name] is None else _among(quote(tables[name].partition_by[0]), due[name])
+                statement.execute(f"DELETE FROM {name} WHERE {scope}")
+                columns = ", ".join(map(quote, rows.columns))
                 copy = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging[name]}"
-                if statement.executeLargeUpdate(copy) != row_counts[name]:
+                if statement.executeLargeUpdate(copy) != sent[name]:
                     raise RuntimeError(f"{staging[name]} changed after it was loaded")
-        return row_counts
+            statement.execute(f"DELETE FROM {_LEDGER}")
+            for name, (version, write_id) in (served | versions).items():
+                statement.execute(f"INSERT INTO {_LEDGER} VALUES ('{name}', {version}, '{write_id or ''}')")
+        return {name: table.count() for name, table in tables.items()}
     finally:
         with database.transaction(spark) as statement:
             for draft in staging.values():
                 statement.execute(f"DROP TABLE {draft}")
 
 
+def _changed_dates(table: Table, version: int, write_id: str | None) -> set[str | None] | None:
+    """The dates that differ from the served version; None for all rows, where there is no telling."""
+    if write_id and write_id == table.write_id(version) and table.partition_by:
+        if dict(table.read([]).dtypes)[table.partition_by[0]] == "date":
+            return table.changed_since(version)
+    return None
+
+
+def _among(column: str, dates: set[str | None]) -> str:
+    """A condition in JDBC's portable form of dates, with lists no longer than every database takes."""
+    days = sorted(f"{{d '{day}'}}" for day in dates if day)
+    lists = [f"{column} IN ({', '.join(days[start : start + 1000])})" for start in range(0, len(days), 1000)]
+    return " OR ".join([f"{column} IS NULL" if None in dates else "1 = 0", *lists])
+
+
+def _narrowed(amount: Column, narrow: DecimalType) -> Column:
+    """An amount that does not fit fails the job, also in a session whose casts would make it null."""
+    overflow = F.raise_error(F.format_string(f"%s does not fit the database's {narrow.simpleString()}", amount))
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(narrow), overflow))
+
+
 def _load(database: Database, rows: DataFrame, table: str) -> int:
     """Fill an empty staging table with exactly these rows, and return their number.
 

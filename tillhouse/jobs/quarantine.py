@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,15 @@ def append_rejections(records: DataFrame, entity: Entity, quarantine_dir: Locati
     quarantine_table(records.sparkSession, quarantine_dir, entity).append(rows, step)
 
 
-def read_quarantine(spark: SparkSession, quarantine_dir: Location) -> DataFrame:
-    """The quarantined rows of all entities, each with its key as ``record_key``."""
+def read_quarantine(spark: SparkSession, quarantine_dir: Location, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The quarantined rows of all entities, each with its key as the text ``record_key``; as JSON if it has parts."""
 
     def read(entity: Entity) -> DataFrame:
         rows = quarantine_table(spark, quarantine_dir, entity).read()
-        return rows.selectExpr(f"'{entity.name}' AS entity", f"{entity.key} AS record_key", "* EXCEPT (entity)")
+        key = f"to_json(struct({', '.join(entity.keys)}))" if entity.keys[1:] else f"string({entity.key})"
+        return rows.selectExpr(f"'{entity.name}' AS entity", f"{key} AS record_key", "* EXCEPT (entity)")
 
-    return union_all(for_each_entity(spark, read).values())
+    return union_all(for_each_entity(spark, read, entities).values())
 
 
 def summarize_quarantine(spark: SparkSession, quarantine_dir: Location) -> DataFrame:

@@ -7,14 +7,14 @@ therefore simply be started again: it gets the same number, and what was written
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.times import from_micros
 from tillhouse.jobs.quarantine import append_rejections
 from tillhouse.operators.frames import cached, literal_frame
@@ -67,13 +67,15 @@ def report_table(spark: SparkSession, report_dir: Location, entity: Entity) -> T
     return Table(spark, f"{report_dir}/{entity.name}", ["report_date"], _REPORT_SCHEMA)
 
 
-def transform(spark: SparkSession, store: Store, *, skip_late: bool = True) -> dict[str, QualityReport]:
+def transform(
+    spark: SparkSession, store: Store, entities: Sequence[Entity] = ENTITIES, *, skip_late: bool = True
+) -> dict[str, QualityReport]:
     """Take what is new in bronze into silver, for all entities at once. A missing entity is empty.
 
     With ``skip_late``, records that changed before the entity's bookmark are counted and left out.
     Without it they are merged like any other; they still never replace a newer row.
     """
-    return for_each_entity(spark, lambda entity: transform_entity(spark, store, entity, skip_late=skip_late))
+    return for_each_entity(spark, lambda entity: transform_entity(spark, store, entity, skip_late=skip_late), entities)
 
 
 def transform_entity(spark: SparkSession, store: Store, entity: Entity, *, skip_late: bool = True) -> QualityReport:
@@ -132,9 +134,11 @@ def write_outputs(
     spark = records.sparkSession
     step = bookmark.current_run()
     now = datetime.now(UTC)
-    is_late = (F.col("updated_at") < F.lit(bookmark.updated_at if skip_late else None)).eqNullSafe(True)
+    is_late = (F.col(entity.changed_at) < F.lit(bookmark.updated_at if skip_late else None)).eqNullSafe(True)
     # Late records are only counted. Under one key, all of a task's are a single row before the shuffle.
-    marked = records.withColumns({"late": is_late, entity.key: F.when(is_late, "").otherwise(F.col(entity.key))})
+    text_keys = [key for key in entity.keys if entity.fields[key] == "string"]
+    merged_keys = {key: F.when(is_late, "").otherwise(F.col(key)) for key in text_keys}
+    marked = records.withColumns({"late": is_late} | merged_keys)
 
     with cached(latest(marked, entity, within=["late"], count_as="versions")) as current:
         report = _account(current, entity, step.number)
@@ -145,7 +149,7 @@ def write_outputs(
 
         writes = [lambda: report_table(spark, store.reports, entity).append(report_row, step, arrange=False)]
         if report.accepted_rows or not table.folders():
-            writes.append(lambda: upsert(table, good, [entity.key], step))
+            writes.append(lambda: upsert(table, good, entity.keys, step, [entity.changed_at]))
         if report.rejected_rows:
             numbered = with_original(taken).withColumn("run_no", F.lit(step.number))
             writes.append(lambda: append_rejections(numbered, entity, store.quarantine, step))
@@ -163,7 +167,7 @@ def _account(current: DataFrame, entity: Entity, run_no: int) -> QualityReport:
             "count_if(hits = 0) AS accepted_rows",
             "count_if(hits > 0) AS rejected_rows",
             "coalesce(sum(hits), 0) AS rule_hits",
-            "unix_micros(max(updated_at) FILTER (WHERE hits = 0)) AS newest_accepted",
+            f"unix_micros(max({entity.changed_at}) FILTER (WHERE hits = 0)) AS newest_accepted",
         )
         .first()
     )
@@ -181,7 +185,7 @@ def seed(rows: DataFrame, entity: Entity, store: Store) -> Table:
     _, newest = side_by_side(
         spark,
         lambda: table.overwrite(with_date(rows, entity)),
-        lambda: rows.selectExpr("unix_micros(max(updated_at))").first()[0],
+        lambda: rows.selectExpr(f"unix_micros(max({entity.changed_at}))").first()[0],
     )
     Bookmark(spark, store.bookmarks, entity.name).advance(from_micros(newest))
     return table
@@ -209,5 +213,5 @@ def release(spark: SparkSession, store: Store, entity: Entity, repairs: Mapping[
         if count := released.count():
             # A correction that the source has sent since wins over the repair.
             table = silver_table(spark, store.silver, entity)
-            upsert(table, released, [entity.key], order=["updated_at", *ARRIVAL])
+            upsert(table, released, entity.keys, order=[entity.changed_at, *ARRIVAL])
     return count

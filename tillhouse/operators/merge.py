@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import quoted, union_all
 
@@ -16,11 +17,12 @@ def merge(
     order: Sequence[str] = ("updated_at",),
     *,
     insert: bool = True,
+    origin_as: str | None = None,
 ) -> DataFrame:
     """Per key, the incoming row, whole, unless the existing one is greater in ``order``, null lowest.
 
     Each side has one row per key. Columns are matched by name and none is lost; a side that lacks one has
-    null there. The added column ``origin`` says whether the row was ``inserted``, ``replaced`` or ``kept``.
+    null there. ``origin_as`` names an added column: whether the row was ``inserted``, ``replaced`` or ``kept``.
 
     Without ``insert``, new keys are left out. Few incoming rows can then be broadcast, and the existing
     ones are neither shuffled nor sorted.
@@ -40,5 +42,5 @@ def merge(
         .join(packed(incoming, "new"), list(keys), "full" if insert else "left")
         .selectExpr("old", "new", origin)
         .selectExpr("if(origin = 'kept', old, new) AS winner", "origin")
-        .selectExpr("winner.*", "origin")
+        .select("winner.*", *([F.col("origin").alias(origin_as)] if origin_as else []))
     )

@@ -7,11 +7,12 @@ from math import ceil
 from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # More ranges are joined with their neighbours, which lets more rows through and never fewer.
 _MOST_RANGES = 16
+_MOST_LISTED_KEYS = 10_000
 
 
 def near_keys(rows: DataFrame, wanted: DataFrame, key: str, day: str) -> DataFrame:
@@ -21,7 +22,17 @@ def near_keys(rows: DataFrame, wanted: DataFrame, key: str, day: str) -> DataFra
     Parquet scan, which skips every row group outside them by its statistics. With random ids it skips nothing.
     """
     spans = wanted.dropna(subset=[key]).groupBy(day).agg(F.min(key), F.max(key)).drop(day).collect()
-    return rows.where(reduce(or_, (F.col(key).between(*span) for span in _covering(spans)), F.lit(False)))
+    return rows.where(_within(key, spans))
+
+
+def among_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like :func:`near_keys`, for a few keys in files that are sorted by them. For very many, it is all rows."""
+    keys = wanted.select(key).dropna().distinct().take(_MOST_LISTED_KEYS + 1)
+    return rows if len(keys) > _MOST_LISTED_KEYS else rows.where(_within(key, [(value, value) for [value] in keys]))
+
+
+def _within(key: str, spans: list[tuple[Any, Any]]) -> Column:
+    return reduce(or_, (F.col(key).between(*span) for span in _covering(spans)), F.lit(False))
 
 
 def _covering(spans: list[tuple[Any, Any]]) -> list[tuple[Any, Any]]:

@@ -66,7 +66,7 @@ def with_date(records: DataFrame, entity: Entity) -> DataFrame:
 
 def version_order(records: DataFrame, entity: Entity) -> list[str]:
     """The columns that rank a key's versions: time of change, then arrival, then the values themselves."""
-    return ["updated_at", *(name for name in ARRIVAL if name in records.columns), *entity.attributes]
+    return [entity.changed_at, *(name for name in ARRIVAL if name in records.columns), *entity.attributes]
 
 
 def latest(
@@ -74,7 +74,7 @@ def latest(
 ) -> DataFrame:
     """The latest typed record of each key, good or bad; apart for each value of the ``within`` columns."""
     order = [name for name in version_order(records, entity) if name not in within]
-    return latest_per_key(records, [entity.key, *within], order, count_as=count_as)
+    return latest_per_key(records, [*entity.keys, *within], order, count_as=count_as)
 
 
 def valid(records: DataFrame, entity: Entity) -> DataFrame:
@@ -89,9 +89,9 @@ def accepted(records: DataFrame, entity: Entity) -> DataFrame:
     return valid(latest(records, entity), entity)
 
 
-def across_entities(rows_of: Callable[[Entity], DataFrame]) -> DataFrame:
-    """The rows that a function gives for each of the five entities, with the ``entity`` name in front."""
-    return union_all(rows_of(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in ENTITIES)
+def across_entities(rows_of: Callable[[Entity], DataFrame], entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The rows that a function gives for each of the entities, with the ``entity`` name in front."""
+    return union_all(rows_of(entity).selectExpr(f"'{entity.name}' AS entity", "*") for entity in entities)
 
 
 def declared_fields(entity_column: str) -> Column:

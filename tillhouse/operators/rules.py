@@ -21,8 +21,8 @@ class Rule(NamedTuple):
 
 
 def required(field: str) -> Rule:
-    """The rule ``missing_<field>``: the text field is null or empty."""
-    return Rule(f"missing_{field}", f"{field} = ''")
+    """The rule ``missing_<field>``: the field is null or empty."""
+    return Rule(f"missing_{field}", f"string({field}) = ''")
 
 
 def _broken(rule: Rule) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
@@ -20,12 +20,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     They inherit the caller's job group and tags. If one fails, the others finish before it is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
-def for_each_entity(spark: SparkSession, action: Callable[[Entity], Result]) -> dict[str, Result]:
-    """Run ``action`` for all five entities at once and return its results by entity name."""
-    results = side_by_side(spark, *(partial(action, entity) for entity in ENTITIES))
-    return {entity.name: result for entity, result in zip(ENTITIES, results)}
+def for_each_entity(
+    spark: SparkSession, action: Callable[[Entity], Result], entities: Sequence[Entity] = ENTITIES
+) -> dict[str, Result]:
+    """Run ``action`` for all entities at once and return its results by entity name."""
+    results = side_by_side(spark, *(partial(action, entity) for entity in entities))
+    return {entity.name: result for entity, result in zip(entities, results)}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, EVENTS, ORDERS, PRODUCTS, TRANSACTIONS
+from tillhouse.operators.merge import merge
 from tillhouse.operators.records import accepted
 from tillhouse.plans.gold import stored_facts
 from tillhouse.plans.stores import new_store
@@ -140,8 +141,9 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relocated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past sales that gold credits to another state once the customer feed is loaded."""
-    addresses = customer_address_history(spark, data_dir)
-    return history.relocated_sales(Dataset.open(spark, data_dir).stored(ORDERS), addresses)
+    data = Dataset.open(spark, data_dir)
+    loaded = merge(data.stored(CUSTOMERS), accepted(data.typed(CUSTOMERS), CUSTOMERS), CUSTOMERS.keys)
+    return history.relocated_sales(data.stored(ORDERS), customer_address_history(spark, data_dir), loaded)
 
 
 def order_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, EVENTS, ORDERS, PRODUCTS, TRANSACTIONS, Entity
 from tillhouse.functions.money import total
+from tillhouse.jobs.gate import check_gate
 from tillhouse.jobs.silver import bronze_records, load, rebuild_as_of, report_table, transform, write_outputs
 from tillhouse.operators.frames import cached, union_all
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.merge import merge
 from tillhouse.operators.records import accepted, across_entities, latest, tidy_text, with_date
+from tillhouse.operators.rules import required
 from tillhouse.parallel import for_each_entity
 from tillhouse.plans.stores import import_bronze, new_store
 from tillhouse.reports.browsing import last_interactions
 from tillhouse.sources.bookmarks import Bookmark
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.layers import Store, quarantine_table, silver_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.upsert import partition_changes, upsert
 
+# An entity of the shop's own: the last event of each customer on each kind of device.
+CUSTOMER_DEVICES = Entity(
+    name="customer_devices",
+    fields={
+        name: EVENTS.fields[name]
+        for name in ("customer_id", "device_type", "event_ts", "event_id", "session_id", "event_type")
+    },
+    rules=(required("customer_id"), required("device_type"), required("event_ts")),
+    keys=("customer_id", "device_type"),
+    changed_at="event_ts",
+)
+
 
 def normalize_customer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed with its text trimmed and blanks as nulls, and how many fields that changed per row."""
@@ -105,10 +121,10 @@ def silver_incremental_all(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(data, *ENTITIES)
 
     def run(entity: Entity) -> DataFrame:
-        before = silver_table(spark, store.silver, entity).read()
+        before = silver_table(spark, store.silver, entity).version
         load(data.typed(entity), entity, store)
-        after = silver_table(spark, store.silver, entity).read()
-        return union_all([before.selectExpr("-1 AS sign"), after.selectExpr("1 AS sign")])
+        table = silver_table(spark, store.silver, entity)
+        return union_all([table.read(version=before).selectExpr("-1 AS sign"), table.read().selectExpr("1 AS sign")])
 
     signs = for_each_entity(spark, run)
     sizes = (
@@ -143,16 +159,13 @@ def silver_restart_after_stop(
             write_outputs(records, TRANSACTIONS, store, Bookmark(spark, store.bookmarks, TRANSACTIONS.name))
         load(records, TRANSACTIONS, store)
         bookmark = Bookmark(spark, store.bookmarks, TRANSACTIONS.name).updated_at
-        states.append(
-            silver_table(spark, store.silver, TRANSACTIONS)
-            .read()
-            .select(
-                F.lit(run_no).alias("run_no"),
-                F.expr("count(*) AS silver_rows"),
-                total("amount").alias("silver_amount"),
-                F.lit(bookmark).cast("timestamp").alias("bookmark"),
-            )
-        )
+        state = [
+            F.lit(run_no).alias("run_no"),
+            F.expr("count(*) AS silver_rows"),
+            total("amount").alias("silver_amount"),
+            F.lit(bookmark).cast("timestamp").alias("bookmark"),
+        ]
+        states.append(materialize(silver_table(spark, store.silver, TRANSACTIONS).read().select(state)))
     quarantined = quarantine_table(spark, store.quarantine, TRANSACTIONS).read()
     return (
         report_table(spark, store.reports, TRANSACTIONS)
@@ -164,6 +177,17 @@ def silver_restart_after_stop(
     )
 
 
+def silver_declared_entity(spark: SparkSession, data_dir: str, second_run_from: date = date(2025, 5, 8)) -> DataFrame:
+    """Each customer's last event per device: an entity with a two-column key, after two runs and the gate."""
+    data, entity = Dataset.open(spark, data_dir), CUSTOMER_DEVICES
+    store = new_store(data)
+    records = data.typed(EVENTS).select(*entity.fields, "batch_date")
+    for batches in (F.col("batch_date") < second_run_from, F.col("batch_date") >= second_run_from):
+        load(records.where(batches), entity, store)
+    check_gate(spark, store.silver, store.quarantine, [entity])
+    return silver_table(spark, store.silver, entity).read().select(*entity.fields)
+
+
 def bronze_reprocess_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 5, 9)) -> DataFrame:
     """The payments table rebuilt from what bronze held at the end of ``day``, with the source of each row."""
     data = Dataset.open(spark, data_dir)
@@ -175,8 +199,11 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers, replaced by their merge with the whole feed, and the ``origin`` of each row."""
     data = Dataset.open(spark, data_dir)
     table = silver_table(spark, new_store(data, CUSTOMERS).silver, CUSTOMERS)
-    table.overwrite(merge(table.read(), accepted(data.typed(CUSTOMERS), CUSTOMERS), ["customer_id"]), arrange=False)
-    return table.read().select(*CUSTOMERS.fields, "origin")
+    before, incoming = table.version, materialize(accepted(data.typed(CUSTOMERS), CUSTOMERS))
+    upsert(table, incoming, CUSTOMERS.keys)
+    stamps = (rows.select("customer_id", "updated_at") for rows in (table.read(version=before), incoming))
+    origins = merge(*stamps, CUSTOMERS.keys, origin_as="origin")
+    return look_up(table.read(), origins, "customer_id", "origin").select(*CUSTOMERS.fields, "origin")
 
 
 def upsert_moved_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

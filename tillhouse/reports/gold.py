@@ -11,16 +11,28 @@ from tillhouse.operators.joins import look_up
 
 # The fact table's columns, in the order in which reporting tools expect them.
 FACT_COLUMNS = (
-    "order_id customer_id product_id order_ts order_date quantity gross_amount discount_amount net_amount "
-    "order_status city state category product_name"
-).split()
+    "order_id",
+    "customer_id",
+    "product_id",
+    "order_ts",
+    "order_date",
+    "quantity",
+    "gross_amount",
+    "discount_amount",
+    "net_amount",
+    "order_status",
+    "city",
+    "state",
+    "category",
+    "product_name",
+)
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order with its amounts, its customer's location and its product; null where an id is unknown."""
     facts = orders.withColumns({"order_date": utc_date("order_ts"), "gross_amount": gross(), "net_amount": net()})
     facts = look_up(facts, customers, "customer_id", "city", "state")
-    return look_up(facts, products, "product_id", "category", "product_name").select(FACT_COLUMNS)
+    return look_up(facts, products, "product_id", "category", "product_name").select(*FACT_COLUMNS)
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:

@@ -66,17 +66,15 @@ def address_history(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def relocated_sales(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Per month, the sales to customers who have since moved to another state, from their :func:`address_history`.
+def relocated_sales(orders: DataFrame, addresses: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month, the sales whose state by the :func:`address_history` is not that which ``customers`` has now.
 
     Gold credits every order to its customer's present state, so this is what a move takes from one state's
     past and gives to another's. Orders before a customer's first known address count for that address.
     """
-    movers = (
-        addresses.groupBy("customer_id")
-        .agg(F.expr("max(state) FILTER (WHERE is_current) AS state_now"), F.expr("count(*) AS periods"))
-        .where("periods > 1")
-    )
+    states = addresses.select("customer_id", "state").distinct()
+    present = attach(states, customers.selectExpr("customer_id", "state AS state_now"), ["customer_id"])
+    movers = present.where("state IS DISTINCT FROM state_now").drop("state").distinct()
     placed = attach(orders.select("customer_id", "order_ts", net().alias("net")), movers, ["customer_id"])
     since = F.when(F.col("version_no") > 1, F.col("valid_from")).otherwise(midnight(date.min)).alias("since")
     periods = attach(addresses, movers, ["customer_id"], "left_semi").select("customer_id", "state", since)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import logging
 import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.operators.frames import literal_frame
+from tillhouse.functions.csv_text import is_whole_record
+from tillhouse.functions.payloads import to_payload
+from tillhouse.operators.frames import literal_frame, union_all
 from tillhouse.sources.folders import Folder, Location
 
-# The session setting that says whether a quoted value may hold a line break. Spark cannot split such a file,
-# so a source that exports a whole day as one large file, and has none, should set it to false.
-LINE_BREAKS_IN_VALUES = "spark.tillhouse.csv.lineBreaksInValues"
+log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, and values exactly as written. By default a NUL character would act as an escape.
 _DIALECT = {
@@ -29,47 +36,111 @@ _DIALECT = {
 # By default a stream passes over a file that is a week older than the newest. A late upload must not be.
 _MAX_FILE_AGE = "36500d"
 
+_RENAMES_AT_ONCE = 8
 
-def read_batches(spark: SparkSession, raw_dir: Location, entity: Entity) -> DataFrame:
-    """All of an entity's exported records as text, with their ``source_file``; none if it has no files.
-
-    The columns are those of the newest file, so a source may add or reorder some. If another file has a
-    different header, reading fails instead of putting values under wrong names.
-    """
-    if not Folder(spark, raw_dir).exists():
-        return literal_frame(spark, [], f"{entity.text_schema}, source_file string")
-    reader = spark.read.schema(_newest_header(spark, raw_dir, entity)).options(**_read_options(spark, entity))
-    return reader.csv(str(raw_dir)).selectExpr("*", "_metadata.file_path AS source_file")
 
+class _Form(NamedTuple):
+    """What the files have in common that one scan can read."""
 
-def stream_batches(spark: SparkSession, raw_dir: Location, entity: Entity, **options: str | int) -> DataFrame:
-    """:func:`read_batches` as a stream. ``options`` go to the file source, e.g. ``maxBytesPerTrigger``.
-
-    Only the files of one start have to agree in their header, as those of earlier starts are not read again.
-    """
-    options = _read_options(spark, entity) | {"maxFileAge": _MAX_FILE_AGE} | options
-    reader = spark.readStream.schema(_newest_header(spark, raw_dir, entity)).options(**options)
-    return reader.csv(str(raw_dir)).selectExpr("*", "_metadata.file_path AS source_file")
+    entity_name: str
+    header: tuple[str, ...]
+    line_per_record: bool
 
 
-def _files_of(entity: Entity) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{entity.name}.csv"}
-
-
-def _read_options(spark: SparkSession, entity: Entity) -> dict[str, str]:
-    """With ``enforceSchema`` off, Spark checks each file's header instead of ignoring it."""
-    lines = {"multiLine": spark.conf.get(LINE_BREAKS_IN_VALUES, "true"), "enforceSchema": "false"}
-    return _DIALECT | _files_of(entity) | lines
+@dataclass(frozen=True)
+class Exports:
+    """Exported files, grouped so that each is read by its own header. A source may add or reorder columns any day.
 
+    One scan of the lines, which splits like any text, finds each file's header and whether a quoted value crosses a
+    line. Files in which none does are then read in splits too; the others take a task each. A file whose first line
+    names none of its entity's fields is ``unreadable`` and left out.
+    """
 
-def _newest_header(spark: SparkSession, raw_dir: Location, entity: Entity) -> StructType | str:
-    """The text columns that the entity's newest file names; its declared fields while there is no file."""
-    files = spark.read.format("binaryFile").options(**_files_of(entity)).load(str(raw_dir))
-    newest = files.where("length > 0").orderBy(F.desc("modificationTime"), F.desc("path")).select("path").first()
-    if newest is None:
-        return entity.text_schema
-    without_globs = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", newest.path)
-    return spark.read.options(**_DIALECT).csv(without_globs).schema or entity.text_schema
+    spark: SparkSession
+    files: Mapping[_Form, Sequence[str]]
+    unreadable: Sequence[str]
+
+    @classmethod
+    def under(cls, spark: SparkSession, raw_dir: Location, entities: Sequence[Entity] = ENTITIES) -> Exports:
+        """All files of the entities, from one listing of the folder. A missing folder has none."""
+        if not Folder(spark, raw_dir).exists():
+            return cls(spark, {}, [])
+        return cls._of_lines(spark.read.options(**_files_of(entities)).text(str(raw_dir)), entities)
+
+    @classmethod
+    def of_arrivals(cls, arrivals: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Exports:
+        """The files of a batch of :func:`arriving_files`."""
+        spark, paths = arrivals.sparkSession, [_without_globs(path) for [path] in arrivals.collect()]
+        if not paths:
+            return cls(spark, {}, [])
+        return cls._of_lines(spark.read.text(paths, recursiveFileLookup=True), entities)
+
+    @classmethod
+    def _of_lines(cls, lines: DataFrame, entities: Sequence[Entity]) -> Exports:
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        found = (
+            lines.select("_metadata.file_path", "value", place.alias("place"))
+            .where("value <> ''")
+            .groupBy("file_path")
+            .agg(F.min_by("value", "place"), F.bool_and(is_whole_record("value")))
+        )
+        by_file_name = {f"{entity.name}.csv": entity for entity in entities}
+        files, unreadable = defaultdict(list), []
+        for url, first_line, line_per_record in sorted(found.collect()):
+            entity, header = by_file_name[unquote(url).rpartition("/")[2]], _names_in(first_line)
+            if entity.fields.keys() & header:
+                files[_Form(entity.name, header, line_per_record)].append(_without_globs(unquote(url)))
+            else:
+                log.warning("%s is left out: its first line names none of the fields of %s", url, entity.name)
+                unreadable.append(url)
+        return cls(lines.sparkSession, files, unreadable)
+
+    def payloads(self, entity: Entity) -> DataFrame:
+        """The records as ``payload`` and ``source_file``. Undeclared columns are kept for a later reading."""
+        return self._read(entity, "payload string", lambda columns: [to_payload(columns)])
+
+    def texts(self, entity: Entity) -> DataFrame:
+        """The records' declared fields as text, null where a file lacks one, and their ``batch_date``."""
+        absent = F.lit(None).cast("string")
+        rows = self._read(entity, entity.text_schema, lambda columns: [columns.get(it, absent) for it in entity.fields])
+        return rows.select(*entity.fields, batch_date_of("source_file").alias("batch_date"))
+
+    def _read(self, entity: Entity, schema: str, choose: Callable[[dict[str, Column]], list[Column]]) -> DataFrame:
+        """What is chosen from each file's columns by name. Of columns with the same name the first counts."""
+        no_rows, parts = literal_frame(self.spark, [], f"{schema}, source_file string"), []
+        for (name, header, line_per_record), paths in self.files.items():
+            if name == entity.name:
+                reader = self.spark.read.schema(", ".join(f"c{place} string" for place in range(len(header))))
+                rows = reader.options(**_DIALECT).csv(paths, multiLine=not line_per_record, recursiveFileLookup=True)
+                columns = {column: F.col(f"c{header.index(column)}") for column in header}
+                parts.append(rows.select(*choose(columns), "_metadata.file_path").toDF(*no_rows.columns))
+        return union_all(parts or [no_rows])
+
+
+def arriving_files(
+    spark: SparkSession, raw_dir: Location, entities: Sequence[Entity] = ENTITIES, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream with the ``path`` of each exported file, once, when it appears."""
+    reader = spark.readStream.format("binaryFile").options(**_files_of(entities), maxFileAge=_MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(listing).load(str(raw_dir)).select("path")
+
+
+def _files_of(entities: Sequence[Entity]) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(entity.name for entity in entities)}}}.csv"}
+
+
+def _without_globs(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _names_in(line: str) -> tuple[str, ...]:
+    try:
+        return tuple(next(csv.reader([line], strict=True)))
+    except csv.Error:
+        return ()
 
 
 def read_uploads(spark: SparkSession, landing_dir: Location) -> DataFrame:
@@ -89,10 +160,13 @@ def write_batches(feed: DataFrame, entity: Entity, raw_dir: Location) -> None:
     draft = f"_export-{uuid4().hex}"
     days = feed.select(*entity.fields, "batch_date").hint("rebalance", "batch_date")
     days.write.options(**_DIALECT, quoteAll="true").partitionBy("batch_date").csv(f"{folder.path}/{draft}")
-    for day in folder.children(draft):
-        for number, part in enumerate(folder.children(f"{draft}/{day}")):
-            place = f"{day}/part-{number}" if number else day
-            folder.move(f"{draft}/{day}/{part}", f"{place}/{entity.name}.csv")
+    names = {
+        f"{draft}/{day}/{part}": f"{day}/part-{number}/{entity.name}.csv" if number else f"{day}/{entity.name}.csv"
+        for day in folder.children(draft)
+        for number, part in enumerate(folder.children(f"{draft}/{day}"))
+    }
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.move, names, names.values()))
 
 
 def entity_of(path: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.records import payload_texts, typed
-from tillhouse.session import tune
 from tillhouse.sources.csv_batches import read_uploads
 from tillhouse.sources.folders import Folder, Location
 from tillhouse.sources.layers import BRONZE_SCHEMA, Store, bronze_table, read_bronze, silver_table
@@ -23,11 +22,7 @@ class Dataset:
 
     @staticmethod
     def open(spark: SparkSession, data_dir: Location) -> Dataset:
-        """The folder's tables, or its layers if it is a store.
-
-        Every plan begins here, so this is also where a session made elsewhere gets its execution settings.
-        """
-        tune(spark)
+        """The folder's tables, or its layers if it is a store."""
         is_store = Folder(spark, data_dir).exists("bronze")
         return StoreDataset(spark, data_dir) if is_store else Dataset(spark, data_dir)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -71,11 +72,15 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new name that nothing has yet."""
-        destination = self._at(target)
+        self.take_in(f"{self.path}/{source}", target)
+
+    def take_in(self, path: str, name: str) -> None:
+        """Move a file or folder from anywhere on the same file system to a name here that nothing has yet."""
+        destination = self._at(name)
         if not self._fs.exists(destination.getParent()):
             self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination) or not self._fs.rename(self._at(source), destination):
-            raise FileExistsError(f"cannot move {source} to {target} in {self.path}")
+        if self._fs.exists(destination) or not self._fs.rename(self._path_class(path), destination):
+            raise FileExistsError(f"cannot move {path} to {name} in {self.path}")
 
     def temporary_child(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
@@ -103,16 +108,39 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: Location) -> None:
         self._folder = Folder(spark, path)
-        self.version = max((int(name.removesuffix(".json")) for name in self._folder.children()), default=0)
-        self.state = self.state_at(self.version)
+        self._states: dict[int, dict[str, Any]] = {0: {}}
+        self.version = 0
+        self.version = self.newest()
+
+    @property
+    def state(self) -> dict[str, Any]:
+        return self.state_at(self.version)
 
     def state_at(self, version: int) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{version:010d}.json")) if version else {}
+        if version not in self._states:
+            self._states[version] = json.loads(self._folder.read_text(_file_of(version)))
+        return self._states[version]
+
+    def newest(self) -> int:
+        """The latest number by now, which another writer may have moved past ``version``.
+
+        Numbers have no gaps, so a search finds the last without listing what years of a stream have left.
+        """
+        stride = 1
+        while self._folder.exists(_file_of(self.version + stride)):
+            stride *= 2
+        known = self.version + stride // 2
+        later = range(known + 1, self.version + stride)
+        return known + bisect_left(later, True, key=lambda version: not self._folder.exists(_file_of(version)))
 
     def commit(self, state: dict[str, Any]) -> None:
         try:
-            self._folder.create_text(f"{self.version + 1:010d}.json", json.dumps(state))
+            self._folder.create_text(_file_of(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._folder.path} is past version {self.version}") from error
         self.version += 1
-        self.state = state
+        self._states[self.version] = state
+
+
+def _file_of(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,18 +1,21 @@
-"""Parquet tables that can be replaced while they are read.
+"""Parquet tables that can be replaced from their own rows, and that any tool can read by their folder.
 
-Spark's overwrite deletes before it writes: a failure loses the table, and a job cannot read what it
-replaces. Its dynamic form also keeps partitions that should have become empty. So every write here
-goes to a folder of its own, and then one small manifest says which folders make up the table::
+Spark's overwrite deletes before it writes: a failure loses the table, and a job cannot read what it replaces. Its
+dynamic form also keeps partitions that should have become empty. So a write here goes to a folder beside the table.
+Once it is complete and logged, its partitions change places with those that they replace::
 
-    orders/commit=v7-3f9c.../order_date=2025-05-01/part-....snappy.parquet
-    orders/_manifest/0000000007.json
+    orders/order_date=2025-05-01/part-....snappy.parquet       the current rows, and nothing else
+    _versions/orders/log/0000000007.json                       what write 7 added and replaced
+    _versions/orders/7-3f9c.../old/order_date=2025-05-01/...   the files that it replaced
 
 Nothing is ever deleted. :meth:`Table.superseded` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,9 +26,11 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import literal_frame, quoted, union_all
 from tillhouse.sources.folders import Folder, Journal, Location
 
-_COMMIT = "commit="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Some hundred megabytes of the widest rows. It only cuts the output of a task that could not be given less.
+_MOST_ROWS_PER_FILE = 5_000_000
+
 
 class Step(NamedTuple):
     """One of a writer's numbered writes. A table takes each step once, so that it is safe to repeat."""
@@ -34,10 +39,6 @@ class Step(NamedTuple):
     number: int
 
 
-def _commit_prefix(version: int) -> str:
-    return f"{_COMMIT}v{version}-"
-
-
 def _partition_of(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value
@@ -52,39 +53,42 @@ class Table:
 
     A *partition* is a value of the first ``partition_by`` column. Reads have at least the columns of
     ``schema``, so a table that does not exist yet is simply empty. A plain Parquet folder written by other
-    tools is taken over as it lies.
+    tools is taken over as it lies. New files are sorted by ``sort_by``.
 
     A table has one writer at a time; a write fails if another has committed since it was opened. A write
-    whose step the table has already taken does nothing.
+    whose step the table has already taken does nothing. A DataFrame that was read before a write fails if it
+    needs a file that the write replaced; the earlier rows are then read by their ``version``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: Location, partition_by: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: Location,
+        partition_by: Sequence[str] = (),
+        schema: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.partition_by = list(partition_by)
         self._declared_schema = schema
-        self._root = Folder(spark, path)
-        self.path = self._root.path
-        self._manifest = Journal(spark, f"{self.path}/_manifest")
+        self._sort_by = list(sort_by)
+        self.path = str(path).rstrip("/")
+        parent, slash, self._name = self.path.rpartition("/")
+        self._parent = Folder(spark, parent if slash else ".")
+        self._versions = f"_versions/{self._name}"
+        self._log = Journal(spark, f"{self._parent.path}/{self._versions}/log")
 
     @property
     def version(self) -> int:
-        return self._manifest.version
-
-    def folders(self, version: int | None = None) -> list[str]:
-        """Where the table's files are, relative to its path."""
-        if version is None or version == self.version:
-            state = self._manifest.state
-        else:
-            state = self._manifest.state_at(version)
-        if state:
-            return state["folders"]
-        return [name for name in self._root.children() if not name.startswith(_COMMIT)]
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read Parquet files directly."""
-        return [f"{self.path}/{folder}" for folder in self.folders()]
+        return self._log.version
+
+    def write_id(self, version: int) -> str | None:
+        """What tells a version from that of the same number in a table that was begun afresh."""
+        return self._log.state_at(version).get("id") if version <= self.version else None
+
+    def folders(self) -> list[str]:
+        """The names of the partitions' folders, or of the files where there are no partitions."""
+        return sorted(self._places(self.version, self._log.newest()))
 
     def partitions(self) -> set[str | None]:
         """The partitions that hold rows, as text."""
@@ -95,28 +99,30 @@ class Table:
         return {row[0] for row in rows.selectExpr(f"string(`{self.partition_by[0]}`)").distinct().collect()}
 
     def changed_since(self, version: int) -> set[str | None]:
-        """The partitions written or dropped after ``version``. Without partitions, each write stands for one."""
-        return {_partition_of(folder) for folder in set(self.folders()) ^ set(self.folders(version))}
+        """The partitions written or dropped after ``version``. Without partitions, each file stands for one."""
+        writes = self._writes(version, self.version)
+        return {_partition_of(name) for write in writes for name in write["replaced"] + write["made"] + write["grown"]}
+
+    def remembers(self, version: int) -> bool:
+        """Whether the files of an earlier version are still there to be read."""
+        needed = (self._of(write, "old") for write in self._writes(version, self.version) if write["replaced"])
+        return 0 < version <= self.version and all(map(self._parent.exists, needed))
 
     def built_from(self, source: Table) -> int:
         """The version of ``source`` that the rows were last computed from; 0 if none is known."""
-        return self._manifest.state.get("sources", {}).get(source.path, 0)
+        return self._log.state.get("sources", {}).get(source.path, 0) if self._parent.exists(self._name) else 0
 
     def has_taken(self, step: Step | None) -> bool:
-        return step is not None and self._manifest.state.get("steps", {}).get(step.writer, -1) >= step.number
+        return step is not None and self._log.state.get("steps", {}).get(step.writer, -1) >= step.number
 
     def read(self, partitions: Collection[Any] | None = None, *, version: int | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; others are not even listed."""
-        folders = self.folders(version)
-        if partitions is not None:
-            wanted = _as_text(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
         schema = self._stored_schema()
         if self._declared_schema:
             schema = _widened(schema, StructType.fromDDL(self._declared_schema), self.path)
         if not schema:
             raise FileNotFoundError(f"no table at {self.path}, and no schema to read it as empty")
-        return self._scan(folders, "parquet", schema)
+        return self._scan("parquet", schema, partitions, self.version if version is None else version)
 
     def count(self) -> int:
         """The number of rows, which Spark takes from the files' footers."""
@@ -126,7 +132,7 @@ class Table:
         """The ``path``, ``length`` and partition columns of each data file. The files are not opened."""
         listing = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
         partition_columns = self.read([]).select(*self.partition_by).schema
-        files = self._scan(self.folders(), "binaryFile", StructType([*listing, *partition_columns]))
+        files = self._scan("binaryFile", StructType([*listing, *partition_columns]), None, self.version)
         return files.select("path", "length", *self.partition_by)
 
     def append(self, rows: DataFrame, step: Step | None = None, *, arrange: bool = True) -> None:
@@ -140,7 +146,7 @@ class Table:
         self, rows: DataFrame, step: Step | None = None, *, arrange: bool = True, sources: Sequence[Table] = ()
     ) -> None:
         """Replace all rows with ones computed from ``sources``, or even from this very table."""
-        self._write(rows, [], step, arrange, {source.path: source.version for source in sources})
+        self._write(rows, None, step, arrange, {source.path: source.version for source in sources})
 
     def replace(
         self,
@@ -152,59 +158,135 @@ class Table:
         sources: Sequence[Table] = (),
     ) -> None:
         """Drop the given partitions and add ``rows`` in one change. Other partitions keep their files."""
-        dropped = _as_text(partitions)
-        kept = [folder for folder in self.folders() if _partition_of(folder) not in dropped]
-        versions = self._manifest.state.get("sources", {}) | {source.path: source.version for source in sources}
-        self._write(rows, kept, step, arrange, versions)
-
-    def superseded(self, keep_versions: int = 2) -> list[str]:
-        """The paths that none of the latest ``keep_versions`` uses: replaced files, and those of failed writes."""
-        versions = range(max(self.version - keep_versions + 1, 0), self.version + 1)
-        in_use = {folder for version in {*versions, self.version} for folder in self.folders(version)}
-        # A write that is meant to become the next version may still be under way.
-        pending = _commit_prefix(self.version + 1)
-        commits = [name for name in self._root.children() if name.startswith(_COMMIT) and not name.startswith(pending)]
-        found = [*self.folders(0), *(folder for commit in commits for folder in self._folders_of(commit))]
-        return sorted(f"{self.path}/{folder}" for folder in found if folder not in in_use)
-
-    def _folders_of(self, commit: str) -> list[str]:
-        return [f"{commit}/{name}" for name in self._root.children(commit)] if self.partition_by else [commit]
-
-    def _scan(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        committed = [f"{self.path}/{name}" for name in folders if name.startswith(_COMMIT)]
-        taken_over = [f"{self.path}/{name}" for name in folders if not name.startswith(_COMMIT)]
-        reader = self.spark.read.format(file_format).schema(schema).option("basePath", self.path)
-        columns = quoted(schema.names)
-        return union_all(reader.load(paths).selectExpr(*columns) for paths in (committed, taken_over) if paths)
+        versions = self._log.state.get("sources", {}) | {source.path: source.version for source in sources}
+        self._write(rows, _as_text(partitions), step, arrange, versions)
+
+    def settled(self) -> Table:
+        """This table, once the files of its last write are all in their places. A writer calls this first.
+
+        A write that stopped after it was logged is complete for this class at once, and for other tools from here on.
+        """
+        write = self._log.state
+        if not write or not self._parent.exists(self._of(write, "new")):
+            return self
+        old, new = self._of(write, "old"), self._of(write, "new")
+        if write["whole"]:
+            if self._parent.exists(self._name):
+                self._parent.move(self._name, old)
+            self._parent.move(new, self._name)
+            return self
+        for name in set(write["replaced"]) - set(self._parent.children(old)):
+            self._parent.move(f"{self._name}/{name}", f"{old}/{name}")
+        for name in self._parent.children(new):
+            if name in write["grown"]:
+                self._add_files(f"{new}/{name}", f"{self._name}/{name}")
+            else:
+                self._parent.move(f"{new}/{name}", f"{self._name}/{name}")
+        self._parent.move(new, self._of(write, "_done"))
+        return self
+
+    def superseded(self, keep_versions: int = 2, *, writer_is_stopped: bool = False) -> list[str]:
+        """The folders that none of the latest ``keep_versions`` uses: replaced files, and those of failed writes.
+
+        A write that is meant to become the next version may still be under way, unless ``writer_is_stopped``.
+        """
+        found = []
+        for name in self._parent.children(self._versions):
+            number = name.partition("-")[0]
+            if number.isdigit() and (int(number) <= self.version or writer_is_stopped):
+                if name != self.write_id(int(number)):
+                    found.append(f"{self._versions}/{name}/new")
+                elif int(number) <= self.version - keep_versions + 1:
+                    found.append(f"{self._versions}/{name}/old")
+        return [f"{self._parent.path}/{folder}" for folder in found if self._parent.exists(folder)]
+
+    def _of(self, write: dict[str, Any], part: str) -> str:
+        return f"{self._versions}/{write['id']}/{part}"
+
+    def _writes(self, after: int, until: int) -> list[dict[str, Any]]:
+        """From the last back."""
+        return [self._log.state_at(version) for version in range(until, after, -1)]
+
+    def _places(self, version: int, newest: int) -> dict[str, list[str]]:
+        """For each partition or file of a version, the folders in which it lies after the newest write."""
+        places = {name: [self._name] for name in self._parent.children(self._name)}
+        last, unmoved = self._log.state_at(newest), set()
+        if last and self._parent.exists(self._of(last, "new")):
+            unmoved = set(last["replaced"]) - set(self._parent.children(self._of(last, "old")))
+            places = {name: folders for name, folders in places.items() if name not in unmoved}
+            for name in self._parent.children(self._of(last, "new")) if version == newest else ():
+                places.setdefault(name, []).append(self._of(last, "new"))
+        for write in self._writes(version, newest):
+            for name in write["made"]:
+                places.pop(name, None)
+            for name in write["replaced"]:
+                places[name] = [self._name if write is last and name in unmoved else self._of(write, "old")]
+        return places
+
+    def _scan(
+        self, file_format: str, schema: StructType, partitions: Collection[Any] | None, version: int
+    ) -> DataFrame:
+        wanted = None if partitions is None else _as_text(partitions)
+        paths, newest = defaultdict(list), self._log.newest()
+        for name, folders in self._places(version, newest).items():
+            for folder in folders if wanted is None or _partition_of(name) in wanted else ():
+                paths[f"{self._parent.path}/{folder}"].append(f"{self._parent.path}/{folder}/{name}")
+        reader = self.spark.read.format(file_format).schema(schema)
+        scans = [reader.load(listed, basePath=base) for base, listed in paths.items()]
+        if self._log.newest() != newest:
+            # Files may have moved while they were listed.
+            return self._scan(file_format, schema, partitions, version)
+        if any(write["grown"] for write in self._writes(version, newest)):
+            added_by = r"try_cast(regexp_extract(_metadata.file_name, r'^part-v(\d+)', 1) AS int)"
+            scans = [scan.where(f"coalesce({added_by}, 0) <= {version}") for scan in scans]
+        rows = [scan.selectExpr(*quoted(schema.names)) for scan in scans]
+        return union_all(rows) if rows else literal_frame(self.spark, [], schema)
 
     def _stored_schema(self) -> StructType:
-        if self._manifest.state:
-            return StructType.fromJson(self._manifest.state["schema"])
-        if taken_over := self.folders():
-            return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{taken_over[0]}").schema
-        return StructType()
+        return StructType.fromJson(self._log.state["schema"]) if self._log.state else self._adopted_schema
+
+    @cached_property
+    def _adopted_schema(self) -> StructType:
+        """The columns of all files that another tool wrote."""
+        return self.spark.read.parquet(self.path, mergeSchema=True).schema if self.folders() else StructType()
 
     def _write(
-        self, rows: DataFrame, kept: list[str], step: Step | None, arrange: bool, sources: dict[str, int]
+        self, rows: DataFrame, dropped: Collection | None, step: Step | None, arrange: bool, sources: dict[str, int]
     ) -> None:
-        if self.has_taken(step):
+        """Write, log and move in. Without ``dropped``, all partitions go."""
+        if self.settled().has_taken(step):
             return
+        present = set(self.folders())
+        kept = set() if dropped is None else {name for name in present if _partition_of(name) not in dropped}
         schema = _widened(self._stored_schema(), rows.schema, self.path) if kept else rows.schema
         if arrange:
             # Adaptive execution merges small partitions and splits large ones over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        commit = _commit_prefix(self.version + 1) + uuid4().hex[:12]
-        rows.write.parquet(f"{self.path}/{commit}", partitionBy=self.partition_by, compression="snappy")
-        self._manifest.commit(
-            {
-                "schema": schema.jsonValue(),
-                "folders": kept + self._folders_of(commit),
-                "steps": self._manifest.state.get("steps", {}) | ({step.writer: step.number} if step else {}),
-                "sources": sources,
-            }
-        )
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
+        write = {"id": f"{self.version + 1}-{uuid4().hex[:12]}"}
+        files = rows.write.options(compression="snappy", maxRecordsPerFile=_MOST_ROWS_PER_FILE)
+        files.parquet(f"{self._parent.path}/{self._of(write, 'new')}", partitionBy=self.partition_by)
+        written = set(self._parent.children(self._of(write, "new")))
+        write |= {
+            "schema": schema.jsonValue(),
+            "whole": not kept,
+            "replaced": sorted(present - kept),
+            "made": sorted(written - kept),
+            "grown": sorted(written & kept),
+            "steps": self._log.state.get("steps", {}) | ({step.writer: step.number} if step else {}),
+            "sources": sources,
+        }
+        self._log.commit(write)
+        self.settled()
+
+    def _add_files(self, source: str, target: str) -> None:
+        """Move files into a partition that has some. Their names tell the version that brought them."""
+        for name in self._parent.children(source):
+            if "=" in name:
+                self._add_files(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self._parent.move(f"{source}/{name}", f"{target}/part-v{self.version}{name.removeprefix('part')}")
 
 
 def _widened(schema: StructType, other: StructType, path: str) -> StructType:

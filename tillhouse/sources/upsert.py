@@ -28,12 +28,13 @@ def upsert(
     To find such rows, the other partitions are searched: only their key and first ``order`` column, only the
     row groups whose keys are near the incoming ones, and without a shuffle while those can be broadcast.
     """
-    if table.has_taken(step):
+    if table.settled().has_taken(step):
         return
-    if not table.folders():
+    folders = table.folders()
+    if not folders:
         table.overwrite(incoming, step)
-    elif not table.partition_by:
-        table.overwrite(merge(table.read(), incoming, keys, order).drop("origin"), step, arrange=False)
+    elif not all("=" in folder for folder in folders):
+        table.overwrite(merge(table.read(), incoming, keys, order), step, arrange=False)
     else:
         column = table.partition_by[0]
         with cached(_locate(table, incoming, keys, order[0])) as located:
@@ -41,7 +42,7 @@ def upsert(
             touched = table.partitions_of(located.selectExpr(ends))
             updates = located.where("_stored IS NOT NULL").drop("_stored")
             inserts = located.where("_stored IS NULL").drop("_stored")
-            updated = merge(table.read(touched), updates, keys, order, insert=False).drop("origin")
+            updated = merge(table.read(touched), updates, keys, order, insert=False)
             table.replace(touched, union_all([updated, inserts]), step)
 
 

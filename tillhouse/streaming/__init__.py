@@ -1,8 +1,8 @@
 """Structured Streaming jobs.
 
-The feeds deliver records days late and none may be lost, which rules out watermarks. What a job only has to
-recognise again is kept in Spark's state store, on disk. What it has to correct is kept in date-partitioned
-tables, of which a micro-batch rewrites only the dates that it touches.
+The feeds deliver records days late and none may be lost. That rules out watermarks, and without one Spark's state
+store could never forget. So what a job has to recognise or correct is kept in date-partitioned tables, of which a
+micro-batch reads and rewrites only the dates that it touches.
 
 Each table takes a batch once, so a batch that is replayed after a failure is not counted twice.
 """
