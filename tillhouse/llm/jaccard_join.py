@@ -213,7 +213,7 @@ class JaccardJoin:
             .count()
             .groupBy("rank")
             .agg(
-                F.expr("max_by(component, count) AS largest"),
+                F.expr("max_by(component, struct(count, component)) AS largest"),
                 F.expr(f"ceil((sum(count) - max(count)) / {self.block}) AS block_rows"),
                 F.expr(f"ceil(sum(count) / {self.block}) AS block_columns"),
             )
@@ -254,7 +254,8 @@ def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     copies = members.groupBy(F.col("representative_id").alias("partner")).count()
     neighbours = links.selectExpr("stack(2, a, b, b, a) AS (representative_id, partner)")
     neighbours = neighbours.union(copies.select("partner", "partner"))
-    counts = attach(neighbours, copies, ["partner"]).groupBy("representative_id").agg(F.expr("sum(count) - 1 AS n_links"))
+    with_copies = attach(neighbours, copies, ["partner"])
+    counts = with_copies.groupBy("representative_id").agg(F.expr("sum(count) - 1 AS n_links"))
     return attach(members, counts, ["representative_id"])
 
 
