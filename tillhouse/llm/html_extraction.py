@@ -39,12 +39,14 @@ _REGION_OF = {name: region for region, names in _REGION_NAMES.items() for name i
 _STRUCTURE = frozenset("article aside blockquote dl figure footer form header main nav ol pre section table ul".split())
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
+# Names that tell what a region is about or has beside it, and not what it is.
+_REMARK = re.compile(r"(?<![\w-])(?:category|tag|has|with|no)-[\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?![\w"'-])|aria-hidden=.?true|display\s*:\s*none|visibility\s*:\s*hidden""")
 
 # A step leads to a block of the same container, to one in the same regions, or elsewhere.
 _STEP_KINDS = 3
-_FEATURE_LISTS = pa.list_(pa.string())
+_PAGE_FEATURES = pa.list_(pa.list_(pa.string()))
 
 
 class _Ancestry(NamedTuple):
@@ -69,7 +71,7 @@ class Extractor:
 
         def extract(batch: pa.RecordBatch) -> Columns:
             blocks, features, steps = zip(*map(describe_page, batch["html"].to_pylist()))
-            chains = _chains(self.names, pa.array(features, pa.list_(_FEATURE_LISTS)), pa.array(steps, pa.list_(pa.int8())))
+            chains = _chains(self.names, pa.array(features, _PAGE_FEATURES), pa.array(steps, pa.list_(pa.int8())))
             labels = chains.steps.with_values(self.field.viterbi(chains))
             texts = [" ".join(text for text, main in zip(*page) if main) for page in zip(blocks, labels)]
             return batch["page_id"], batch["url"], texts
@@ -97,7 +99,8 @@ def fit_extractor(labelled: DataFrame, most_pages: int = 1000, most_blocks: int
 
     features, steps, labels = (sample[name].combine_chunks() for name in ("features", "steps", "labels"))
     names = pa.concat_arrays([pa.array([""]), features.flatten().flatten().unique().cast(pa.string())])
-    return Extractor(names, Crf.fit(_chains(names, features, steps), labels.flatten().to_numpy(), len(names), _STEP_KINDS))
+    chains = _chains(names, features, steps)
+    return Extractor(names, Crf.fit(chains, labels.flatten().to_numpy(), len(names), _STEP_KINDS))
 
 
 def label_blocks(texts: list[str], main_text: str) -> list[int]:
@@ -144,7 +147,7 @@ def describe_page(html: str) -> tuple[list[str], list[list[str]], list[int]]:
 
 
 def _ancestries(blocks: Iterable[Block], elements: list[Element]) -> dict[Element, _Ancestry]:
-    """An element around nearly the whole page is no side region, whatever it is called, as in ``has-sidebar``."""
+    """An element around nearly the whole page is no side region, whatever it is called."""
     inside = Counter(block.element for block in blocks)
     for element in reversed(elements[1:]):
         inside[element.parent] += inside[element]
@@ -152,17 +155,16 @@ def _ancestries(blocks: Iterable[Block], elements: list[Element]) -> dict[Elemen
     ancestries = {elements[0]: _Ancestry()}
     for element in elements[1:]:
         wraps = inside[element] >= wrapping and element.tag in ("div", "form") or element.tag in ("html", "body")
-        ancestries[element] = _descend(ancestries[element.parent], element.tag, element.attributes, wraps)
+        inherited = ancestries[element.parent]
+        ancestries[element] = inherited if wraps else _descend(inherited, element.tag, element.attributes)
     return ancestries
 
 
 @lru_cache(maxsize=4096)
-def _descend(parent: _Ancestry, tag: str, attributes: str, wraps: bool) -> _Ancestry:
-    words = [tag, *_NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))]
+def _descend(parent: _Ancestry, tag: str, attributes: str) -> _Ancestry:
+    words = [tag, *_NAME_WORD.findall(_REMARK.sub("", " ".join(_NAMING.findall(attributes))))]
     named = {_REGION_OF.get(word.lower()) for word in words}
     region = "hidden" if _HIDDEN.search(attributes) else next((name for name in _REGION_NAMES if name in named), None)
-    if wraps:
-        return parent
     features = {f"under:{tag}"} if tag in _STRUCTURE else set()
     return _Ancestry(parent.features | features | ({f"in:{region}"} if region else set()), region or parent.region)
 
