@@ -9,6 +9,7 @@ from functools import cache
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import pytest
 from tokenizers import Tokenizer
 
 Texts = dict[int, str | None]
@@ -78,6 +79,8 @@ def alignment_score(item: list, passage: list) -> int:
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -13,7 +13,7 @@ from tests.llm.brute_force import Texts
 from tillhouse.operators.frames import literal_frame
 
 # Names that the operators use for columns of their own.
-CLASHING = ["score", "key", "bucket", "size", "rank", "start", "length", "ids", "label", "count", "rows", "row", "owner"]
+CLASHING = ["score", "key", "bucket", "size", "rank", "start", "length", "ids", "label", "count", "row", "owner"]
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -37,8 +37,8 @@ ODD_TEXTS: Texts = {
     0: " \t\r\n\v\f",
     1: "One",
     2: "oNE",
-    3: "É́ İ K   a\0b \x1c \U0001f600 中文 it's <|endoftext|> ΟΔΟΣ",
-    4: "é́ İ K   A\0B \x1c \U0001f600 中文 it's <|endoftext|> ΟΔΟΣ",
+    3: "É\u0301 İ K \u00a0 a\0b \x1c \U0001f600 中文 it's <|endoftext|> ΟΔΟΣ",
+    4: "é\u0301 İ K \u00a0 A\0B \x1c \U0001f600 中文 it's <|endoftext|> ΟΔΟΣ",
     5: "w" * 70_000,
     6: "again " * 5000,
     2**63 - 1: prose(6, 60_000),

@@ -46,7 +46,10 @@ def test_faulty_template_is_refused(template):
 
 
 def test_mandatory_wording_must_match_exactly(spark):
-    grant = "Permission is hereby granted, {} of charge, to any person obtaining a copy of {} to deal in the Work without restriction"
+    grant = (
+        "Permission is hereby granted, {} of charge, to any person obtaining a copy of {} "
+        "to deal in the Work without restriction"
+    )
     expected = {
         grant.format("FREE", "this font and its files,"): ["mit"],
         grant.format("devoid", "this font"): [],

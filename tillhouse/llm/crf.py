@@ -11,7 +11,7 @@ from tillhouse.llm.arrays import Ragged
 
 @dataclass(frozen=True)
 class Chains:
-    """The items of all chains, end to end: their ``features``, and by chain the kinds of their ``steps`` from the last."""
+    """The items of all chains, end to end: their ``features``, and by chain the kinds of ``steps`` to them."""
 
     features: Ragged
     steps: Ragged

@@ -135,7 +135,8 @@ def smith_waterman(item: np.ndarray, passages: Ragged) -> np.ndarray:
     rises by the gap's cost at each word and out of all reach from one passage to the next.
     """
     firsts = passages.bounds[:-1]
-    ramp = -GAP * np.arange(len(passages.values)) + MATCH * len(item) * np.repeat(np.arange(len(firsts)), passages.sizes)
+    passage = np.repeat(np.arange(len(passages)), passages.sizes)
+    ramp = -GAP * np.arange(len(passage)) + MATCH * len(item) * passage
     row, best = np.zeros_like(ramp), np.zeros_like(ramp)
     for word in item:
         diagonal = np.roll(row, 1)

@@ -40,7 +40,7 @@ class HashIndex:
         return cls(spark, folder, **layout)
 
     def directory(self) -> DataFrame:
-        """Each of the ``2 ** depth`` values of ``slot``, with its bucket's ``local_depth`` and first key, ``bucket``."""
+        """Each ``slot`` below ``2 ** depth``, with its bucket's ``local_depth`` and first key, ``bucket``."""
         return self.spark.read.parquet(f"{self.folder}/directory")
 
     def entries(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """The wording that names a licence, in the template markup of the SPDX licence list.
 
-``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out, and ``<<var;words="0-8">>`` stands for
-so many words of any kind. All else is mandatory, but for case and punctuation.
+``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out, and ``<<var;words="0-8">>``
+stands for so many words of any kind. All else is mandatory, but for case and punctuation.
 """
 
 # A licence's name alone.
@@ -29,7 +29,8 @@ _BSD_CONDITIONS = """
 NOTICES = (
     (
         "apache-2.0",
-        """<<beginOptional>>Licensed under the<<endOptional>> Apache License, <<beginOptional>>Version<<endOptional>> 2.0
+        """<<beginOptional>>Licensed under the<<endOptional>> Apache License,
+        <<beginOptional>>Version<<endOptional>> 2.0
         <<beginOptional>>(the "License"); you may not use this <<var;name="work";words="1-3">> except in compliance
         with the License.<<endOptional>>""",
     ),
@@ -40,8 +41,9 @@ NOTICES = (
     ("agpl-3.0", f"GNU Affero General Public {_GNU_VERSION} 3"),
     (
         "mit",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name="work";words="1-12">>
-        to deal in the <<var;name="work";words="1-3">> without restriction<<beginOptional>>, including
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of
+        <<var;name="work";words="1-12">> to deal in the <<var;name="work";words="1-3">>
+        without restriction<<beginOptional>>, including
         <<beginOptional>>without limitation<<endOptional>> the rights to use, copy, modify, merge, publish, distribute,
         sublicense, and/or sell copies<<endOptional>>""",
     ),

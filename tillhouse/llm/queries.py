@@ -29,6 +29,15 @@ GOOD_ENOUGH = 0.3
 SEQUENCE_END_ID = 2
 FILE_END_ID = 1
 
+# What ``exact_duplicates`` returns, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(body) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+      FROM documents)
+WINDOW copies AS (PARTITION BY body)
+"""
+
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where licences are named, the labels of names and notices, and the share of words in them."""
