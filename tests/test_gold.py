@@ -129,12 +129,12 @@ def test_sales_refresh_recomputes_only_what_changes_touch(spark, store, tmp_path
     summed = []
 
     def recording(facts):
-        summed.append(rows_of(facts, "order_id"))
+        summed.append(rows_of(facts, "customer_id"))
         return daily_sales(facts)
 
     monkeypatch.setattr(corrections, "daily_sales", recording)
     sales = GoldJob(spark, store.silver, store.gold, changed_dates_only=True).daily_sales()
-    assert (summed, sales.changed_since(1)) == ([[("m",)]] * 2, {"2025-05-02"})
+    assert (summed, sales.changed_since(1)) == ([[("mover",)]] * 2, {"2025-05-02"})
     assert rows_of(sales.read()) == rows_of(GoldJob(spark, store.silver, tmp_path / "rebuilt").daily_sales().read())
 
 

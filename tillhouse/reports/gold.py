@@ -30,9 +30,14 @@ FACT_COLUMNS = (
 
 def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order with its amounts, its customer's location and its product; null where an id is unknown."""
+    return with_facts(orders, customers, products).select(*FACT_COLUMNS)
+
+
+def with_facts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The columns that :func:`fact_orders` derives, added to orders that may lack their id and status."""
     facts = orders.withColumns({"order_date": utc_date("order_ts"), "gross_amount": gross(), "net_amount": net()})
     facts = look_up(facts, customers, "customer_id", "city", "state")
-    return look_up(facts, products, "product_id", "category", "product_name").select(*FACT_COLUMNS)
+    return look_up(facts, products, "product_id", "category", "product_name")
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
