@@ -22,25 +22,39 @@ _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 class SumOfSquares:
     """An online packer. It keeps the numbers of partly filled windows even over all fill levels.
 
-    Whatever length comes next then tends to find a window that it completes.
+    Whatever length comes next then tends to find a window that it completes. Some streams have no good packing, such
+    as copies of a text of just over half a window. So while the unused room exceeds the share ``most_padding`` of
+    what was placed, a piece is cut to fill the emptiest window instead of opening another.
     """
 
-    def __init__(self, capacity: int) -> None:
-        self._capacity = capacity
-        self._opened = 0
+    def __init__(self, capacity: int, most_padding: float = math.inf) -> None:
+        self._capacity, self._most_padding = capacity, most_padding
+        self._opened = self._placed = 0
         # How many windows stand at each level, and which. Empty and full ones do not count.
         self._counts = np.zeros(capacity + 1, np.int64)
         self._windows: defaultdict[int, list[int]] = defaultdict(list)
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Choose the level that leaves the least sum of squared counts, the highest of equal ones.
-
-        Returns the number of a window at that level, and the level.
-        """
+    def place(self, length: int) -> list[tuple[int, int, int]]:
+        """Place a piece. For each of its parts, mostly one: the window's number, the offset there and the length."""
+        parts = []
+        while length:
+            level = self._best_level(length)
+            room = self._opened * self._capacity - self._placed
+            if not level and length < self._capacity and room and room > self._most_padding * self._placed:
+                level = int(np.argmax(self._counts > 0))
+            taken = min(length, self._capacity - level)
+            parts.append((self._fill(level, taken), level, taken))
+            length -= taken
+        return parts
+
+    def _best_level(self, length: int) -> int:
+        """The level at which the piece leaves the least sum of squared counts; the highest of equal ones."""
         levels = np.append(np.flatnonzero(self._counts[: self._capacity - length + 1] > 0)[::-1], 0)
         leaving = np.where(levels > 0, 1 - 2 * self._counts[levels], 0)
         arriving = np.where(levels + length < self._capacity, 1 + 2 * self._counts[levels + length], 0)
-        level = int(levels[np.argmin(leaving + arriving)])
+        return int(levels[np.argmin(leaving + arriving)])
+
+    def _fill(self, level: int, length: int) -> int:
         if level:
             self._counts[level] -= 1
             window = self._windows[level].pop()
@@ -49,18 +63,21 @@ class SumOfSquares:
         if level + length < self._capacity:
             self._counts[level + length] += 1
             self._windows[level + length].append(window)
-        return window, level
+        self._placed += length
+        return window
 
 
-def pack(docs: DataFrame, encoding: Encoding, window: int = 4096, docs_per_stream: int = 16_384) -> DataFrame:
+def pack(
+    docs: DataFrame, encoding: Encoding, window: int = 4096, most_padding: float = 0.01, docs_per_stream: int = 16_384
+) -> DataFrame:
     """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``.
 
-    A document is its ids and the end id, so an empty one has one token. It is cut only if longer than a window, into
+    A document is its ids and the end id, so an empty one has one token. One that is longer than a window is cut into
     full windows and a rest. ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers.
 
     Pieces are dealt by hash into independent streams, and arrive there in a fixed random order. So copies and long
-    documents are spread out, and a repeated task packs as before. Each stream ends with some hundred windows not quite
-    full: about 0.3% of padding at the default ``docs_per_stream``, and less for longer streams.
+    documents are spread out, and a repeated task packs as before. A stream's padding is at most one window more than
+    ``most_padding`` of its tokens. Mixed lengths stay under that with hardly a further cut.
     """
     texts = identified_texts(docs)
     streams = max(1, math.ceil(texts.count() / docs_per_stream))
@@ -73,13 +90,17 @@ def pack(docs: DataFrame, encoding: Encoding, window: int = 4096, docs_per_strea
         return batch["doc_id"].take(doc), start, length, ids.sizes[doc], Ragged.of_sizes(ids.values, length).to_binary()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packers = defaultdict(lambda: SumOfSquares(window))
+        packers = defaultdict(lambda: SumOfSquares(window, most_padding))
         for batch in batches:
-            arrivals = rows_in([batch.select(["stream", "length"])])
-            number, offset = np.array([packers[stream].place(length) for stream, length in arrivals]).T
+            parts = []
+            for doc_id, start, length, doc_tokens, stream in rows_in([batch.drop_columns("ids")]):
+                for number, offset, taken in packers[stream].place(length):
+                    parts.append((doc_id, start, taken, doc_tokens, number * streams + stream, offset))
+                    start += taken
+            doc_ids, starts, lengths, doc_tokens, sequence_ids, offsets = zip(*parts)
             wide = np.frombuffer(b"".join(batch["ids"].to_pylist()), encoding.dtype).astype("<u4")
-            ids = Ragged.of_sizes(wide, batch["length"].to_numpy()).to_binary()
-            yield *batch.columns[:4], ids, number * streams + batch["stream"].to_numpy(), offset
+            ids = Ragged.of_sizes(wide, lengths).to_binary()
+            yield doc_ids, starts, lengths, doc_tokens, ids, sequence_ids, offsets
 
     lot = F.xxhash64("doc_id", "start")
     dealt = map_batches(texts, cut, _PIECE).withColumn("stream", F.pmod(lot, streams).cast("int"))
