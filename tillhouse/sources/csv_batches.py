@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.functions.csv_text import is_whole_record
+from tillhouse.functions import csv_text
 from tillhouse.functions.payloads import to_payload
 from tillhouse.operators.frames import literal_frame, union_all
+from tillhouse.sources import csv_lines
 from tillhouse.sources.folders import Folder, Location
 
 log = logging.getLogger(__name__)
@@ -38,13 +40,22 @@ _MAX_FILE_AGE = "36500d"
 
 _RENAMES_AT_ONCE = 8
 
+# Counting quotes costs a shuffle, which pays only for a file of more splits than this.
+_MOST_SPLITS_READ_WHOLE = 4
+
+
+class _Reading(Enum):
+    IN_SPLITS = auto()
+    BY_COUNTING_QUOTES = auto()
+    WHOLE = auto()
+
 
 class _Form(NamedTuple):
     """What the files have in common that one scan can read."""
 
     entity_name: str
     header: tuple[str, ...]
-    line_per_record: bool
+    reading: _Reading
 
 
 @dataclass(frozen=True)
@@ -52,8 +63,9 @@ class Exports:
     """Exported files, grouped so that each is read by its own header. A source may add or reorder columns any day.
 
     One scan of the lines, which splits like any text, finds each file's header and whether a quoted value crosses a
-    line. Files in which none does are then read in splits too; the others take a task each. A file whose first line
-    names none of its entity's fields is ``unreadable`` and left out.
+    line. Files in which none does are then read in splits too. Of the others, large ones are split by counting
+    their quotes, and only small or wrongly quoted ones take a task each. A file whose first line names none of its
+    entity's fields is ``unreadable`` and left out.
     """
 
     spark: SparkSession
@@ -65,7 +77,7 @@ class Exports:
         """All files of the entities, from one listing of the folder. A missing folder has none."""
         if not Folder(spark, raw_dir).exists():
             return cls(spark, {}, [])
-        return cls._of_lines(spark.read.options(**_files_of(entities)).text(str(raw_dir)), entities)
+        return cls._of_lines(spark.read.options(**_files_of(entities)).text(str(raw_dir), lineSep="\n"), entities)
 
     @classmethod
     def of_arrivals(cls, arrivals: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Exports:
@@ -73,27 +85,29 @@ class Exports:
         spark, paths = arrivals.sparkSession, [_without_globs(path) for [path] in arrivals.collect()]
         if not paths:
             return cls(spark, {}, [])
-        return cls._of_lines(spark.read.text(paths, recursiveFileLookup=True), entities)
+        return cls._of_lines(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), entities)
 
     @classmethod
     def _of_lines(cls, lines: DataFrame, entities: Sequence[Entity]) -> Exports:
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        found = (
-            lines.select("_metadata.file_path", "value", place.alias("place"))
-            .where("value <> ''")
-            .groupBy("file_path")
-            .agg(F.min_by("value", "place"), F.bool_and(is_whole_record("value")))
-        )
+        spark, found = lines.sparkSession, sorted(_survey(lines).collect())
+        most_bytes = _MOST_SPLITS_READ_WHOLE * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        # Where lines end in CRLF, Spark's own reader would also turn a CRLF inside a value into LF.
+        countable = {file.url for file in found if not file.line_per_record and (file.size > most_bytes or file.crlf)}
+        if countable:
+            countable -= csv_lines.with_stray_quotes(spark, [_without_globs(unquote(url)) for url in countable])
+
         by_file_name = {f"{entity.name}.csv": entity for entity in entities}
         files, unreadable = defaultdict(list), []
-        for url, first_line, line_per_record in sorted(found.collect()):
+        for url, _, first_line, _, line_per_record in found:
             entity, header = by_file_name[unquote(url).rpartition("/")[2]], _names_in(first_line)
             if entity.fields.keys() & header:
-                files[_Form(entity.name, header, line_per_record)].append(_without_globs(unquote(url)))
+                across_lines = _Reading.BY_COUNTING_QUOTES if url in countable else _Reading.WHOLE
+                form = _Form(entity.name, header, _Reading.IN_SPLITS if line_per_record else across_lines)
+                files[form].append(_without_globs(unquote(url)))
             else:
                 log.warning("%s is left out: its first line names none of the fields of %s", url, entity.name)
                 unreadable.append(url)
-        return cls(lines.sparkSession, files, unreadable)
+        return cls(spark, files, unreadable)
 
     def payloads(self, entity: Entity) -> DataFrame:
         """The records as ``payload`` and ``source_file``. Undeclared columns are kept for a later reading."""
@@ -108,14 +122,24 @@ class Exports:
     def _read(self, entity: Entity, schema: str, choose: Callable[[dict[str, Column]], list[Column]]) -> DataFrame:
         """What is chosen from each file's columns by name. Of columns with the same name the first counts."""
         no_rows, parts = literal_frame(self.spark, [], f"{schema}, source_file string"), []
-        for (name, header, line_per_record), paths in self.files.items():
-            if name == entity.name:
-                reader = self.spark.read.schema(", ".join(f"c{place} string" for place in range(len(header))))
-                rows = reader.options(**_DIALECT).csv(paths, multiLine=not line_per_record, recursiveFileLookup=True)
-                columns = {column: F.col(f"c{header.index(column)}") for column in header}
-                parts.append(rows.select(*choose(columns), "_metadata.file_path").toDF(*no_rows.columns))
+        for form, paths in self.files.items():
+            if form.entity_name == entity.name:
+                columns = {name: F.col(f"c{form.header.index(name)}") for name in form.header}
+                parts.append(self._by_position(form, paths).select(*choose(columns), "url").toDF(*no_rows.columns))
         return union_all(parts or [no_rows])
 
+    def _by_position(self, form: _Form, paths: Sequence[str]) -> DataFrame:
+        """The records' values as ``c0``, ``c1`` and so on, with their file's ``url``."""
+        places = range(len(form.header))
+        if form.reading is _Reading.BY_COUNTING_QUOTES:
+            # A generator, so that a record is split once for all its columns.
+            values = F.explode(F.array(csv_text.values(F.col("record")))).alias("values")
+            records = csv_lines.read_records(self.spark, paths).select(values, "file_path")
+            return records.selectExpr(*(f"nullif(get(values, {it}), '') AS c{it}" for it in places), "file_path AS url")
+        reader = self.spark.read.schema(", ".join(f"c{place} string" for place in places)).options(**_DIALECT)
+        rows = reader.csv(paths, multiLine=form.reading is _Reading.WHOLE, recursiveFileLookup=True)
+        return rows.selectExpr("*", "_metadata.file_path AS url")
+
 
 def arriving_files(
     spark: SparkSession, raw_dir: Location, entities: Sequence[Entity] = ENTITIES, files_per_batch: int | None = None
@@ -128,6 +152,28 @@ def arriving_files(
     return reader.schema(listing).load(str(raw_dir)).select("path")
 
 
+def _survey(lines: DataFrame) -> DataFrame:
+    """One row for each file that has a line."""
+    described = lines.selectExpr(
+        "_metadata.file_path AS url",
+        "_metadata.file_size AS size",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{csv_lines.WITHOUT_LINE_END} AS line",
+        r"endswith(value, '\r') AS crlf",
+    )
+    is_record = csv_text.is_whole_record(described.line) & ~described.line.contains("\r")
+    return (
+        described.where("line <> ''")
+        .groupBy("url", "size")
+        .agg(
+            F.expr(r"substring_index(min_by(line, place), '\r', 1) AS first_line"),
+            F.expr("min_by(crlf, place) AS crlf"),
+            # With a set among the aggregates, Spark hashes the lines by their file instead of sorting them.
+            F.array_min(F.collect_set(is_record)).alias("line_per_record"),
+        )
+    )
+
+
 def _files_of(entities: Sequence[Entity]) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{','.join(entity.name for entity in entities)}}}.csv"}
 
