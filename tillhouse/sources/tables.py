@@ -208,10 +208,22 @@ class Table:
         return [self._log.state_at(version) for version in range(until, after, -1)]
 
     def _places(self, version: int, newest: int) -> dict[str, list[str]]:
-        """For each partition or file of a version, the folders in which it lies after the newest write."""
+        """For each partition or file of a version, the folders in which it lies after the newest write.
+
+        While that write may still be moving files, the listing is repeated until it stands still.
+        """
+        last, before = self._log.state_at(newest), None
+        while True:
+            moving = bool(last) and self._parent.exists(self._of(last, "new"))
+            places = self._list_places(version, newest, moving)
+            if not moving or places == before:
+                return places
+            before = places
+
+    def _list_places(self, version: int, newest: int, moving: bool) -> dict[str, list[str]]:
         places = {name: [self._name] for name in self._parent.children(self._name)}
         last, unmoved = self._log.state_at(newest), set()
-        if last and self._parent.exists(self._of(last, "new")):
+        if moving:
             unmoved = set(last["replaced"]) - set(self._parent.children(self._of(last, "old")))
             places = {name: folders for name, folders in places.items() if name not in unmoved}
             for name in self._parent.children(self._of(last, "new")) if version == newest else ():

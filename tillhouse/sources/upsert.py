@@ -34,7 +34,9 @@ def upsert(
     if not folders:
         table.overwrite(incoming, step)
     elif not all("=" in folder for folder in folders):
-        table.overwrite(merge(table.read(), incoming, keys, order), step, arrange=False)
+        stored = table.read()
+        inserts = incoming.join(stored.join(incoming, list(keys), "left_semi"), list(keys), "left_anti")
+        table.overwrite(union_all([merge(stored, incoming, keys, order, insert=False), inserts]), step, arrange=False)
     else:
         column = table.partition_by[0]
         with cached(_locate(table, incoming, keys, order[0])) as located:
