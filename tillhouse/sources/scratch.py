@@ -22,6 +22,8 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot key's partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches for Python are held outside the heap, by the executor and again by its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
