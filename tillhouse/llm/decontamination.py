@@ -25,6 +25,7 @@ from tillhouse.llm.corpus import identified_texts, or_empty
 from tillhouse.llm.tasks import Columns, map_batches
 from tillhouse.llm.words import ALPHANUMERIC, hash_ngrams, hash_words
 from tillhouse.operators.frames import union_all
+from tillhouse.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -157,7 +158,8 @@ def _corpus_frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
         counts = np.bincount(vocabulary.value.get_indexer(hash_words(batch["text"], ALPHANUMERIC).values) + 1)
         return np.flatnonzero(counts), counts[counts > 0]
 
-    totals = map_batches(texts.select("text"), tally, "slot long, count long").groupBy("slot").sum("count").toArrow()
+    tallies = map_batches(texts.select("text"), tally, "slot long, count long")
+    totals = materialize(tallies.groupBy("slot").agg(F.sum("count").alias("count"))).toArrow()
     counts = np.ones(len(distinct) + 1)
     counts[totals[0].to_numpy()] += totals[1].to_numpy()
     return (counts / counts.sum())[places + 1]

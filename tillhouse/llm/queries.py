@@ -20,7 +20,7 @@ from tillhouse.llm.secret_scan import scan_secrets
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokens import Encoding
 from tillhouse.llm.warc import read_warc, write_warc
-from tillhouse.sources.scratch import workspace
+from tillhouse.sources.scratch import materialize, workspace
 
 # A fifth of the labels is never learned from, so that the classifier can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -122,6 +122,5 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces, with a checksum in place of their ids."""
     pieces = pack(docs, Encoding.load(docs.sparkSession, SEQUENCE_END_ID))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    columns = ["doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return materialize(pieces.selectExpr(*columns))

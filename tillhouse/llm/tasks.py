@@ -25,7 +25,7 @@ from tillhouse.sources.scratch import workspace
 
 Columns = Sequence[Any]
 
-# The text that a function sees at once. Its working arrays take some twenty times as much.
+# About the text that a function sees at once. Its working arrays take some twenty times as much.
 SLICE_BYTES = 4 << 20
 
 _shipping = Lock()
@@ -47,6 +47,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(piece for batch in batches for piece in _slices(batch)):
             yield _as_batch(columns, result)
+        # The worker lives on, and would keep this from whatever it runs next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -100,7 +102,8 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    starts = np.flatnonzero(first_of_run(np.cumsum(sizes) // SLICE_BYTES))
+    slices = max(1, round(sizes.sum() / SLICE_BYTES))
+    starts = np.flatnonzero(first_of_run((np.cumsum(sizes) - sizes) * slices // (sizes.sum() + 1)))
     for start, length in zip(starts, np.diff(starts, append=batch.num_rows)):
         yield batch.slice(start, length)
 
