@@ -89,7 +89,7 @@ class Exports:
 
     @classmethod
     def _of_lines(cls, lines: DataFrame, entities: Sequence[Entity]) -> Exports:
-        spark, found = lines.sparkSession, sorted(_survey(lines).collect())
+        spark, found = lines.sparkSession, sorted(_describe_files(lines).collect())
         most_bytes = _MOST_SPLITS_READ_WHOLE * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         # Where lines end in CRLF, Spark's own reader would also turn a CRLF inside a value into LF.
         countable = {file.url for file in found if not file.line_per_record and (file.size > most_bytes or file.crlf)}
@@ -152,7 +152,7 @@ def arriving_files(
     return reader.schema(listing).load(str(raw_dir)).select("path")
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _describe_files(lines: DataFrame) -> DataFrame:
     """One row for each file that has a line."""
     described = lines.selectExpr(
         "_metadata.file_path AS url",
