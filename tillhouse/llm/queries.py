@@ -74,7 +74,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *(counted("kind", kind) for kind in ("assign", "access", "hex")),
         f"sha2({listed('filter(spans, s -> s.always)')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
-        *(counted("verdict", verdict) for verdict in ("live", "example")),
+        *(counted("status", status) for status in ("live", "example")),
     )
 
 
