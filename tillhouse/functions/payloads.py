@@ -15,6 +15,9 @@ _NEXT_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 )
 
+# The end of a number that the parser might rewrite. Most payloads have none, and are spared the search above.
+_FRAGILE_NUMBER = r"[.eE+-]\d++\s*+[,}\]]"
+
 # A Unicode noncharacter, which is rare enough in text to make a cheap first test for a mark.
 _FENCE = "\ufdd0"
 
@@ -42,8 +45,9 @@ def payload_fields(name: str, fields: Collection[str]) -> Column:
         return f"if(contains({text}, '{_FENCE}'), {bare}, {text}) AS `{field}`"
 
     seal = f"xxhash64(`{name}`)"
+    quoted = f"""regexp_replace(`{name}`, r'{_NEXT_NUMBER}', concat_ws({mark(seal)}, '$1"', '$2', '"'))"""
     return _from_one_object(
-        f"""regexp_replace(`{name}`, r'{_NEXT_NUMBER}', concat_ws({mark(seal)}, '$1"', '$2', '"'))""",
+        f"if(`{name}` RLIKE r'{_FRAGILE_NUMBER}', {quoted}, `{name}`)",
         f"struct<{', '.join(f'`{field}`: string' for field in [*fields, '_seal'])}>",
         f"struct({', '.join(map(unmarked, fields))})",
         seal,
