@@ -125,8 +125,9 @@ def test_quarantine_is_partitioned_and_not_written_without_rejections(spark, sto
     quarantine(records(spark, CUSTOMERS, {}), CUSTOMERS, store.quarantine)
     for _ in range(2):
         quarantine(records(spark, ORDERS, {"quantity": "0"}, {"order_id": None}), ORDERS, store.quarantine)
-    assert [path.name for path in Path(store.quarantine).iterdir()] == ["orders"]
-    assert list(Path(store.quarantine).glob("orders/*/rejected_date=*/rejection_reason=invalid_quantity/*.parquet"))
+    assert {path.name for path in Path(store.quarantine).iterdir()} == {"orders", "_versions"}
+    assert [path.name for path in Path(store.quarantine, "_versions").iterdir()] == ["orders"]
+    assert list(Path(store.quarantine).glob("orders/rejected_date=*/rejection_reason=invalid_quantity/*.parquet"))
     summary = summarize_quarantine(spark, store.quarantine)
     assert summary.count() == 18
     assert rows_of(summary.where("quarantined_rows > 0")) == [

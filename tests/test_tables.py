@@ -154,6 +154,7 @@ def test_write_that_stops_between_two_moves_is_read_whole_and_then_finished(date
         write(dated)
     assert rows_of(reopened(dated).read()) == expected
     assert rows_of(reopened(dated).read(version=1), "id") == [("a",), ("b",)]
+    assert reopened(dated).superseded(keep_versions=1) == []
     write(reopened(dated))
     assert found_by_other_tools(dated) == expected
 

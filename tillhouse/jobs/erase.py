@@ -39,7 +39,7 @@ def erase_customers(spark: SparkSession, store: Store, customer_ids: DataFrame,
 
     disposal = Folder(spark, disposal_dir)
     for (layer, name), table in store_tables(spark, store).items():
-        for path in table.superseded(keep_versions=1, writer_is_stopped=True):
+        for path in table.settled().superseded(keep_versions=1, writer_is_stopped=True):
             disposal.take_in(path, f"{layer}/{name}/{uuid4().hex}")
 
 

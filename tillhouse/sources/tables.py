@@ -192,12 +192,12 @@ class Table:
         """
         found = []
         for name in self._parent.children(self._versions):
-            number = name.partition("-")[0]
+            number, old, new = name.partition("-")[0], f"{self._versions}/{name}/old", f"{self._versions}/{name}/new"
             if number.isdigit() and (int(number) <= self.version or writer_is_stopped):
                 if name != self.write_id(int(number)):
-                    found.append(f"{self._versions}/{name}/new")
-                elif int(number) <= self.version - keep_versions + 1:
-                    found.append(f"{self._versions}/{name}/old")
+                    found.append(new)
+                elif int(number) <= self.version - keep_versions + 1 and not self._parent.exists(new):
+                    found.append(old)
         return [f"{self._parent.path}/{folder}" for folder in found if self._parent.exists(folder)]
 
     def _of(self, write: dict[str, Any], part: str) -> str:
