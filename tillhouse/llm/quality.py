@@ -6,7 +6,9 @@ listings, shouting and stuffed keywords in any language, also where no word of t
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -41,9 +43,8 @@ class QualityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def margins(self, features: Ragged) -> np.ndarray:
-        vectors = _vectors(features, self.ratios)
-        return vectors.with_values(vectors.values * self.weights[features.values]).sums() + self.bias
+    def margins(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        return np.array([self.weights.take(at) @ _vector(at, self.ratios) for at in features], float) + self.bias
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``: the probability of good quality, from its whole text alone.
@@ -53,7 +54,7 @@ class QualityModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def score(batch: pa.RecordBatch) -> Columns:
-            margins = model.value.margins(ngram_features(batch["text"])).astype(float)
+            margins = model.value.margins(ngram_features(batch["text"]))
             return batch["doc_id"], _sigmoid(model.value.slope * margins + model.value.shift)
 
         return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
@@ -81,8 +82,10 @@ def fit_quality(
     with staging(docs.sparkSession) as stage:
         examples = join_by_id(texts, stage(chosen.select("doc_id", "label")), "inner")
         sample = map_batches(examples, describe, "doc_id long, label int, features array<int>").toArrow()
-    sample = sample.sort_by("doc_id")
-    return _fit_calibrated(Ragged.from_arrow(sample["features"]), sample["label"].to_numpy() == 1, cost)
+    # Views of the rows as they came, so that the sample is held only once.
+    rows = [row for chunk in sample["features"].chunks for row in Ragged.from_arrow(chunk)]
+    order = np.argsort(sample["doc_id"].to_numpy())
+    return _fit_calibrated([rows[place] for place in order], sample["label"].to_numpy()[order] == 1, cost)
 
 
 def ngram_features(texts: pa.Array) -> Ragged:
@@ -102,26 +105,32 @@ def ngram_features(texts: pa.Array) -> Ragged:
     return features.distinct()
 
 
-def log_count_ratios(features: Ragged, good: np.ndarray) -> np.ndarray:
+def log_count_ratios(features: Sequence[np.ndarray], good: np.ndarray) -> np.ndarray:
     """How much likelier each n-gram is in good texts than in bad ones.
 
     Both classes are smoothed in proportion to their size, so an n-gram that neither has counts for nothing.
     """
-    in_good = np.repeat(good, features.sizes)
-    counts = [np.bincount(features.values[chosen], minlength=_FEATURES) for chosen in (in_good, ~in_good)]
+    counts = np.zeros((2, _FEATURES), np.int32)
+    for at, is_good in zip(features, good):
+        counts[0 if is_good else 1][at] += 1
     totals = [max(1, count.sum()) for count in counts]
     shares = [count / total + 1 / min(totals) for count, total in zip(counts, totals)]
     return np.log(shares[0] / shares[1]).astype(np.float32)
 
 
 def dual_coordinate_descent(
-    features: Ragged, vectors: Ragged, signs: np.ndarray, cost: float, tolerance: float = 0.1, most_passes: int = 50
+    features: Iterable[np.ndarray],
+    vectors: Iterable[np.ndarray],
+    signs: np.ndarray,
+    cost: float,
+    tolerance: float = 0.1,
+    most_passes: int = 50,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the L2-regularised hinge loss (Hsieh et al., ICML 2008).
 
     Each step solves for one example's dual variable. It ends when no projected gradient exceeds ``tolerance``.
     """
-    weights, bias, duals = np.zeros(_FEATURES, np.float32), 0.0, [0.0] * len(features)
+    weights, bias, duals = np.zeros(_FEATURES, np.float32), 0.0, [0.0] * len(signs)
     examples = [(at, x, sign, float(x @ x) + 1) for at, x, sign in zip(features, vectors, signs.tolist())]
     random = np.random.default_rng(0)
     for _ in range(most_passes):
@@ -140,20 +149,19 @@ def dual_coordinate_descent(
     return weights, bias
 
 
-def _vectors(features: Ragged, ratios: np.ndarray) -> Ragged:
-    """The indicators scaled by their ratios, at unit length so that long texts weigh no more than short ones."""
-    scaled = ratios[features.values]
-    lengths = np.sqrt(features.with_values(scaled * scaled).sums())
-    scaled /= np.repeat(np.maximum(lengths, 1e-6), features.sizes)
-    return features.with_values(scaled)
+def _vector(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """A text's indicators scaled by their ratios, at unit length so that a long text weighs no more than a short."""
+    scaled = ratios.take(features)
+    return scaled / max(np.linalg.norm(scaled), 1e-6)
 
 
-def _fit(features: Ragged, good: np.ndarray, cost: float) -> QualityModel:
+def _fit(features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     ratios = log_count_ratios(features, good)
-    return QualityModel(ratios, *dual_coordinate_descent(features, _vectors(features, ratios), 2 * good - 1, cost))
+    vectors = (_vector(at, ratios) for at in features)
+    return QualityModel(ratios, *dual_coordinate_descent(features, vectors, 2 * good - 1, cost))
 
 
-def _fit_calibrated(features: Ragged, good: np.ndarray, cost: float) -> QualityModel:
+def _fit_calibrated(features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     """Fit the SVM, and Platt's sigmoid on margins from models that have not seen the examples."""
     goods, bads = good.sum(), (~good).sum()
     if not goods or not bads:
@@ -166,8 +174,8 @@ def _fit_calibrated(features: Ragged, good: np.ndarray, cost: float) -> QualityM
     fold_of = np.where(good, np.cumsum(good), np.cumsum(~good)) % _CALIBRATION_FOLDS
     margins = np.zeros(len(good))
     for fold in range(_CALIBRATION_FOLDS):
-        seen, unseen = np.flatnonzero(fold_of != fold), np.flatnonzero(fold_of == fold)
-        margins[unseen] = _fit(features.take(seen), good[seen], cost).margins(features.take(unseen))
+        seen = fold_of != fold
+        margins[~seen] = _fit(list(compress(features, seen)), good[seen], cost).margins(compress(features, ~seen))
     targets = np.where(good, (goods + 1) / (goods + 2), 1 / (bads + 2))
     return QualityModel(model.ratios, model.weights, model.bias, *_fit_sigmoid(margins, targets))
 
