@@ -24,7 +24,7 @@ from tillhouse.sources.folders import Location
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 40 << 20
 _TEXTS_PER_CALL = 4096
 _WHITE_SPACE_PROBE = " It's  one,\ttwo.\n\nThree 45 \r\n(é)\f-\vend "
 
