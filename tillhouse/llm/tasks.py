@@ -49,7 +49,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(piece for batch in batches for piece in _slices(batch)):
             yield _as_batch(columns, result)
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -71,7 +71,7 @@ def reduce_parts(rows: DataFrame, parts: int, function: Callable[..., Columns],
     def run(table: pa.Table) -> pa.Table:
         columns = (pc.list_flatten(column).to_numpy() for column in table.columns[1:])
         reduced = _as_batch(function(*columns), result)
-        _release_memory()
+        release_memory()
         return pa.Table.from_batches([reduced])
 
     return rows.repartitionById(parts, "part").groupBy("part").applyInArrow(run, schema)
@@ -95,6 +95,13 @@ def in_batches(rows: Iterable[tuple], size: Callable[[tuple], int]) -> Iterator[
         yield list(zip(*held))
 
 
+def release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep their high-water mark from the rest of the executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)
@@ -111,13 +118,6 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, length)
 
 
-def _release_memory() -> None:
-    """A worker outlives its task, and its allocators would keep their high-water mark from the rest of the executor."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, present and future, whether or not it is installed there."""
     context = spark.sparkContext

@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.tasks import release_memory
 from tillhouse.sources.folders import Location
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -47,6 +48,7 @@ class Encoding:
     def encode(self, texts: pa.Array) -> Ragged:
         """Each whole text's ids, without added special tokens, and then the end id. A null text has only that."""
         ids = _encoder(self.definition.value, self.dtype).encode(texts.fill_null(""))
+        release_memory()
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self.end_id), ids.sizes + 1)
 
 
