@@ -19,7 +19,7 @@ from tillhouse.sources.layers import Store
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """Its time zone is far from UTC, so that any dependence on it shows."""
+    """Its time zone is far from UTC, so that any dependence on it shows. As on a cluster, a failed task runs again."""
     settings = {
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the JVM's optimizing compiler.
@@ -29,7 +29,7 @@ def spark() -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = create_session("local[*]", settings)
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
