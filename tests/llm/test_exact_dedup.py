@@ -21,21 +21,25 @@ def expected_groups(texts):
     return sorted((it, max(ids), len(ids), it == max(ids), digest) for digest, ids in groups.items() for it in ids)
 
 
-def test_overfull_buckets_split_and_a_hot_text_is_compared_in_stripes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus, "MOST_BROADCAST_IDS", 0)
-    texts = ODD_TEXTS | {number: "Hot" if number % 3 == 0 else f"text {number % 200}" for number in range(10, 610)}
-    index = build_index(documents(spark, with_stray_rows(texts)), tmp_path, bucket_keys=12, stripe_rows=10)
-    assert rows_of(index.duplicates()) == expected_groups(texts)
-
+def assert_routes_to_buckets_with_room(index):
     slots = rows_of(index.directory(), "slot", "local_depth", "bucket")
     assert [slot for slot, *_ in slots] == list(range(2**index.depth))
-    assert min(depth for _, depth, _ in slots) < max(depth for _, depth, _ in slots) == index.depth
+    assert max(depth for _, depth, _ in slots) == index.depth
     keys = defaultdict(set)
     for bucket, key in rows_of(index.entries(), "bucket", "key"):
         _, depth, routed_to = slots[key >> index.key_bits - index.depth]
         assert bucket == routed_to <= key < bucket + 2 ** (index.key_bits - depth)
         keys[bucket].add(key)
-    assert max(map(len, keys.values())) <= 12
+    assert max(map(len, keys.values())) <= index.bucket_keys
+
+
+def test_overfull_buckets_split_and_a_hot_text_is_compared_in_stripes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "MOST_BROADCAST_IDS", 0)
+    texts = ODD_TEXTS | {number: "Hot" if number % 3 == 0 else f"text {number % 200}" for number in range(10, 610)}
+    index = build_index(documents(spark, with_stray_rows(texts)), tmp_path, bucket_keys=12, stripe_rows=10)
+    assert rows_of(index.duplicates()) == expected_groups(texts)
+    assert_routes_to_buckets_with_room(index)
+    assert rows_of(index.directory(), "min(local_depth) < max(local_depth)") == [(True,)]
 
 
 def test_texts_whose_keys_collide_are_chained_and_told_apart_by_their_bytes(spark, tmp_path):
@@ -48,6 +52,22 @@ def test_texts_whose_keys_collide_are_chained_and_told_apart_by_their_bytes(spar
     assert rows_of(index.find(new, documents(spark, texts))) == [(20, 4), (22, 9)]
 
 
+def test_added_batch_gives_the_groups_of_a_full_build_and_doubles_the_directory(spark, tmp_path):
+    first = {number: f"text {number % 20}" for number in range(100, 140)} | {140: None}
+    later = {number: f"TEXT {number % 60 + 10}" for number in [*range(50), *range(170, 185)]} | {50: ""}
+    build_index(documents(spark, first), tmp_path / "1", bucket_keys=8, stripe_rows=2, key_bits=8)
+    index = HashIndex.open(spark, tmp_path / "1")
+    batch = documents(spark, with_stray_rows(later | {100: first[100], 101: "text 15"}))
+    index.extended(batch, documents(spark, first), tmp_path / "2")
+
+    grown = HashIndex.open(spark, tmp_path / "2")
+    assert rows_of(grown.duplicates()) == expected_groups(first | later)
+    assert rows_of(grown.entries(), "max(link) > 0", "count(DISTINCT key, link)") == [(True, 71)]
+    assert grown.depth > index.depth
+    assert_routes_to_buckets_with_room(grown)
+    assert rows_of(index.duplicates()) == expected_groups(first)
+
+
 def test_unfinished_index_cannot_be_opened(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         HashIndex.open(spark, tmp_path)

@@ -7,7 +7,7 @@ on the bytes, so the result does not depend on the hash being free of collisions
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
@@ -21,6 +21,7 @@ from tillhouse.sources.folders import Journal, Location
 from tillhouse.sources.scratch import Stage, staging
 
 _DIGEST_BITS = 60
+_ENTRY = ("bucket", "key", "link", "doc_id", "keep_id", "group_size", "text_sha256")
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,8 @@ class HashIndex:
     folder: Location
     depth: int
     key_bits: int
+    bucket_keys: int
+    stripe_rows: int
 
     @classmethod
     def open(cls, spark: SparkSession, folder: Location) -> HashIndex:
@@ -41,7 +44,7 @@ class HashIndex:
 
     def directory(self) -> DataFrame:
         """Each ``slot`` below ``2 ** depth``, with its bucket's ``local_depth`` and first key, ``bucket``."""
-        return self.spark.read.parquet(f"{self.folder}/directory")
+        return self.spark.read.schema("slot long, local_depth int, bucket long").parquet(f"{self.folder}/directory")
 
     def entries(self) -> DataFrame:
         """Per document: its ``bucket``, ``key`` and ``link`` in the chain, then the columns of ``duplicates``."""
@@ -58,10 +61,82 @@ class HashIndex:
         """The ``doc_id`` of each new document that equals an indexed one, with the ``keep_id`` of that text."""
         new = _with_keys(_folded(new_docs), self.key_bits)
         heads = self.entries().where("doc_id = keep_id").select("bucket", "key", "keep_id")
-        chained = attach(_routed(new, self.directory(), self.key_bits - self.depth), heads, ["bucket", "key"])
+        chained = attach(self._routed(new), heads, ["bucket", "key"])
         compared = attach(chained, _folded(indexed_docs).toDF("keep_id", "stored"), ["keep_id"])
         return compared.where("body = stored").select("doc_id", "keep_id")
 
+    def extended(self, new_docs: DataFrame, indexed_docs: DataFrame, folder: Location) -> HashIndex:
+        """An index in the new ``folder`` that also holds ``new_docs``, with the groups that a full build would give.
+
+        No indexed text is hashed again, and only one per group is compared, where a new text has its key. The
+        directory goes on doubling from its present depth. An id that is indexed already is passed over, so a
+        batch may be added twice. This index stays as it is for its readers.
+        """
+        entries, bodies = self.entries(), _folded(new_docs)
+        with staging(self.spark) as stage:
+            added = stage(_with_keys(bodies, self.key_bits).drop("body").join(entries, "doc_id", "left_anti"))
+            heads = entries.where("doc_id = keep_id").join(added.select("key").distinct(), "key", "left_semi")
+            heads = stage(heads.select(*added.columns, F.col("group_size").alias("copies")))
+            grown = self._with_room_for(union_all([entries, added]), self.directory(), folder, stage)
+
+            rivals = union_all([added.withColumn("copies", F.lit(1)), heads])
+            texts = union_all(
+                join_by_id(docs, wanted.select("doc_id"), "left_semi")
+                for docs, wanted in [(bodies, added), (_folded(indexed_docs), heads)]
+            )
+            chains = grown._chained(rivals, texts, stage)
+            place = "struct(link, keep_id, group_size)"
+            followers = attach(entries, chains.selectExpr("doc_id AS keep_id", f"{place} AS now"), ["keep_id"], "left")
+            followers = followers.withColumn("now", F.expr(f"coalesce(now, {place})")).select(*added.columns, "now.*")
+            every = union_all([grown._routed(followers), chains.join(added, "doc_id", "left_semi")])
+            return grown._filled(stage(every.select(chains.columns)))
+
+    def _with_room_for(self, keyed: DataFrame, directory: DataFrame, folder: Location, stage: Stage) -> HashIndex:
+        """Begin an index in ``folder`` by doubling this depth's directory until the keys leave no bucket overfull.
+
+        Only overfull buckets split; the others get two slots for each.
+        """
+        keys, depth = stage(keyed.select("key").distinct()), self.depth
+        while not (overfull := stage(_overfull(keys, self.key_bits - depth, self.bucket_keys))).isEmpty():
+            depth += 1
+            directory = directory.join(overfull, "slot", "left").selectExpr(
+                "explode(array(2 * slot, 2 * slot + 1)) AS slot",
+                f"if(load IS NULL, local_depth, {depth}) AS local_depth",
+            )
+        first_key = F.expr(f"shiftleft(shiftright(slot, {depth} - local_depth), {self.key_bits} - local_depth)")
+        directory.withColumn("bucket", first_key).write.parquet(f"{folder}/directory")
+        return replace(self, folder=folder, depth=depth)
+
+    def _routed(self, keyed: DataFrame) -> DataFrame:
+        """The rows with the ``bucket`` that the directory names for their key."""
+        slots = keyed.select("*", _slot(self.key_bits - self.depth))
+        return attach(slots, self.directory().select("slot", "bucket"), ["slot"]).drop("slot")
+
+    def _chained(self, keyed: DataFrame, bodies: DataFrame, stage: Stage) -> DataFrame:
+        """The entries of keyed texts that each stand for some ``copies``.
+
+        A pass settles one link of every chain: the texts that equal the one with the largest id under their key.
+        """
+        pending, settled = self._routed(keyed), []
+        for link in count():
+            heads = pending.groupBy("key").agg(F.expr("max(doc_id) AS keep_id"), F.expr("count(*) AS rivals"))
+            entries = stage(attach(pending, heads, ["key"]))
+            compared = stage(_compare_with_heads(entries.where("rivals > 1"), bodies, self.stripe_rows))
+            sizes = compared.where("equal").groupBy("key").agg(F.expr("sum(copies) AS equals"))
+            colliding = compared.where("NOT equal").select("doc_id")
+            placed = attach(entries.join(colliding, "doc_id", "left_anti"), sizes, ["key"], "left")
+            settled.append(placed.withColumns({"link": F.lit(link), "group_size": F.coalesce("equals", "copies")}))
+            if colliding.isEmpty():
+                return stage(union_all(settled).select(*_ENTRY))
+            pending = entries.join(colliding, "doc_id", "left_semi").drop("keep_id", "rivals")
+
+    def _filled(self, entries: DataFrame) -> HashIndex:
+        """Write the buckets in the order of their keys, and last the layout, which marks the index as finished."""
+        entries.sort("key", "link", "doc_id").write.parquet(f"{self.folder}/buckets")
+        layout = {name: getattr(self, name) for name in ("depth", "key_bits", "bucket_keys", "stripe_rows")}
+        Journal(self.spark, f"{self.folder}/layout").commit(layout)
+        return self
+
 
 def build_index(
     docs: DataFrame, folder: Location, bucket_keys: int = 1024, stripe_rows: int = 128, key_bits: int = _DIGEST_BITS
@@ -75,26 +150,12 @@ def build_index(
     spark, bodies = docs.sparkSession, _folded(docs)
     with staging(spark) as stage:
         keyed = stage(_with_keys(bodies, key_bits).drop("body"))
-        directory, depth = _grow_directory(stage(keyed.select("key").distinct()), bucket_keys, key_bits, stage)
-        directory.write.parquet(f"{folder}/directory")
-
-        pending, settled = _routed(keyed, directory, key_bits - depth), []
-        for link in count():
-            heads = pending.groupBy("key").agg(F.expr("max(doc_id) AS keep_id"), F.expr("count(*) AS rivals"))
-            entries = stage(attach(pending, heads, ["key"]))
-            compared = stage(_compare_with_heads(entries.where("rivals > 1"), bodies, stripe_rows))
-            sizes = compared.where("equal").groupBy("key").agg(F.expr("count(*) AS copies"))
-            colliding = compared.where("NOT equal").select("doc_id")
-            placed = attach(entries.join(colliding, "doc_id", "left_anti"), sizes, ["key"], "left")
-            settled.append(placed.withColumns({"link": F.lit(link), "group_size": F.expr("coalesce(copies, 1)")}))
-            if colliding.isEmpty():
-                break
-            pending = entries.join(colliding, "doc_id", "left_semi").drop("keep_id", "rivals")
-
-        chains = union_all(settled).select("bucket", "key", "link", "doc_id", "keep_id", "group_size", "text_sha256")
-        stage(chains).sort("key", "link", "doc_id").write.parquet(f"{folder}/buckets")
-    Journal(spark, f"{folder}/layout").commit({"depth": depth, "key_bits": key_bits})
-    return HashIndex.open(spark, folder)
+        # Below this depth even the average bucket would be overfull.
+        depth = max(0, (keyed.select("key").distinct().count() // bucket_keys).bit_length() - 1)
+        directory = spark.range(1 << depth).selectExpr("id AS slot", f"{depth} AS local_depth")
+        index = HashIndex(spark, folder, depth, key_bits, bucket_keys, stripe_rows)
+        index = index._with_room_for(keyed, directory, folder, stage)
+        return index._filled(index._chained(keyed.withColumn("copies", F.lit(1)), bodies, stage))
 
 
 def _folded(docs: DataFrame) -> DataFrame:
@@ -115,26 +176,6 @@ def _slot(unused_bits: int) -> Column:
     return F.shiftright("key", unused_bits).alias("slot")
 
 
-def _routed(keyed: DataFrame, directory: DataFrame, unused_bits: int) -> DataFrame:
-    return attach(keyed.select("*", _slot(unused_bits)), directory.select("slot", "bucket"), ["slot"]).drop("slot")
-
-
-def _grow_directory(keys: DataFrame, bucket_keys: int, key_bits: int, stage: Stage) -> tuple[DataFrame, int]:
-    """Double the directory until no bucket is overfull. Only those split; the others get two slots for each.
-
-    It starts at the depth below which even the average bucket would be overfull.
-    """
-    depth = max(0, (keys.count() // bucket_keys).bit_length() - 1)
-    directory = keys.sparkSession.range(1 << depth).selectExpr("id AS slot", f"{depth} AS local_depth")
-    while not (overfull := stage(_overfull(keys, key_bits - depth, bucket_keys))).isEmpty():
-        depth += 1
-        directory = directory.join(overfull, "slot", "left").selectExpr(
-            "explode(array(2 * slot, 2 * slot + 1)) AS slot", f"if(load IS NULL, local_depth, {depth}) AS local_depth"
-        )
-    first_key = F.expr(f"shiftleft(shiftright(slot, {depth} - local_depth), {key_bits} - local_depth)")
-    return stage(directory.withColumn("bucket", first_key)), depth
-
-
 def _overfull(keys: DataFrame, unused_bits: int, bucket_keys: int) -> DataFrame:
     return keys.groupBy(_slot(unused_bits)).agg(F.count("*").alias("load")).where(F.col("load") > bucket_keys)
 
@@ -153,5 +194,5 @@ def _compare_with_heads(entries: DataFrame, bodies: DataFrame, stripe_rows: int)
         .repartition("bucket", "stripe")
         .withColumn("equal", F.col("body") == F.first("body").over(from_head))
         .where("doc_id <> keep_id OR stripe = 0")
-        .select("doc_id", "key", "equal")
+        .select("doc_id", "key", "copies", "equal")
     )
