@@ -37,6 +37,9 @@ class Ragged:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
 
@@ -77,6 +80,12 @@ def runs(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct keys in order, and a row with the values of each."""
+    distinct, sizes = np.unique(keys, return_counts=True)
+    return distinct, Ragged.of_sizes(values[np.argsort(keys, kind="stable")], sizes)
+
+
 def first_of_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     new = np.ones(len(values), bool)

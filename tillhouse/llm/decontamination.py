@@ -10,6 +10,7 @@ would mislead: the more often an item has leaked, the commoner its n-grams are.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, first_of_run, runs
+from tillhouse.llm.arrays import Ragged, grouped, runs
 from tillhouse.llm.corpus import identified_texts, or_empty
-from tillhouse.llm.tasks import Columns, map_batches
+from tillhouse.llm.tasks import Columns, in_batches, map_batches, map_partitions
 from tillhouse.llm.words import ALPHANUMERIC, hash_ngrams, hash_words
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import materialize
@@ -39,6 +40,19 @@ class _Items:
     seeds: pd.Index
     holders: Ragged
 
+    def seeds_in(self, words: Ragged, seed_words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that has a seed in these documents, with the places of the words at which one starts.
+
+        Items come one at a time, so a phrase that many items and documents share never fills memory with their pairs.
+        """
+        ngrams = hash_ngrams(words, seed_words)
+        seed = self.seeds.get_indexer(ngrams.values)
+        hits = np.flatnonzero(seed >= 0)
+        met, places = grouped(seed[hits], hits + (words.bounds - ngrams.bounds)[ngrams.row_of(hits)])
+        holders = self.holders.take(met)
+        for item, own in zip(*grouped(holders.values, np.repeat(np.arange(len(met)), holders.sizes))):
+            yield item, np.sort(places.take(own).values)
+
 
 @dataclass(frozen=True)
 class Decontamination:
@@ -80,11 +94,8 @@ class Decontamination:
         blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / self.block_bytes)
         block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
         aligned = union_all(self._search(texts, items.where(block_of == block).toArrow()) for block in range(blocks))
-        needed = f"greatest({self.least_words}, least({self.enough_words}, {self.similarity} * item_words))"
-        return (
-            aligned.where(f"score >= {MATCH} * {needed}")
-            .groupBy("doc_id", "item_id")
-            .agg(F.expr("max(score) AS score"), F.expr(f"max(score / {MATCH} / item_words) AS similarity"))
+        return aligned.groupBy("doc_id", "item_id").agg(
+            F.expr("max(score) AS score"), F.expr(f"max(score / {MATCH} / item_words) AS similarity")
         )
 
     def _search(self, texts: DataFrame, block: pa.Table) -> DataFrame:
@@ -92,7 +103,7 @@ class Decontamination:
         seeds = self._seeds(words, _corpus_frequencies(texts, words.values))
         items = texts.sparkSession.sparkContext.broadcast(_Items(block["item_id"].to_numpy(), words, *seeds))
         search = partial(self._align_at_seeds, items)
-        return map_batches(texts, search, "doc_id long, item_id long, item_words long, score long")
+        return map_partitions(texts, search, "doc_id long, item_id long, item_words long, score long")
 
     def _seeds(self, words: Ragged, frequencies: np.ndarray) -> tuple[pd.Index, Ragged]:
         ngrams = hash_ngrams(words, self.seed_words)
@@ -105,28 +116,28 @@ class Decontamination:
         seeds, holder_counts = np.unique(held["seed"], return_counts=True)
         return pd.Index(seeds), Ragged.of_sizes(held["item"].to_numpy(), holder_counts)
 
-    def _align_at_seeds(self, block: Broadcast[_Items], batch: pa.RecordBatch) -> Columns:
-        items, words = block.value, hash_words(batch["text"], ALPHANUMERIC)
-        ngrams = hash_ngrams(words, self.seed_words)
-        seed = items.seeds.get_indexer(ngrams.values)
-        hits = np.flatnonzero(seed >= 0)
-        holders = items.holders.take(seed[hits])
-        by_item = np.argsort(holders.values, kind="stable")
-        item, hits = holders.values[by_item], np.repeat(hits, holders.sizes)[by_item]
-
-        # A passage reaches twice the item's length to either side of a seed. Those that overlap become one.
-        doc, margin = ngrams.row_of(hits), 2 * items.words.sizes[item]
-        place = hits - ngrams.bounds[doc] + words.bounds[doc]
-        start, end = np.maximum(place - margin, words.bounds[doc]), np.minimum(place + margin, words.bounds[doc + 1])
-        first = first_of_run(item) | (start >= np.roll(end, 1))
-        item, doc, start, end = item[first], doc[first], start[first], end[np.roll(first, -1)]
-
-        scores = np.zeros(len(item), np.int64)
-        for same in Ragged.of_sizes(np.arange(len(item)), np.unique_counts(item).counts):
-            lengths = end[same] - start[same]
-            passages = Ragged.of_sizes(words.values[runs(start[same], lengths)], lengths)
-            scores[same] = smith_waterman(items.words.take(item[same[:1]]).values, passages)
-        return batch["doc_id"].take(doc), items.ids[item], items.words.sizes[item], scores
+    def _align_at_seeds(self, block: Broadcast[_Items], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return in_batches((row for batch in batches for row in self._copies_in(batch, block.value)), lambda row: 128)
+
+    def _copies_in(self, batch: pa.RecordBatch, items: _Items) -> Iterator[tuple[int, int, int, int]]:
+        """The passages that align well enough: their document, the item, its number of words, and the score."""
+        words, doc_ids = hash_words(batch["text"], ALPHANUMERIC), batch["doc_id"].to_numpy()
+        for item, places in items.seeds_in(words, self.seed_words):
+            own = items.words[item]
+            needed = MATCH * max(self.least_words, min(self.enough_words, self.similarity * len(own)))
+            docs, passages = _passages(words, places, margin=2 * len(own))
+            scores = smith_waterman(own, passages)
+            for found in np.flatnonzero(scores >= needed):
+                yield doc_ids[docs[found]], items.ids[item], len(own), scores[found]
+
+
+def _passages(words: Ragged, places: np.ndarray, margin: int) -> tuple[np.ndarray, Ragged]:
+    """The words to either side of the rising ``places``, and the documents they are from. Overlapping ones unite."""
+    doc = words.row_of(places)
+    start, end = np.maximum(places - margin, words.bounds[doc]), np.minimum(places + margin, words.bounds[doc + 1])
+    first = np.append(True, start[1:] >= end[:-1])
+    lengths = end[np.roll(first, -1)] - start[first]
+    return doc[first], Ragged.of_sizes(words.values[runs(start[first], lengths)], lengths)
 
 
 def smith_waterman(item: np.ndarray, passages: Ragged) -> np.ndarray:
