@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, runs
 from tillhouse.llm.corpus import identified_texts
-from tillhouse.llm.tasks import Columns, map_batches, map_partitions, rows_in
+from tillhouse.llm.tasks import Columns, dealt, map_batches, map_partitions, rows_in
 from tillhouse.llm.tokens import Encoding
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -103,8 +103,8 @@ def pack(
             yield doc_ids, starts, lengths, doc_tokens, ids, sequence_ids, offsets
 
     lot = F.xxhash64("doc_id", "start")
-    dealt = map_batches(texts, cut, _PIECE).withColumn("stream", F.pmod(lot, streams).cast("int"))
-    in_order = dealt.repartitionById(streams, "stream").sortWithinPartitions(lot, "doc_id", "start")
+    pieces = map_batches(texts, cut, _PIECE).withColumn("stream", F.pmod(lot, streams).cast("int"))
+    in_order = dealt(pieces, streams, "stream").sortWithinPartitions(lot, "doc_id", "start")
     return map_partitions(in_order, place, f"{_PIECE}, sequence_id long, offset long")
 
 

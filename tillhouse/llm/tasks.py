@@ -30,6 +30,9 @@ Columns = Sequence[Any]
 # About the text that a function sees at once. Its working arrays take some twenty times as much.
 SLICE_BYTES = 4 << 20
 
+# Spark tracks every pair of a map task and a partition. Beyond this many parts, a task takes several in turn.
+MOST_TASKS = 100_000
+
 _shipping = Lock()
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -64,7 +67,7 @@ def scatter(parts: np.ndarray, *columns: np.ndarray) -> Columns:
 
 
 def reduce_parts(rows: DataFrame, parts: int, function: Callable[..., Columns], schema: str) -> DataFrame:
-    """Give each part of scattered rows a task, and call ``function`` there with the part's unpacked columns."""
+    """Bring each part of scattered rows together, and call ``function`` with its unpacked columns."""
     _ship_library(rows.sparkSession)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -74,7 +77,12 @@ def reduce_parts(rows: DataFrame, parts: int, function: Callable[..., Columns],
         release_memory()
         return pa.Table.from_batches([reduced])
 
-    return rows.repartitionById(parts, "part").groupBy("part").applyInArrow(run, schema)
+    return dealt(rows, parts, "part").groupBy("part").applyInArrow(run, schema)
+
+
+def dealt(rows: DataFrame, parts: int, column: str) -> DataFrame:
+    """The rows shuffled by a ``column`` of numbers below ``parts``. Tasks take them in turn, and so equally many."""
+    return rows.repartitionById(min(parts, MOST_TASKS), column)
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
