@@ -32,6 +32,14 @@ def test_ids_are_those_of_the_whole_text(named_encoding, texts):
     assert [ids.tolist() for ids in encoded] == list(token_ids(dict(enumerate(texts)), 2, name).values())
 
 
+def test_words_of_any_letters_and_marks_have_the_ids_of_the_whole_tokenizer(named_encoding):
+    name, encoding = named_encoding
+    marks = ["", ".", "'", "'s", "?!", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0301", "=\u0338", "7", ".a"]
+    texts = [" ".join(f"{sign}{mark} Ab{sign}{mark} {sign}Éx" for mark in marks) for sign in map(chr, range(0x400))]
+    encoded = encoding.encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == list(token_ids(dict(enumerate(texts)), 2, name).values())
+
+
 def test_forgetting_words_changes_no_id(spark, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     encoding = Encoding.load(spark, 2, tokenizer_path())

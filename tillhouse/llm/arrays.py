@@ -58,6 +58,11 @@ class Ragged:
         sizes = self.bounds[rows + 1] - self.bounds[rows]
         return Ragged.of_sizes(self.values[runs(self.bounds[rows], sizes)], sizes)
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        """Each row with the same row of ``other`` at its end."""
+        ends = np.repeat(self.bounds[1:], other.sizes)
+        return Ragged(np.insert(self.values, ends, other.values), self.bounds + other.bounds)
+
     def sums(self) -> np.ndarray:
         totals = np.zeros(len(self), self.values.dtype)
         filled = self.sizes > 0

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,16 @@ _REMEMBERED_BYTES = 40 << 20
 _TEXTS_PER_CALL = 4096
 _WHITE_SPACE_PROBE = " It's  one,\ttwo.\n\nThree 45 \r\n(é)\f-\vend "
 
+# Letters that are composed already, and whose lower case does not depend on their neighbours.
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# The split pattern of word-level BPE tokenizers, under which a run of letters is a piece of its own.
+_LETTER_RUNS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_LETTERWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -68,6 +81,28 @@ class _TextEncoder:
         return Ragged.from_arrow(pa.chunked_array(chunks, self._lists))
 
 
+class _LetterRunEncoder(_TextEncoder):
+    """Hands a word of Latin letters straight to the tokenizer's model, and only its closing marks to all the steps.
+
+    Normalising and splitting take four fifths of the time for such a word, and their result is known letter by letter.
+    """
+
+    def __init__(self, definition: str, dtype: np.dtype) -> None:
+        super().__init__(definition, dtype)
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LATIN_LETTERS}
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        parts = pc.extract_regex(texts, rf"\A(?P<letters>[{_LATIN_LETTERS}]+)(?P<marks>[[:punct:]]*)\z")
+        rests = pc.coalesce(pc.struct_field(parts, "marks"), texts).dictionary_encode()
+        rest_ids = super().encode(rests.dictionary).take(rests.indices.to_numpy())
+        ids, bounds, tokenize = array("I"), array("q", [0]), self._tokenizer.model.tokenize
+        for letters in pc.struct_field(parts, "letters").fill_null("").to_numpy(zero_copy_only=False):
+            ids.fromlist([token.id for token in tokenize(letters.translate(self._spelling))])
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, rest_ids.values.dtype), np.array(bounds)).followed_by(rest_ids)
+
+
 class _WordEncoder:
     """Encodes word by word. When its memory is full, it forgets the half that it has gone longest without."""
 
@@ -107,8 +142,21 @@ class _WordEncoder:
 @lru_cache(maxsize=2)
 def _encoder(definition: str, dtype: np.dtype) -> _TextEncoder | _WordEncoder:
     """The worker's encoder for a tokenizer: by words only if white space, however it is written, changes no id."""
-    plain, probe = _TextEncoder(definition, dtype), pa.array([_WHITE_SPACE_PROBE])
+    steps, probe = json.loads(definition), pa.array([_WHITE_SPACE_PROBE])
+    plain = (_LetterRunEncoder if _keeps_letter_runs(steps) else _TextEncoder)(definition, dtype)
     by_words = _WordEncoder(plain)
-    spans_words = any(len(token["content"].split()) != 1 for token in json.loads(definition)["added_tokens"])
+    spans_words = any(len(token["content"].split()) != 1 for token in steps["added_tokens"])
     agrees = np.array_equal(by_words.encode(probe).values, plain.encode(probe).values)
     return by_words if agrees and not spans_words else plain
+
+
+def _keeps_letter_runs(steps: dict[str, Any]) -> bool:
+    """Whether a tokenizer's model gets each run of Latin letters as one piece, spelled letter by letter."""
+    match steps["normalizer"], steps["pre_tokenizer"]:
+        case {"normalizers": normalizers}, {"pretokenizers": [split, {"add_prefix_space": False, "use_regex": False}]}:
+            return (
+                all(normalizer in _LETTERWISE_NORMALIZERS for normalizer in normalizers)
+                and split == {"type": "Split", "pattern": _LETTER_RUNS, "behavior": "Removed", "invert": True}
+                and not any(it["content"][0].isalpha() or it["single_word"] for it in steps["added_tokens"])
+            )
+    return False
