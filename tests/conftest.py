@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import Any
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_shop import write_shop
 from tests.support import data_dir
@@ -93,3 +94,39 @@ def outage(monkeypatch: pytest.MonkeyPatch) -> Callable[[Location], AbstractCont
             yield
 
     return of
+
+
+@pytest.fixture
+def shuffles_of(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], object]], list[tuple[int, list[str]]]]:
+    """A function that runs an action, and gives the number of rows and the columns of each shuffle in its writes."""
+
+    def shuffles_in(plan: Any) -> Iterator[tuple[int, list[str]]]:
+        name = plan.nodeName()
+        if name == "Exchange":
+            yield plan.metrics().apply("shuffleRecordsWritten").value(), list(plan.schema().fieldNames())
+        elif name == "AdaptiveSparkPlan":
+            yield from shuffles_in(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from shuffles_in(plan.plan())
+        for place in range(plan.children().size()):
+            yield from shuffles_in(plan.children().apply(place))
+
+    def of(action: Callable[[], object]) -> list[tuple[int, list[str]]]:
+        found = []
+
+        def recording(write: Callable[..., None]) -> Callable[..., None]:
+            def run(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+                plan = writer._df._jdf.queryExecution().executedPlan()
+                plan.execute().count()
+                found.extend(shuffles_in(plan))
+                write(writer, *arguments, **options)
+
+            return run
+
+        with monkeypatch.context() as patch:
+            for file_format in ("csv", "parquet"):
+                patch.setattr(DataFrameWriter, file_format, recording(getattr(DataFrameWriter, file_format)))
+            action()
+        return found
+
+    return of

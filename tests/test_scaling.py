@@ -84,6 +84,29 @@ def test_upsert_skips_the_files_whose_keys_are_far_from_the_incoming_ones(spark,
         table.read([1]).collect()
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_upsert_shuffles_only_the_rows_that_change_while_their_keys_are_few(
+    spark, tmp_path, setting, shuffles_of, broadcast
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.tillhouse.broadcastBytes", 10_000 if broadcast else 100)
+    table = Table(spark, tmp_path / "table", ["day"])
+    table.overwrite(spark.range(3000).selectExpr("id AS key", "1 AS updated_at", "id % 3 AS day"))
+    incoming = spark.range(2990, 3010).selectExpr("id AS key", "int(id % 2) AS updated_at", "1L AS day")
+    shuffled = sum(rows for rows, _ in shuffles_of(lambda: upsert(table, incoming, ["key"])))
+    taken = {key: (key, key % 2, 1) for key in range(2990, 3010) if key % 2 or key >= 3000}
+    assert rows_of(table.read()) == [taken.get(key, (key, 1, key % 3)) for key in range(3010)]
+    assert (shuffled < 100) == broadcast
+
+
+def test_repeated_upserts_do_not_pile_up_small_files(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", ["day"])
+    for key in range(6):
+        upsert(table, spark.range(key, key + 1).selectExpr("id AS key", "1 AS updated_at", "1 AS day"), ["key"])
+        assert len(table.read().inputFiles()) <= 3
+    assert table.count() == 6
+
+
 def test_daily_sales_read_only_the_columns_they_need(spark, plan_of):
     plan = plan_of(daily_sales(stored_facts(Dataset(spark, data_dir("sf0.001")))))
     assert "struct<customer_id:string,state:string>" in plan and "struct<product_id:string,category:string>" in plan
