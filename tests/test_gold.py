@@ -138,6 +138,25 @@ def test_sales_refresh_recomputes_only_what_changes_touch(spark, store, tmp_path
     assert rows_of(sales.read()) == rows_of(GoldJob(spark, store.silver, tmp_path / "rebuilt").daily_sales().read())
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_facts_are_widened_after_their_last_shuffle(spark, store, setting, shuffles_of, broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.tillhouse.broadcastBytes", 10_000 if broadcast else 0)
+    for entity, rows in {"customers": [{}], "products": [{}], "orders": [order_on(1), order_on(2)]}.items():
+        seed(stored(spark, NAMED[entity], *rows), NAMED[entity], store)
+
+    def shuffled_with_orders():
+        shuffles = shuffles_of(GoldJob(spark, store.silver, store.gold, changed_dates_only=True).fact_orders)
+        return {name for _, columns in shuffles if "order_id" in columns for name in columns}
+
+    wide = {"gross_amount", "net_amount", "product_name"}
+    assert shuffled_with_orders() & wide == (set() if broadcast else {"product_name"})
+    load(records(spark, NAMED["customers"], {"state": "SO"}), NAMED["customers"], store)
+    assert bool(shuffled_with_orders()) != broadcast
+    facts = gold_table(spark, store.gold, "fact_orders").read()
+    assert rows_of(facts, "net_amount", "state", "product_name") == [(10, "SO", "Test Kettle")] * 2
+
+
 @pytest.fixture
 def serving(spark, tmp_path):
     """The embedded database, a name of the test's own, a table that has been published under it, and other rows."""
