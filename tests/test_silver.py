@@ -163,3 +163,12 @@ def test_own_entity_with_a_two_column_key_passes_ingest_transform_and_gate(spark
     table.append(table.read().where("depot = 2"))
     with pytest.raises(QualityGateError, match="stock"):
         check_gate(spark, store.silver, store.quarantine, [stock])
+
+
+@pytest.mark.parametrize(("day", "shuffled"), [("id DIV 100", 0), ("id % 8", 800)])
+def test_first_rows_are_shuffled_only_if_their_dates_are_scattered(spark, store, shuffles_of, day, shuffled):
+    times = [f"timestamp_seconds(86400 * ({day})) AS {name}" for name in ("order_ts", "updated_at")]
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("string(id) AS order_id", *times)
+    assert sum(moved for moved, _ in shuffles_of(lambda: seed(rows, ORDERS, store))) == shuffled
+    written = silver_table(spark, store.silver, ORDERS).read()
+    assert (rows_of(written, *rows.columns), len(written.inputFiles())) == (rows_of(rows), 8)

@@ -18,6 +18,7 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.times import from_micros
 from tillhouse.jobs.quarantine import append_rejections
 from tillhouse.operators.frames import cached, literal_frame
+from tillhouse.operators.layout import gathered
 from tillhouse.operators.records import (
     ARRIVAL,
     LINEAGE,
@@ -182,11 +183,14 @@ def seed(rows: DataFrame, entity: Entity, store: Store) -> Table:
     """Start an entity's silver table from rows that are already clean, with their newest as the bookmark."""
     spark = rows.sparkSession
     table = silver_table(spark, store.silver, entity)
-    _, newest = side_by_side(
-        spark,
-        lambda: table.overwrite(with_date(rows, entity)),
-        lambda: rows.selectExpr(f"unix_micros(max({entity.changed_at}))").first()[0],
-    )
+
+    def write() -> None:
+        if entity.date_column:
+            table.overwrite(gathered(with_date(rows, entity), entity.date_column), arrange=False)
+        else:
+            table.overwrite(rows)
+
+    _, newest = side_by_side(spark, write, lambda: rows.selectExpr(f"unix_micros(max({entity.changed_at}))").first()[0])
     Bookmark(spark, store.bookmarks, entity.name).advance(from_micros(newest))
     return table
 
